@@ -77,8 +77,9 @@ def account_amount_stats(tx: DataFrame, key: str = "AccountOriginID", amount: st
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.count(amount).alias("amount_count"),
-            F.avg(amount).cast("double").alias("amount_mean"),
+            F.avg(F.col(amount).cast("double")).alias("amount_mean"),
             F.coalesce(F.stddev_samp(F.col(amount).cast("double")), F.lit(0.0)).alias("amount_std"),
+            F.sum(amount).alias("amount_sum"),
         )
     )
 
@@ -97,7 +98,7 @@ def account_profile(
     """One row per account id seen in the accounts or as an origin: amount
     statistics, current balance, status id and whether the status is inactive."""
     stats = account_amount_stats(tx).select(
-        F.col("AccountOriginID").alias("_pid"), "amount_count", "amount_mean", "amount_std"
+        F.col("AccountOriginID").alias("_pid"), "amount_count", "amount_sum", "amount_std"
     )
     words = "|".join(cfg.inactive_words)
     status_flag = statuses.select(
@@ -115,7 +116,7 @@ def account_profile(
         F.coalesce("_aid", "_pid").alias("_profile_id"),
         "origin_balance", "origin_status_id",
         F.coalesce("_inactive", F.lit(False)).alias("_inactive"),
-        "amount_count", "amount_mean", "amount_std",
+        "amount_count", "amount_sum", "amount_std",
     )
 
 
@@ -143,11 +144,13 @@ def apply_rules(
     df = df.crossJoin(F.broadcast(threshold))
     df = rows_in_trailing_window(df, minutes=cfg.burst_minutes, out="_rows_in_window")
     amount = F.col("Amount").cast("double")
-    mean, std = F.col("amount_mean"), F.coalesce(F.col("amount_std"), F.lit(0.0))
+    n, std = F.col("amount_count"), F.coalesce(F.col("amount_std"), F.lit(0.0))
+    # amount > mean + k*std, with the mean kept exact: amount*n - sum > k*std*n.
+    excess = (F.col("Amount") * n - F.col("amount_sum")).cast("double")
     r1 = (
         F.col("AccountOriginID").isNotNull()
-        & (F.col("amount_count") >= cfg.outlier_min_count)
-        & (amount > mean + F.lit(cfg.outlier_k) * std)
+        & (n >= cfg.outlier_min_count)
+        & (excess > F.lit(cfg.outlier_k) * std * n)
     )
     r2 = F.col("is_night") & (amount > F.col("p_night"))
     r5 = (F.col("origin_balance") > 0) & (
@@ -167,7 +170,7 @@ def apply_rules(
     df = df.withColumn("fraud_risk_score", score).withColumn(
         "is_suspected_fraud", (F.col("fraud_risk_score") >= cfg.threshold).cast("int")
     )
-    return df.drop("_rows_in_window", "_inactive", "amount_count", "amount_mean", "amount_std", "p_night")
+    return df.drop("_rows_in_window", "_inactive", "amount_count", "amount_sum", "amount_std", "p_night")
 
 
 def rules_fired(cols=RULE_COLUMNS) -> Column:

@@ -88,7 +88,7 @@ def transaction_measures_by_month(fact: DataFrame) -> DataFrame:
 
 
 def _calendar_months(dim_date: DataFrame) -> DataFrame:
-    return dim_date.groupBy("AnneeMois").agg(F.min("DateKey").alias("_month_start"))
+    return dim_date.groupBy("AnneeMois").agg(F.trunc(F.min("DateKey"), "month").alias("_month_start"))
 
 
 def _monthly_amounts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def score_with_config(flagged: DataFrame, cfg: RiskConfig) -> DataFrame:
 
 def amount_stats_report(tx: DataFrame) -> DataFrame:
     """Per origin account: the statistics the outlier rule compares against."""
-    return account_amount_stats(tx)
+    return account_amount_stats(tx).drop("amount_sum")
 
 
 def amount_p90(tx: DataFrame) -> DataFrame:
