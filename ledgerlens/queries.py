@@ -424,3 +424,49 @@ def run_kpi_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_all(spark, data_dir, run_root(spark, data_dir))
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(output root, checkpoint folder) of a streaming job over ``data_dir``.
+
+    Progress goes under the shared ``spark.checkpoint.dir`` when the session
+    names one, else beside the outputs.
+    """
+    root = os.path.join(run_root(spark, data_dir), "streams", name)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    label = os.path.basename(run_root(spark, data_dir))
+    base = os.path.join(shared, "ledgerlens-streams", label, name) if shared else os.path.join(root, "_checkpoint")
+    return root, base
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.streaming.transactions import raw_transaction_stream
+
+    return raw_transaction_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+
+
+def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.streaming import transactions as st
+
+    root, ckpt = _stream_dirs(spark, data_dir, "clean_transactions")
+    accounts = CleanTables(RawTables(spark, data_dir)).accounts
+    return st.stream_clean_transactions(spark, _feed(spark, data_dir), accounts, os.path.join(root, "store"), ckpt)
+
+
+def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.streaming import transactions as st
+
+    root, ckpt = _stream_dirs(spark, data_dir, "burst_alerts")
+    accounts = CleanTables(RawTables(spark, data_dir)).accounts
+    return st.stream_burst_alerts(spark, _feed(spark, data_dir), accounts, root, ckpt)
+
+
+def stream_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.streaming import transactions as st
+
+    root, ckpt = _stream_dirs(spark, data_dir, "monthly_transactions")
+    accounts = CleanTables(RawTables(spark, data_dir)).accounts
+    return st.stream_monthly_transactions(spark, _feed(spark, data_dir), accounts, root, ckpt)
