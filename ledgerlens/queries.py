@@ -470,3 +470,19 @@ def stream_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame
     root, ckpt = _stream_dirs(spark, data_dir, "monthly_transactions")
     accounts = CleanTables(RawTables(spark, data_dir)).accounts
     return st.stream_monthly_transactions(spark, _feed(spark, data_dir), accounts, root, ckpt)
+
+
+# ------------------------------------------------------------------ models
+
+
+def fraud_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+
+    return models.fraud_anomaly_model(_Context(spark, data_dir).clean.transactions)
+
+
+def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+
+    c = _Context(spark, data_dir)
+    return models.loan_default_model(c.clean.loans, c.lookup("loan_statuses"), c.clean.accounts, c.clean.transactions)
