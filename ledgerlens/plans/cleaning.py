@@ -148,8 +148,10 @@ def clean_transactions(raw: DataFrame, accounts: DataFrame, as_of: dt.datetime =
 
     Undated, future, negative and orphan rows are all kept.
     """
-    first = keep_first(parse_transactions(raw), ["TransactionID"], ["SourceLine"])
-    return flag_transactions(first, accounts, as_of)
+    # Deduplicate on the raw lines first: the parsing then runs once per kept
+    # row, spread over the shuffle partitions rather than the scan splits.
+    first = keep_first(raw, ["TransactionID"], ["SourceLine"])
+    return flag_transactions(parse_transactions(first), accounts, as_of)
 
 
 def ingest_transactions_typed(raw: DataFrame) -> DataFrame:
