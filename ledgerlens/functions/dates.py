@@ -24,41 +24,43 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import null_missing
-
 # English month names, January first.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
 
-ISO_FORM = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?$"
+# A year is four digits other than 0000 (year 0 is not a calendar year).
+_YEAR = r"(?!0000)\d{4}"
+ISO_FORM = r"^" + _YEAR + r"-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?$"
 _TIME = r"( \d{1,2}:\d{2}(?::\d{2})?)?"
 
 # (anchored pattern, ISO rewrite) for forms 2 to 9, in order.
 REWRITE_FORMS = (
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME + "$", "$1-$2-$3$4"),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})\.(\d{1,2})\.(\d{4})" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),
+    (r"^(" + _YEAR + r")/(\d{1,2})/(\d{1,2})" + _TIME + "$", "$1-$2-$3$4"),
+    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
+    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
+    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
+    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
+    (r"^(" + _YEAR + r")(\d{2})(\d{2})$", "$1-$2-$3"),
 )
 
-MONTH_NAME_FORM = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (\d{4})$"
+MONTH_NAME_FORM = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (" + _YEAR + ")$"
 
 
 def _as_timestamp(iso_text: Column) -> Column:
-    ts = iso_text.try_cast("timestamp_ntz")
-    # Year 0 is not a calendar year.
-    return F.when(F.year(ts) >= 1, ts)
+    return iso_text.try_cast("timestamp_ntz")
 
 
 def parse_mixed_dates(c: Column | str) -> Column:
-    """Parse raw date text by the date rule; unreadable text gives null."""
-    raw = null_missing(F.col(c) if isinstance(c, str) else c)
+    """Parse raw date text by the date rule; unreadable text gives null.
+
+    Missing-value tokens match no form, so they give null without a separate
+    check (which keeps the expression tree small).
+    """
+    raw = F.col(c) if isinstance(c, str) else c
     candidates = [F.when(raw.rlike(ISO_FORM), _as_timestamp(raw))]
     for pattern, rewrite in REWRITE_FORMS:
         candidates.append(

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import null_missing
-
 NUMBER_FORM = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 MONEY_TYPE = "decimal(18,2)"
@@ -22,7 +20,8 @@ RATE_TYPE = "decimal(9,6)"
 
 
 def _numeric_text(c: Column | str) -> Column:
-    stripped = F.regexp_replace(null_missing(F.col(c) if isinstance(c, str) else c), r"(?U)[\s,]", "")
+    # Missing-value tokens never match the number form, so they give null.
+    stripped = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)[\s,]", "")
     return F.when(stripped.rlike(NUMBER_FORM), stripped)
 
 

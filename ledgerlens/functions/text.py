@@ -69,7 +69,7 @@ def title_case(c: Column | str) -> Column:
         pieces,
         lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.array_join(cased, "")
 
 
 def clean_name(c: Column | str) -> Column:

@@ -45,13 +45,12 @@ def rows_in_trailing_window(
     eligible = F.col(key).isNotNull() & F.col(ts).isNotNull()
     micros = epoch_micros(ts)
     spread = -1 - F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(SPREAD_BUCKETS))
-    own = df.withColumns(
-        {
-            "_eligible": eligible,
-            "_us": F.when(eligible, micros),
-            "_bucket": F.when(eligible, F.floor(micros / F.lit(width))).otherwise(spread),
-            "_own": F.lit(True),
-        }
+    own = df.select(
+        "*",
+        eligible.alias("_eligible"),
+        F.when(eligible, micros).alias("_us"),
+        F.when(eligible, F.floor(micros / F.lit(width))).otherwise(spread).alias("_bucket"),
+        F.lit(True).alias("_own"),
     )
     halo = own.filter(F.col("_eligible")).select(
         F.col(key), F.col(tiebreak), F.col("_us"), (F.col("_bucket") + 1).alias("_bucket"),
@@ -59,14 +58,10 @@ def rows_in_trailing_window(
     )
     both = own.unionByName(halo, allowMissingColumns=True)
     part = Window.partitionBy(key, "_bucket")
-    ordered = part.orderBy("_us", tiebreak)
-    both = both.withColumn("_pos", F.row_number().over(ordered))
-    trailing = part.orderBy("_us").rangeBetween(-width, 0)
-    both = both.withColumn("_first", F.min("_pos").over(trailing))
-    result = both.filter(F.col("_own")).withColumn(
-        out, F.when(F.col("_eligible"), (F.col("_pos") - F.col("_first") + 1).cast("long"))
-    )
-    return result.drop("_eligible", "_us", "_bucket", "_own", "_pos", "_first")
+    both = both.select("*", F.row_number().over(part.orderBy("_us", tiebreak)).alias("_pos"))
+    first = F.min("_pos").over(part.orderBy("_us").rangeBetween(-width, 0))
+    count = F.when(F.col("_eligible"), (F.col("_pos") - first + 1).cast("long"))
+    return both.select(*df.columns, count.alias(out), "_own").filter(F.col("_own")).drop("_own")
 
 
 def previous_event(

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
+# Largest estimated size of a side that is broadcast to every task.
+BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
@@ -26,14 +26,21 @@ def dedup_exact(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.dropDuplicates(list(cols) if cols else None)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's size.
+def estimated_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and projections; no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
-    The row count is taken with one cheap action. Sides larger than
-    ``max_rows`` are joined normally, so a dimension that grows with the data
-    falls back to a shuffle join instead of exhausting executor memory.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side's estimated size is within ``max_bytes``.
+
+    The estimate is the one Spark's own broadcast threshold uses. Larger sides
+    get no hint and are joined by shuffle (or converted at run time by
+    adaptive execution when they turn out small), so a dimension that grows
+    with the data never exhausts executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_size_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

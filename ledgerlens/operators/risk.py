@@ -140,9 +140,10 @@ def apply_rules(
     """
     profile = account_profile(tx, accounts, statuses, cfg)
     threshold = amount_quantile(tx, cfg)  # exactly one row
-    df = tx.join(profile, F.col("AccountOriginID") == F.col("_profile_id"), "left").drop("_profile_id")
-    df = df.crossJoin(F.broadcast(threshold))
-    df = rows_in_trailing_window(df, minutes=cfg.burst_minutes, out="_rows_in_window")
+    # The burst window runs on the transactions alone, so its halo rows rescan
+    # them rather than repeating the profile join.
+    df = rows_in_trailing_window(tx, minutes=cfg.burst_minutes, out="_rows_in_window")
+    df = df.join(profile, F.col("AccountOriginID") == F.col("_profile_id"), "left").crossJoin(F.broadcast(threshold))
     amount = F.col("Amount").cast("double")
     n, std = F.col("amount_count"), F.coalesce(F.col("amount_std"), F.lit(0.0))
     # amount > mean + k*std, with the mean kept exact: amount*n - sum > k*std*n.
@@ -156,21 +157,24 @@ def apply_rules(
     r5 = (F.col("origin_balance") > 0) & (
         F.col("Amount") >= F.lit(cfg.drain_ratio).cast("decimal(10,6)") * F.col("origin_balance")
     )
-    df = df.withColumns(
-        {
-            "rule_R1_amount_outlier": F.coalesce(r1, F.lit(False)),
-            "rule_R2_night_high_amount": F.coalesce(r2, F.lit(False)),
-            "rule_R3_self_transfer": F.coalesce(F.col("is_self_transfer"), F.lit(False)),
-            "rule_R4_burst": F.coalesce(F.col("_rows_in_window") > cfg.burst_max, F.lit(False)),
-            "rule_R5_drains_balance": F.coalesce(r5, F.lit(False)),
-            "rule_R6_inactive_account": F.coalesce(F.col("_inactive"), F.lit(False)),
-        }
+    rules = {
+        "rule_R1_amount_outlier": F.coalesce(r1, F.lit(False)),
+        "rule_R2_night_high_amount": F.coalesce(r2, F.lit(False)),
+        "rule_R3_self_transfer": F.coalesce(F.col("is_self_transfer"), F.lit(False)),
+        "rule_R4_burst": F.coalesce(F.col("_rows_in_window") > cfg.burst_max, F.lit(False)),
+        "rule_R5_drains_balance": F.coalesce(r5, F.lit(False)),
+        "rule_R6_inactive_account": F.coalesce(F.col("_inactive"), F.lit(False)),
+    }
+    weighted = sum((rules[c].cast("int") * F.lit(w) for c, w in zip(RULE_COLUMNS, cfg.weights)), F.lit(0))
+    score = F.least(weighted, F.lit(cfg.cap)).cast("int")
+    return df.select(
+        *tx.columns,
+        "origin_balance",
+        "origin_status_id",
+        *[e.alias(c) for c, e in rules.items()],
+        score.alias("fraud_risk_score"),
+        (score >= cfg.threshold).cast("int").alias("is_suspected_fraud"),
     )
-    score = score_expression(cfg)
-    df = df.withColumn("fraud_risk_score", score).withColumn(
-        "is_suspected_fraud", (F.col("fraud_risk_score") >= cfg.threshold).cast("int")
-    )
-    return df.drop("_rows_in_window", "_inactive", "amount_count", "amount_sum", "amount_std", "p_night")
 
 
 def rules_fired(cols=RULE_COLUMNS) -> Column:

@@ -8,6 +8,7 @@ share a ``SourceLine`` are identical copies, so the choice is deterministic.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -230,12 +231,26 @@ def amount_parse_audit(raw: RawTables) -> DataFrame:
 
 @dataclass
 class CleanTables:
-    """The cleaned tables of one raw data set, built lazily and shared within a plan."""
+    """The cleaned tables of one raw data set, built lazily and shared within a plan.
+
+    ``materialize``, when given, is applied to the cleaned accounts and
+    transactions: both feed several branches of the scoring and reporting
+    plans, and column pruning gives each branch a differently projected scan,
+    so without a materialised copy every branch would repeat the
+    deduplication shuffle. Pass e.g. ``lambda df: df.checkpoint()`` to write
+    them once to the shared checkpoint folder.
+    """
 
     raw: RawTables
     as_of: dt.datetime = DEFAULT_AS_OF
+    materialize: Callable[[DataFrame], DataFrame] | None = None
     _built: dict[str, DataFrame] = field(default_factory=dict)
 
+    def _shared(self, name: str, build) -> DataFrame:
+        if self.materialize is None:
+            return self._get(name, build)
+        return self._get(f"shared_{name}", lambda: self.materialize(self._get(name, build)))
+
     def _get(self, name, build):
         if name not in self._built:
             self._built[name] = build()
@@ -253,9 +268,20 @@ class CleanTables:
     def customers(self) -> DataFrame:
         return self._get("customers", lambda: clean_customers(self.raw.customers, self.as_of))
 
+    def _build_accounts(self) -> DataFrame:
+        return clean_accounts(self.raw.accounts, self.customers, self.as_of)
+
+    def _build_transactions(self) -> DataFrame:
+        return clean_transactions(self.raw.bank_transactions, self.shared_accounts, self.as_of)
+
     @property
     def accounts(self) -> DataFrame:
-        return self._get("accounts", lambda: clean_accounts(self.raw.accounts, self.customers, self.as_of))
+        return self._get("accounts", self._build_accounts)
+
+    @property
+    def shared_accounts(self) -> DataFrame:
+        """Cleaned accounts, materialised when the plan reads them in several branches."""
+        return self._shared("accounts", self._build_accounts)
 
     @property
     def loans(self) -> DataFrame:
@@ -263,10 +289,12 @@ class CleanTables:
 
     @property
     def transactions(self) -> DataFrame:
-        return self._get(
-            "transactions",
-            lambda: clean_transactions(self.raw.bank_transactions, self.accounts, self.as_of),
-        )
+        return self._get("transactions", self._build_transactions)
+
+    @property
+    def shared_transactions(self) -> DataFrame:
+        """Cleaned transactions, materialised when the plan reads them in several branches."""
+        return self._shared("transactions", self._build_transactions)
 
     def lookup(self, name: str) -> DataFrame:
         """Lookup tables pass through unchanged."""

@@ -18,6 +18,12 @@ def _read(name: str) -> str:
         return f.read()
 
 
+def with_prelude(body: str) -> str:
+    """A complete statement: the shared prelude followed by a final SELECT."""
+    prelude = _read(PRELUDE)
+    return f"{prelude.rstrip()}\n{body.strip().rstrip(';')}"
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement over the raw tables."""
     if not os.path.isdir(SQL_DIR):

@@ -9,6 +9,7 @@ sub-folder named after ``data_dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -32,7 +33,7 @@ class _Context:
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
-        self.clean = CleanTables(self.raw)
+        self.clean = CleanTables(self.raw, materialize=lambda df: _materialize(spark, data_dir, df))
         self._cache: dict[str, DataFrame] = {}
 
     def lookup(self, name: str) -> DataFrame:
@@ -46,7 +47,7 @@ class _Context:
     @property
     def flagged(self) -> DataFrame:
         return self._memo("flagged", lambda: scoring.score_transactions(
-            self.clean.transactions, self.clean.accounts, self.lookup("account_statuses")))
+            self.clean.shared_transactions, self.clean.shared_accounts, self.lookup("account_statuses")))
 
     @property
     def fact(self) -> DataFrame:
@@ -70,7 +71,13 @@ class _Context:
 
     @property
     def dim_date(self) -> DataFrame:
-        return self._memo("dim_date", lambda: views.dim_date(self.clean.transactions))
+        return self._memo("dim_date", lambda: views.dim_date(self.clean.shared_transactions))
+
+
+def _materialize(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
+    """Write a shared intermediate once to the checkpoint folder and cut its lineage."""
+    checkpoint_dir(spark, run_root(spark, data_dir))
+    return df.checkpoint(eager=True)
 
 
 def run_root(spark: SparkSession, data_dir: str) -> str:
@@ -91,7 +98,10 @@ def amount_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_transactions_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.ingest_transactions_typed(RawTables(spark, data_dir).bank_transactions)
+    """Typed feed with parse-failure flags; the invalid counts are stored as a side report."""
+    typed = cleaning.ingest_transactions_typed(RawTables(spark, data_dir).bank_transactions)
+    table_sink(cleaning.invalid_value_counts(typed).coalesce(1), "ingest_invalid_counts", run_root(spark, data_dir))
+    return typed
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,19 +121,19 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
         reference_check(cl.branches, "branches", "AddressID", cl.addresses, "addresses", "AddressID"),
         reference_check(cl.customers, "customers", "AddressID", cl.addresses, "addresses", "AddressID"),
         reference_check(cl.customers, "customers", "CustomerTypeID", c.lookup("customer_types"), "customer_types", "CustomerTypeID"),
-        reference_check(cl.accounts, "accounts", "CustomerID", cl.customers, "customers", "CustomerID",
+        reference_check(cl.shared_accounts, "accounts", "CustomerID", cl.customers, "customers", "CustomerID",
                         orphan_flag="is_orphan_customer"),
-        reference_check(cl.accounts, "accounts", "AccountTypeID", c.lookup("account_types"), "account_types", "AccountTypeID"),
-        reference_check(cl.accounts, "accounts", "AccountStatusID", c.lookup("account_statuses"), "account_statuses", "AccountStatusID"),
-        reference_check(cl.loans, "loans", "AccountID", cl.accounts, "accounts", "AccountID", orphan_flag="is_orphan_account"),
+        reference_check(cl.shared_accounts, "accounts", "AccountTypeID", c.lookup("account_types"), "account_types", "AccountTypeID"),
+        reference_check(cl.shared_accounts, "accounts", "AccountStatusID", c.lookup("account_statuses"), "account_statuses", "AccountStatusID"),
+        reference_check(cl.loans, "loans", "AccountID", cl.shared_accounts, "accounts", "AccountID", orphan_flag="is_orphan_account"),
         reference_check(cl.loans, "loans", "LoanStatusID", c.lookup("loan_statuses"), "loan_statuses", "LoanStatusID"),
-        reference_check(cl.transactions, "bank_transactions", "AccountOriginID", cl.accounts, "accounts", "AccountID",
+        reference_check(cl.shared_transactions, "bank_transactions", "AccountOriginID", cl.shared_accounts, "accounts", "AccountID",
                         orphan_flag="origin_orphan"),
-        reference_check(cl.transactions, "bank_transactions", "AccountDestinationID", cl.accounts, "accounts",
+        reference_check(cl.shared_transactions, "bank_transactions", "AccountDestinationID", cl.accounts, "accounts",
                         "AccountID", orphan_flag="destination_orphan"),
-        reference_check(cl.transactions, "bank_transactions", "TransactionTypeID", c.lookup("transaction_types"),
+        reference_check(cl.shared_transactions, "bank_transactions", "TransactionTypeID", c.lookup("transaction_types"),
                         "transaction_types", "TransactionTypeID"),
-        reference_check(cl.transactions, "bank_transactions", "BranchID", cl.branches, "branches", "BranchID"),
+        reference_check(cl.shared_transactions, "bank_transactions", "BranchID", cl.branches, "branches", "BranchID"),
     ]
     out = checks[0]
     for ch in checks[1:]:
@@ -178,11 +188,11 @@ def amount_p90(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.transaction_gaps(_Context(spark, data_dir).clean.transactions)
+    return scoring.transaction_gaps(_Context(spark, data_dir).clean.shared_transactions)
 
 
 def burst_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.burst_transactions(_Context(spark, data_dir).clean.transactions)
+    return scoring.burst_transactions(_Context(spark, data_dir).clean.shared_transactions)
 
 
 def score_custom_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,13 +443,15 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     """(output root, checkpoint folder) of a streaming job over ``data_dir``.
 
     Progress goes under the shared ``spark.checkpoint.dir`` when the session
-    names one, else beside the outputs.
+    names one, else beside the outputs. The progress folder is keyed by the
+    output folder, so progress and outputs always belong together.
     """
     root = os.path.join(run_root(spark, data_dir), "streams", name)
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    label = os.path.basename(run_root(spark, data_dir))
-    base = os.path.join(shared, "ledgerlens-streams", label, name) if shared else os.path.join(root, "_checkpoint")
-    return root, base
+    if not shared:
+        return root, os.path.join(root, "_checkpoint")
+    key = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
+    return root, os.path.join(shared, "ledgerlens-streams", f"{name}-{key}")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,11 +490,13 @@ def stream_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 def fraud_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans import models
 
-    return models.fraud_anomaly_model(_Context(spark, data_dir).clean.transactions)
+    return models.fraud_anomaly_model(_Context(spark, data_dir).clean.shared_transactions)
 
 
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans import models
 
     c = _Context(spark, data_dir)
-    return models.loan_default_model(c.clean.loans, c.lookup("loan_statuses"), c.clean.accounts, c.clean.transactions)
+    return models.loan_default_model(
+        c.clean.loans, c.lookup("loan_statuses"), c.clean.shared_accounts, c.clean.shared_transactions
+    )

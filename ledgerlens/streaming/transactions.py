@@ -60,7 +60,10 @@ def stream_clean_transactions(
         store.merge(clean_batch(batch, accounts, as_of))
 
     _run(stream, handle, checkpoint, "clean_transactions_stream")
-    return store.read()
+    current = store.read()
+    if current is None:
+        return spark.createDataFrame([], clean_batch(stream.sparkSession.createDataFrame([], stream.schema), accounts, as_of).schema)
+    return current
 
 
 def stream_burst_alerts(
