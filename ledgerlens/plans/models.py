@@ -4,8 +4,8 @@
   log amount, its deviation from its account's mean, hour and night/weekend
   flags, its trailing-hour count and the gap since the account's previous
   transaction. Features are standardised and clustered with k-means; the
-  anomaly score is the distance to the nearest cluster centre, so rare
-  combinations rank first.
+  anomaly score is the distance to the nearest centre of a large cluster, so
+  rare combinations rank first even when they form a small cluster of their own.
 * ``loan_default_model``: supervised. The label is whether a loan's current
   status name mentions overdue or default; features are principal, rate,
   planned term and the activity of the loan's account. A logistic regression
@@ -56,8 +56,14 @@ def transaction_features(tx: DataFrame) -> DataFrame:
     )
 
 
-def fraud_anomaly_model(tx: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
-    """Per transaction: its cluster and anomaly score (distance to the cluster centre)."""
+def fraud_anomaly_model(tx: DataFrame, k: int = 8, seed: int = 42, min_cluster_share: float = 0.01) -> DataFrame:
+    """Per transaction: its cluster and anomaly score.
+
+    The score is the distance to the nearest centre of a *large* cluster (one
+    holding at least ``min_cluster_share`` of the rows), after the
+    cluster-based local outlier factor of He, Xu and Deng (2003): a rare,
+    extreme transaction that forms its own small cluster still scores high.
+    """
     feats = transaction_features(tx)
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(ANOMALY_FEATURES), outputCols=[f"{c}_i" for c in ANOMALY_FEATURES], strategy="median"),
@@ -67,18 +73,18 @@ def fraud_anomaly_model(tx: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
     ])
     model = pipeline.fit(feats)
     centers = model.stages[-1].clusterCenters()
+    sizes = model.stages[-1].summary.clusterSizes
+    total = float(sum(sizes)) or 1.0
+    large = [i for i, size in enumerate(sizes) if size / total >= min_cluster_share] or list(range(len(centers)))
     scored = model.transform(feats)
-    center_col = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centers])
     vec = vector_to_array("features")
-    dist = F.sqrt(
-        F.aggregate(
-            F.zip_with(vec, F.element_at(center_col, F.col("cluster") + 1), lambda a, b: (a - b) * (a - b)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-    )
-    out = scored.select("TransactionID", F.col("cluster").cast("int").alias("cluster"), dist.alias("anomaly_score"))
-    return out
+
+    def distance_to(center) -> F.Column:
+        diffs = F.zip_with(vec, F.array(*[F.lit(float(v)) for v in center]), lambda a, b: (a - b) * (a - b))
+        return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
+
+    score = F.least(*[distance_to(centers[i]) for i in large]) if len(large) > 1 else distance_to(centers[large[0]])
+    return scored.select("TransactionID", F.col("cluster").cast("int").alias("cluster"), score.alias("anomaly_score"))
 
 
 def loan_features(loans: DataFrame, statuses: DataFrame, accounts: DataFrame, tx: DataFrame) -> DataFrame:

@@ -140,3 +140,22 @@ def test_rows_survive_repartitioning(spark):
     a = sorted(rows_in_trailing_window(df).collect())
     b = sorted(rows_in_trailing_window(df.repartition(7, F.col("TransactionID"))).collect())
     assert a == b
+
+
+def test_exact_quantile_matches_numpy_on_skewed_values(spark):
+    import numpy as np
+
+    rnd = random.Random(3)
+    values = [Decimal(rnd.choice(["7.00", "7.00", "7.00"])) for _ in range(900)]  # one value holds most rows
+    values += [Decimal(rnd.randint(-5000, 500000)) / 100 for _ in range(2100)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "Amount decimal(18,2)")
+    expected_n = len(values)
+    for q in (0.0, 0.1, 0.5, 0.9, 0.999, 1.0):
+        row = exact_quantile(df, "Amount", q).collect()[0]
+        assert row["n"] == expected_n
+        assert abs(row["p"] - float(np.quantile([float(v) for v in values], q))) < 1e-6, q
+    single = spark.createDataFrame([(Decimal("5.00"),)], "Amount decimal(18,2)")
+    assert exact_quantile(single, "Amount", 0.9).collect()[0]["p"] == 5.0
+    empty = spark.createDataFrame([(None,)], "Amount decimal(18,2)")
+    row = exact_quantile(empty, "Amount", 0.9).collect()[0]
+    assert row["n"] == 0 and row["p"] is None
