@@ -25,16 +25,18 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV extract as text with the table's declared schema.
 
     Every column is read as text first, so no value is lost to type inference,
-    and keys are then cast to ``bigint``. Missing tokens stay as text and are
-    handled by the cleaning rules.
+    and keys are then cast to ``bigint``. Padding is kept. An empty field,
+    quoted or not, reads as null (a CSV file cannot tell an empty text from a
+    missing one; both are missing under the cleaning rules). Other missing
+    tokens stay as text and are handled by the cleaning rules.
     """
     schema = RAW_SCHEMAS[name]
     text = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(", ".join(f"`{f.name}` string" for f in schema.fields))
         .csv(path)
     )
