@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import __version__
 from ledgerlens.operators.quality import quality_report
 from ledgerlens.operators.risk import DEFAULT_CONFIG, RiskConfig
 from ledgerlens.plans import kpis, views
@@ -177,11 +178,13 @@ def _write_marker(spark: SparkSession, stage: str, fingerprint: str, state: str,
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, as_of: dt.datetime, cfg: RiskConfig) -> str:
-    """Identity of a refresh: input files, run date and rule configuration."""
+    """Identity of a refresh: input files, run date, rule configuration and library version."""
     raw = RawTables(spark, data_dir)
     files = sorted(f for name in ("bank_transactions", "accounts", "customers", "loans", "addresses", "branches")
                    for f in raw[name].inputFiles())
-    return json.dumps({"files": files, "as_of": as_of.isoformat(), "cfg": repr(cfg)}, sort_keys=True)
+    return json.dumps(
+        {"files": files, "as_of": as_of.isoformat(), "cfg": repr(cfg), "version": __version__}, sort_keys=True
+    )
 
 
 def refresh_all(
