@@ -131,3 +131,30 @@ def test_approximate_quantiles_within_rank_error(spark, small_dir):
     assert row["n"] == n
     positions = [i for i, a in enumerate(amounts) if a == row["p90_approx"]]
     assert any(abs(i - 0.9 * (n - 1)) <= max(1.0, 0.001 * n) for i in positions)
+
+
+def test_approximate_distinct_and_monthly_quantiles_within_bounds(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    tx = CleanTables(RawTables(spark, d)).transactions
+    exact = {
+        r["mois"]: r["n"]
+        for r in tx.filter(F.col("TransactionDate").isNotNull() & F.col("AccountOriginID").isNotNull())
+        .groupBy(F.date_format("TransactionDate", "yyyy-MM").alias("mois"))
+        .agg(F.count_distinct("AccountOriginID").alias("n"))
+        .collect()
+    }
+    approx = {r["mois"]: r["distinct_origins"] for r in queries.approx_distinct_accounts_by_month(spark, d).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+    amounts = {}
+    for r in tx.filter(F.col("TransactionDate").isNotNull() & F.col("Amount").isNotNull()).select(
+        F.date_format("TransactionDate", "yyyy-MM").alias("m"), "Amount"
+    ).collect():
+        amounts.setdefault(r["m"], []).append(r["Amount"])
+    for r in queries.approx_amount_quantiles(spark, d).collect():
+        values = sorted(amounts[r["mois"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            positions = [i for i, v in enumerate(values) if v == r[col]]
+            assert any(abs(i - q * (n - 1)) <= max(1.0, 0.01 * n) for i in positions), (r["mois"], col)
