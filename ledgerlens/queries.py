@@ -465,7 +465,7 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root, ckpt = _stream_dirs(spark, data_dir, "clean_transactions")
     accounts = CleanTables(RawTables(spark, data_dir)).accounts
-    return st.stream_clean_transactions(spark, _feed(spark, data_dir), accounts, os.path.join(root, "store"), ckpt)
+    return st.stream_clean_transactions(spark, _feed(spark, data_dir), accounts, root, ckpt)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

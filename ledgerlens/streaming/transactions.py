@@ -1,32 +1,50 @@
 """Streaming ingest, burst alerts and monthly KPIs over the raw transaction feed.
 
 The feed is a folder of Parquet files of raw transaction lines, read as a
-stream in arrival order. Each micro-batch is cleaned and merged by
-``TransactionID`` into a keyed store (lowest ``SourceLine`` wins), so
-repeated lines never yield a second row and late lines are never dropped.
-Outputs that depend on other rows (burst counts, monthly totals) are
-recomputed only for the accounts, hours or months a batch touches and merged
-into their own keyed stores. Every merge is idempotent and commits in one
-step, and stream progress is checkpointed, so a restart neither loses nor
-repeats rows.
+stream in arrival order. Each line is typed and flagged exactly as in the
+batch cleaning job, then deduplicated by ``TransactionID`` in Spark's state
+store: per key the state holds the current winner's ``SourceLine`` and the
+few fields later steps need. A line becomes the winner when its key is new
+or its ``SourceLine`` is lower than the stored one; the operator then emits
+a ``+1`` change for the new winner and, when it replaces one, a ``-1``
+change for the old winner. State lookups cost O(batch), whatever the
+history.
+
+Each job appends its per-batch output under a ``batch_id=`` folder
+(overwritten if a batch is replayed after a restart, so nothing is lost or
+counted twice) and reads only what it needs:
+
+* the cleaned table is the ``+1`` log, merged on read (lowest ``SourceLine``
+  per key);
+* monthly KPIs add per-batch (month, rows, amount) deltas;
+* burst alerts recount only the accounts and hour buckets a batch touches,
+  reading only those days of a day-partitioned change log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import math
 import os
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlens.functions.calendar import month_key
 from ledgerlens.functions.rounding import round_mean, round_money
 from ledgerlens.operators.bursts import MICROS_PER_MINUTE, epoch_micros, rows_in_trailing_window
-from ledgerlens.plans.cleaning import DEFAULT_AS_OF
-from ledgerlens.plans.upsert import clean_batch, cleaned_transactions_store
-from ledgerlens.sources.keyed_store import KeyedStore
+from ledgerlens.operators.keys import keep_first
+from ledgerlens.plans.cleaning import DEFAULT_AS_OF, flag_transactions, parse_transactions
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 
+WINNER_STATE = "SourceLine long, TransactionDate timestamp_ntz, Amount decimal(18,2), AccountOriginID long"
+STATE_FIELDS = ("SourceLine", "TransactionDate", "Amount", "AccountOriginID")
+
 
 def raw_transaction_stream(
     spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -38,9 +56,53 @@ def raw_transaction_stream(
     return reader.parquet(feed_dir)
 
 
+def _py(value):
+    """A pandas cell as a plain Python value (None for missing)."""
+    if value is None or value is pd.NaT:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if hasattr(value, "item") and not isinstance(value, (str, bytes, decimal.Decimal)):
+        return value.item()
+    return value
+
+
+def _winner_changes_fn(columns: list[str]):
+    def changes(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        best = rows.loc[rows["SourceLine"].idxmin()]  # lines sharing a SourceLine are identical
+        best_line = int(best["SourceLine"])
+        out = []
+        if state.exists:
+            old = dict(zip(STATE_FIELDS, state.get))
+            if old["SourceLine"] <= best_line:
+                return
+            retracted = {c: None for c in columns}
+            retracted.update(TransactionID=int(key[0]), **old)
+            out.append({**retracted, "sign": -1})
+        winner = {c: _py(best[c]) for c in columns}
+        out.append({**winner, "sign": 1})
+        state.update(tuple(winner[f] for f in STATE_FIELDS))
+        yield pd.DataFrame(out, columns=[*columns, "sign"])
+
+    return changes
+
+
+def winner_changes(stream: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The stream of +1 / -1 winner changes of cleaned transactions (column ``sign``)."""
+    cleaned = flag_transactions(parse_transactions(stream), accounts, as_of)
+    out_schema = StructType([*cleaned.schema.fields, StructField("sign", IntegerType(), False)])
+    return cleaned.groupBy("TransactionID").applyInPandasWithState(
+        _winner_changes_fn(cleaned.columns), out_schema, WINNER_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     query = (
         stream.writeStream.queryName(name)
+        .outputMode("update")
         .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -49,21 +111,70 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
+def _batch_path(root: str, log: str, batch_id: int) -> str:
+    return os.path.join(root, log, f"batch_id={batch_id}")
+
+
+def _read_log(spark: SparkSession, root: str, log: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(os.path.join(root, log))
+    except AnalysisException:
+        return None
+
+
 def stream_clean_transactions(
-    spark: SparkSession, stream: DataFrame, accounts: DataFrame, store_path: str, checkpoint: str,
+    spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str, checkpoint: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Keep the cleaned transactions table current from a raw-line stream; return it once drained."""
-    store = cleaned_transactions_store(spark, store_path)
+    """Keep the cleaned transactions current from a raw-line stream; return them once drained."""
+    changes = winner_changes(stream, accounts, as_of)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(clean_batch(batch, accounts, as_of))
+        winners = batch.filter(F.col("sign") == 1).drop("sign")
+        winners.write.mode("overwrite").parquet(_batch_path(root, "winners", batch_id))
+
+    _run(changes, handle, checkpoint, "clean_transactions_stream")
+    log = _read_log(spark, root, "winners")
+    columns = [c for c in changes.columns if c != "sign"]
+    if log is None:
+        return spark.createDataFrame([], StructType([f for f in changes.schema.fields if f.name != "sign"]))
+    return keep_first(log.select(*columns), ["TransactionID"], ["SourceLine"])
 
-    _run(stream, handle, checkpoint, "clean_transactions_stream")
-    current = store.read()
-    if current is None:
-        return spark.createDataFrame([], clean_batch(stream.sparkSession.createDataFrame([], stream.schema), accounts, as_of).schema)
-    return current
+
+def stream_monthly_transactions(
+    spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str, checkpoint: str
+) -> DataFrame:
+    """Monthly transaction KPIs kept current as lines arrive, from per-batch deltas."""
+    changes = winner_changes(stream, accounts)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sign = F.col("sign")
+        delta = batch.filter(F.col("TransactionDate").isNotNull()).groupBy(
+            month_key("TransactionDate").alias("mois")
+        ).agg(
+            F.sum(sign).cast("long").alias("d_rows"),
+            F.sum(sign * F.col("Amount")).alias("d_sum"),
+            F.sum(F.when(F.col("Amount").isNotNull(), sign)).cast("long").alias("d_amounts"),
+        )
+        delta.write.mode("overwrite").parquet(_batch_path(root, "month_deltas", batch_id))
+
+    _run(changes, handle, checkpoint, "monthly_transactions_stream")
+    log = _read_log(spark, root, "month_deltas")
+    if log is None:
+        return spark.createDataFrame(
+            [], "mois string, nb_transactions long, montant_total decimal(38,2), montant_moyen decimal(38,2)"
+        )
+    totals = log.groupBy("mois").agg(
+        F.sum("d_rows").alias("nb_transactions"),
+        F.sum("d_sum").alias("_sum"),
+        F.sum("d_amounts").alias("_n"),
+    ).filter(F.col("nb_transactions") > 0)
+    return totals.select(
+        "mois",
+        F.col("nb_transactions").cast("long").alias("nb_transactions"),
+        round_money(F.when(F.col("_n") > 0, F.col("_sum"))).alias("montant_total"),
+        round_mean(F.col("_sum"), F.col("_n")).alias("montant_moyen"),
+    )
 
 
 def stream_burst_alerts(
@@ -72,78 +183,57 @@ def stream_burst_alerts(
 ) -> DataFrame:
     """Alerts for transactions completing a burst, updated as lines arrive.
 
-    For each batch, the accounts and hour buckets it touches are recounted
-    over the stored cleaned rows (with one bucket of look-back), and every
-    recounted row's count is merged into the alert store, newest count winning.
-    The result lists rows whose latest count exceeds ``max_count``.
+    Every dated change with an account goes to a change log partitioned by
+    day. For each batch, the accounts and hour buckets it touches (and the
+    next bucket, whose counts a new row can raise) are recounted from the
+    current winners of those days only, and the counts are appended to an
+    alert log; a retracted winner's alert is cleared in the same batch. The
+    result is each transaction's latest count above ``max_count``.
     """
-    store = cleaned_transactions_store(spark, os.path.join(root, "clean"))
-    alerts = KeyedStore(spark, os.path.join(root, "alerts"), key="TransactionID", order_by=[F.col("batch_id").desc()])
+    changes = winner_changes(stream, accounts)
     width = minutes * MICROS_PER_MINUTE
 
     def bucket(ts_col: str):
         return F.floor(epoch_micros(ts_col) / F.lit(width))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_batch(batch, accounts)
-        store.merge(cleaned)
-        touched = (
-            cleaned.filter(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull())
-            .select("AccountOriginID", bucket("TransactionDate").alias("b"))
-            .distinct()
+        events = batch.filter(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()).select(
+            "TransactionID", "AccountOriginID", "TransactionDate", "SourceLine", "sign",
+            F.to_date("TransactionDate").alias("day"),
         )
-        # A new row changes counts in its own bucket and the next one; counting
-        # those needs the bucket before them as context.
-        affected = touched.select("AccountOriginID", F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("b")).distinct()
-        context = affected.select("AccountOriginID", F.explode(F.array(F.col("b") - 1, F.col("b"))).alias("b")).distinct()
-        rows = store.read().select("TransactionID", "AccountOriginID", "TransactionDate").filter(
-            F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
-        ).withColumn("b", bucket("TransactionDate"))
-        window_rows = rows.join(context, ["AccountOriginID", "b"], "left_semi")
-        counted = rows_in_trailing_window(window_rows.drop("b"), minutes=minutes, out="rows_in_hour")
+        events.write.mode("overwrite").partitionBy("day").parquet(_batch_path(root, "events", batch_id))
+        touched = events.select("AccountOriginID", bucket("TransactionDate").alias("b")).distinct()
+        affected = touched.select("AccountOriginID", F.explode(F.array("b", F.col("b") + 1)).alias("b")).distinct()
+        context = affected.select("AccountOriginID", F.explode(F.array(F.col("b") - 1, "b")).alias("b")).distinct()
+        start = F.timestamp_seconds(F.col("b") * F.lit(minutes * 60)).cast("timestamp_ntz")
+        days = [r["day"] for r in context.select(F.to_date(start).alias("day")).distinct().collect()]
+        if not days:
+            return
+        log = spark.read.parquet(os.path.join(root, "events")).filter(F.col("day").isin(days))
+        added = log.filter(F.col("sign") == 1)
+        removed = log.filter(F.col("sign") == -1).select("TransactionID", "SourceLine")
+        current = added.join(removed, ["TransactionID", "SourceLine"], "left_anti").select(
+            "TransactionID", "AccountOriginID", "TransactionDate", bucket("TransactionDate").alias("b")
+        )
+        in_context = current.join(context, ["AccountOriginID", "b"], "left_semi").drop("b")
+        counted = rows_in_trailing_window(in_context, minutes=minutes, out="rows_in_hour")
         counted = counted.withColumn("b", bucket("TransactionDate")).join(affected, ["AccountOriginID", "b"], "left_semi")
-        alerts.merge(counted.drop("b").withColumn("batch_id", F.lit(batch_id).cast("long")))
-
-    _run(stream, handle, checkpoint, "burst_alerts_stream")
-    current = alerts.read()
-    if current is None:
-        return spark.createDataFrame([], "TransactionID long, AccountOriginID long, TransactionDate timestamp_ntz, rows_in_hour long")
-    return current.filter(F.col("rows_in_hour") > max_count).select(
-        "TransactionID", "AccountOriginID", "TransactionDate", "rows_in_hour"
-    )
-
-
-def stream_monthly_transactions(
-    spark: SparkSession, stream: DataFrame, accounts: DataFrame, root: str, checkpoint: str
-) -> DataFrame:
-    """Monthly transaction KPIs kept current as lines arrive.
-
-    Each batch is merged into the cleaned store; the months it touches are
-    re-aggregated from the store and replace their previous figures.
-    """
-    store = cleaned_transactions_store(spark, os.path.join(root, "clean"))
-    months = KeyedStore(spark, os.path.join(root, "months"), key="mois", order_by=[F.col("batch_id").desc()], buckets=4)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_batch(batch, accounts)
-        store.merge(cleaned)
-        touched = cleaned.filter(F.col("TransactionDate").isNotNull()).select(month_key("TransactionDate").alias("mois")).distinct()
-        dated = store.read().filter(F.col("TransactionDate").isNotNull()).withColumn("mois", month_key("TransactionDate"))
-        agg = dated.join(touched, "mois", "left_semi").groupBy("mois").agg(
-            F.count(F.lit(1)).alias("nb_transactions"), F.sum("Amount").alias("_sum"), F.count("Amount").alias("_n")
+        recounts = counted.select(
+            "TransactionID", "AccountOriginID", "TransactionDate", "rows_in_hour", F.lit(1).alias("prio")
         )
-        out = agg.select(
-            "mois", "nb_transactions",
-            round_money(F.col("_sum")).alias("montant_total"),
-            round_mean(F.col("_sum"), F.col("_n")).alias("montant_moyen"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+        cleared = batch.filter(F.col("sign") == -1).select(
+            "TransactionID", "AccountOriginID", "TransactionDate",
+            F.lit(None).cast("long").alias("rows_in_hour"), F.lit(0).alias("prio"),
         )
-        months.merge(out)
+        recounts.unionByName(cleared).write.mode("overwrite").parquet(_batch_path(root, "alerts", batch_id))
 
-    _run(stream, handle, checkpoint, "monthly_transactions_stream")
-    current = months.read()
-    if current is None:
+    _run(changes, handle, checkpoint, "burst_alerts_stream")
+    log = _read_log(spark, root, "alerts")
+    if log is None:
         return spark.createDataFrame(
-            [], "mois string, nb_transactions long, montant_total decimal(38,2), montant_moyen decimal(38,2)"
+            [], "TransactionID long, AccountOriginID long, TransactionDate timestamp_ntz, rows_in_hour long"
         )
-    return current.select("mois", "nb_transactions", "montant_total", "montant_moyen")
+    latest = keep_first(log, ["TransactionID"], [F.col("batch_id").desc(), F.col("prio").desc()])
+    return latest.filter(F.col("rows_in_hour") > max_count).select(
+        "TransactionID", "AccountOriginID", "TransactionDate", "rows_in_hour"
+    )

@@ -47,11 +47,11 @@ def test_stream_clean_equals_batch_and_survives_restart(spark, small_dir, feed_d
     accounts = CleanTables(RawTables(spark, small_dir)).accounts
     root = tempfile.mkdtemp(prefix="stream-")
     stream = st.raw_transaction_stream(spark, feed_dir, max_files_per_trigger=1)
-    first = st.stream_clean_transactions(spark, stream, accounts, os.path.join(root, "store"), os.path.join(root, "ckpt"))
+    first = st.stream_clean_transactions(spark, stream, accounts, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     expected = _rows(queries.clean_transactions(spark, small_dir))
     assert _rows(first) == expected
     stream = st.raw_transaction_stream(spark, feed_dir, max_files_per_trigger=1)
-    again = st.stream_clean_transactions(spark, stream, accounts, os.path.join(root, "store"), os.path.join(root, "ckpt"))
+    again = st.stream_clean_transactions(spark, stream, accounts, os.path.join(root, "out"), os.path.join(root, "ckpt"))
     assert _rows(again) == expected
 
 
@@ -158,3 +158,28 @@ def test_approximate_distinct_and_monthly_quantiles_within_bounds(spark, data_ro
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             positions = [i for i, v in enumerate(values) if v == r[col]]
             assert any(abs(i - q * (n - 1)) <= max(1.0, 0.01 * n) for i in positions), (r["mois"], col)
+
+
+def test_streams_equal_batch_when_lines_arrive_out_of_order(spark, small_dir, feed_dir):
+    """Later lines arrive first, so earlier lines replace winners in later micro-batches."""
+    import shutil
+    import time
+
+    reversed_dir = tempfile.mkdtemp(prefix="reversed-")
+    now = time.time()
+    for i in range(4):
+        target = os.path.join(reversed_dir, f"feed{i}.parquet")
+        shutil.copy(os.path.join(feed_dir, f"feed{i}.parquet"), target)
+        os.utime(target, (now - 100 * i, now - 100 * i))  # feed3 is the oldest, so it is read first
+    accounts = CleanTables(RawTables(spark, small_dir)).accounts
+    root = tempfile.mkdtemp(prefix="stream-")
+
+    def feed():
+        return st.raw_transaction_stream(spark, reversed_dir, max_files_per_trigger=1)
+
+    cleaned = st.stream_clean_transactions(spark, feed(), accounts, os.path.join(root, "c"), os.path.join(root, "cc"))
+    assert _rows(cleaned) == _rows(queries.clean_transactions(spark, small_dir))
+    alerts = st.stream_burst_alerts(spark, feed(), accounts, os.path.join(root, "b"), os.path.join(root, "bc"))
+    assert _rows(alerts) == _rows(queries.burst_transactions(spark, small_dir))
+    months = st.stream_monthly_transactions(spark, feed(), accounts, os.path.join(root, "m"), os.path.join(root, "mc"))
+    assert _rows(months) == _rows(queries.kpi_monthly_transactions(spark, small_dir))
