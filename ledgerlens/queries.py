@@ -9,12 +9,12 @@ sub-folder named after ``data_dir``.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens import __version__
 from ledgerlens.operators import quality
 from ledgerlens.operators.quality import reference_check
 from ledgerlens.operators.risk import EQUAL_WEIGHTS_CONFIG
@@ -440,18 +440,14 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    """(output root, checkpoint folder) of a streaming job over ``data_dir``.
+    """(output folder, progress folder) of a streaming job over ``data_dir``.
 
-    Progress goes under the shared ``spark.checkpoint.dir`` when the session
-    names one, else beside the outputs. The progress folder is keyed by the
-    output folder, so progress and outputs always belong together.
+    Progress is kept inside the output folder, so outputs and progress always
+    belong together (removing one removes both); the folder name carries the
+    library version, so a new version never resumes another version's state.
     """
-    root = os.path.join(run_root(spark, data_dir), "streams", name)
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
-        return root, os.path.join(root, "_checkpoint")
-    key = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    return root, os.path.join(shared, "ledgerlens-streams", f"{name}-{key}")
+    root = os.path.join(run_root(spark, data_dir), "streams", f"{name}-v{__version__}")
+    return root, os.path.join(root, "_progress")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,7 +461,7 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root, ckpt = _stream_dirs(spark, data_dir, "clean_transactions")
     accounts = CleanTables(RawTables(spark, data_dir)).accounts
-    return st.stream_clean_transactions(spark, _feed(spark, data_dir), accounts, root, ckpt)
+    return st.stream_clean_transactions(spark, _feed(spark, data_dir), accounts, os.path.join(root, "store"), ckpt)
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
