@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,34 @@ def raw_transaction_stream(
     return reader.parquet(feed_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+def _progress_location(spark: SparkSession, base: str, has_output: bool) -> str:
+    """The stream progress folder under ``base``.
+
+    A pointer file names the current progress folder. When the job's outputs
+    are still empty, progress starts afresh in a new folder: nothing was
+    stored yet, so nothing is repeated, and progress can never claim work
+    whose output is missing. Otherwise the named folder is resumed.
+    """
+    pointer = os.path.join(base, "current")
+    name = None
+    if has_output:
+        try:
+            first = spark.read.text(pointer).first()
+            name = first[0] if first else None
+        except AnalysisException:
+            name = None
+    if not name:
+        name = f"run-{uuid.uuid4().hex}"
+        spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+    return os.path.join(base, name)
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, name: str, has_output: bool) -> None:
+    location = _progress_location(stream.sparkSession, checkpoint, has_output)
     query = (
         stream.writeStream.queryName(name)
         .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", location)
         .trigger(availableNow=True)
         .start()
     )
@@ -59,7 +84,7 @@ def stream_clean_transactions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.merge(clean_batch(batch, accounts, as_of))
 
-    _run(stream, handle, checkpoint, "clean_transactions_stream")
+    _run(stream, handle, checkpoint, "clean_transactions_stream", store.read() is not None)
     current = store.read()
     if current is None:
         return spark.createDataFrame([], clean_batch(stream.sparkSession.createDataFrame([], stream.schema), accounts, as_of).schema)
@@ -104,7 +129,7 @@ def stream_burst_alerts(
         counted = counted.withColumn("b", bucket("TransactionDate")).join(affected, ["AccountOriginID", "b"], "left_semi")
         alerts.merge(counted.drop("b").withColumn("batch_id", F.lit(batch_id).cast("long")))
 
-    _run(stream, handle, checkpoint, "burst_alerts_stream")
+    _run(stream, handle, checkpoint, "burst_alerts_stream", store.read() is not None)
     current = alerts.read()
     if current is None:
         return spark.createDataFrame([], "TransactionID long, AccountOriginID long, TransactionDate timestamp_ntz, rows_in_hour long")
@@ -140,7 +165,7 @@ def stream_monthly_transactions(
         )
         months.merge(out)
 
-    _run(stream, handle, checkpoint, "monthly_transactions_stream")
+    _run(stream, handle, checkpoint, "monthly_transactions_stream", store.read() is not None)
     current = months.read()
     if current is None:
         return spark.createDataFrame(
