@@ -79,10 +79,11 @@ def exact_quantile(
         F.max(F.when(_covers("_first_rank", "_c", k), F.col("_v"))).cast("double").alias("_lo"),
         F.max(F.when(_covers("_first_rank", "_c", k + 1), F.col("_v"))).cast("double").alias("_hi"),
     )
-    total = vals.agg(F.count(F.lit(1)).alias("n"))
+    # the bucket table already counts every value, so no extra pass counts n;
+    # with no values the aggregate still yields one row, with a null _n
     frac = h - F.floor(h)
     value = F.col("_lo") + frac * (F.coalesce(F.col("_hi"), F.col("_lo")) - F.col("_lo"))
-    return total.crossJoin(picked).select("n", F.when(F.col("n") > 0, value).alias(out))
+    return picked.select(F.coalesce(F.col("_n"), F.lit(0).cast("long")).alias("n"), value.alias(out))
 
 
 def approx_quantiles(
