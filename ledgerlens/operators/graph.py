@@ -1,10 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label. Rounds grow with the logarithm of the component diameter rather than
-the diameter itself. Each round is a pair of joins and a grouped minimum, and
-the labels are checkpointed to the session's checkpoint folder so the lineage
+Alternating large-star and small-star steps: each replaces a node's links by
+links to its smallest neighbour, first for the larger neighbours and then for
+the rest, until every component is a star around its smallest node. The number
+of rounds grows with the logarithm of the component size, also for long paths.
+There is no limit on the rounds: the work ends when a round changes nothing.
+Each round is checkpointed to the session's checkpoint folder, so the lineage
 stays short and a lost executor recomputes one round at most.
 """
 
@@ -16,43 +17,28 @@ from pyspark.sql import functions as F
 from ledgerlens.session import checkpoint_dir
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    max_rounds: int = 100,
-    checkpoint_every: int = 1,
-    checkpoint_root: str | None = None,
-) -> DataFrame:
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Each link ``(u, v)`` with ``m``, the smallest of ``u`` and its neighbours ``v``."""
+    smallest = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return links.join(smallest, "u")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", checkpoint_root: str | None = None) -> DataFrame:
     """Return ``(node, component)`` for every node of ``edges``; ``component`` is
-    the smallest node id of its connected component."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark, checkpoint_root)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    # Undirected, deduplicated adjacency: each link once per direction.
-    sym = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).dropDuplicates()
-    sym = sym.checkpoint(eager=True)
-    labels = sym.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = sym.join(labels, sym["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = merged.join(parent, merged["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint(eager=True)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), F.col("n.node") == F.col("o.node"))
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    the smallest node id of its connected component. Null ends and self-links are left out."""
+    checkpoint_dir(edges.sparkSession, checkpoint_root)
+    a, b = F.col(src), F.col(dst)
+    links = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _to_smallest(large)
+        links = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
+        links = links.distinct().checkpoint(eager=True)
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
