@@ -277,3 +277,16 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that occur more than once."""
     found = without_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def trimmed(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars`` brought up to date; all rows and columns stay.
+
+    Where a cut splits a character, its rest becomes the replacement character.
+    """
+    kept = without_repeats(docs.select("doc_id", "text")).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    others = docs.drop("text").dropDuplicates(["doc_id"])
+    whole = kept.join(others, "doc_id")
+    if "n_chars" in docs.columns:
+        whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return whole.select(docs.columns)
