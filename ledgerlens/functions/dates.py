@@ -32,22 +32,22 @@ MONTH_NAMES = (
 
 # A year is four digits other than 0000 (year 0 is not a calendar year).
 _YEAR = r"(?!0000)\d{4}"
-ISO_FORM = r"^" + _YEAR + r"-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?$"
+ISO_FORM = r"^" + _YEAR + r"-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?\z"
 _TIME = r"( \d{1,2}:\d{2}(?::\d{2})?)?"
 
 # (anchored pattern, ISO rewrite) for forms 2 to 9, in order.
 REWRITE_FORMS = (
-    (r"^(" + _YEAR + r")/(\d{1,2})/(\d{1,2})" + _TIME + "$", "$1-$2-$3$4"),
-    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + "$", "$3-$1-$2$4"),
-    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + "$", "$3-$2-$1$4"),
-    (r"^(" + _YEAR + r")(\d{2})(\d{2})$", "$1-$2-$3"),
+    (r"^(" + _YEAR + r")/(\d{1,2})/(\d{1,2})" + _TIME + r"\z", "$1-$2-$3$4"),
+    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + r"\z", "$3-$1-$2$4"),
+    (r"^(\d{1,2})/(\d{1,2})/(" + _YEAR + ")" + _TIME + r"\z", "$3-$2-$1$4"),
+    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + r"\z", "$3-$1-$2$4"),
+    (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + r"\z", "$3-$2-$1$4"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + r"\z", "$3-$1-$2$4"),
+    (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + r"\z", "$3-$2-$1$4"),
+    (r"^(" + _YEAR + r")(\d{2})(\d{2})\z", "$1-$2-$3"),
 )
 
-MONTH_NAME_FORM = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (" + _YEAR + ")$"
+MONTH_NAME_FORM = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (" + _YEAR + r")\z"
 
 
 def _as_timestamp(iso_text: Column) -> Column:

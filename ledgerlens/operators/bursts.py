@@ -57,11 +57,16 @@ def rows_in_trailing_window(
         F.lit(True).alias("_eligible"), F.lit(False).alias("_own"),
     )
     both = own.unionByName(halo, allowMissingColumns=True)
-    part = Window.partitionBy(key, "_bucket")
-    both = both.select("*", F.row_number().over(part.orderBy("_us", tiebreak)).alias("_pos"))
-    first = F.min("_pos").over(part.orderBy("_us").rangeBetween(-width, 0))
-    count = F.when(F.col("_eligible"), (F.col("_pos") - first + 1).cast("long"))
-    return both.select(*df.columns, count.alias(out), "_own").filter(F.col("_own")).drop("_own")
+    arrivals = both.withColumns({"_at": F.col("_us"), "_step": F.lit(1)})
+    # A row leaves the window just after its last moment in it, so one running sum counts the rows inside.
+    leaving = both.filter(F.col("_eligible")).select(
+        key, tiebreak, "_bucket", "_eligible", F.lit(False).alias("_own"), (F.col("_us") + width).alias("_at"), F.lit(-1).alias("_step")
+    )
+    order = Window.partitionBy(key, "_bucket").orderBy("_at", F.desc("_step"), tiebreak)
+    inside = F.sum("_step").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = arrivals.unionByName(leaving, allowMissingColumns=True)
+    count = F.when(F.col("_eligible"), inside.cast("long"))
+    return counted.select(*df.columns, count.alias(out), "_own").filter(F.col("_own")).drop("_own")
 
 
 def previous_event(

@@ -219,7 +219,7 @@ def amount_parse_audit(raw: RawTables) -> DataFrame:
     """Every distinct raw money or rate text per source column, with its value."""
     parts = [
         _distinct_texts(raw, t, c).withColumn(
-            "value", parse_number("raw_text", dtype).cast("decimal(18,6)")
+            "value", parse_number("raw_text", dtype).try_cast("decimal(18,6)")
         )
         for t, c, dtype in NUMBER_SOURCES
     ]

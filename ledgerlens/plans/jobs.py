@@ -2,7 +2,7 @@
 restartable end-to-end refresh.
 
 Every stage reads only the stored output of the stage before, writes its own
-outputs by replacing earlier ones, and then records a completion marker. A
+outputs as new table versions, and then records a completion marker. A
 restarted refresh skips stages whose marker matches the current inputs, so a
 stop never leaves partial or doubled outputs behind a completed marker.
 """
@@ -13,7 +13,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from ledgerlens.plans import kpis, views
 from ledgerlens.plans.cleaning import DEFAULT_AS_OF, CleanTables
 from ledgerlens.plans.scoring import score_transactions
 from ledgerlens.sources.raw import RawTables
-from ledgerlens.sources.schemas import LOOKUP_TABLES
-from ledgerlens.sources.sinks import csv_sink, storage_root, table_path, table_sink, table_source
+from ledgerlens.sources.schemas import LOOKUP_TABLES, RAW_TABLES
+from ledgerlens.sources.sinks import csv_sink, current_version, storage_root, table_path, table_sink, table_source
 
 CLEAN_TABLE_NAMES = LOOKUP_TABLES + ("addresses", "branches", "customers", "accounts", "loans", "transactions")
 VIEW_NAMES = (
@@ -159,31 +158,40 @@ def run_kpi_queries(spark: SparkSession, root: str | None = None) -> DataFrame:
 # ---------------------------------------------------------------- refresh
 
 
-def _marker_path(spark: SparkSession, stage: str, root: str | None) -> str:
-    return os.path.join(storage_root(spark, root), "_stages", stage)
+STAGE_OUTPUTS = {
+    "clean": CLEAN_TABLE_NAMES + ("quality_report",),
+    "score": ("transactions_flagged",),
+    "publish": VIEW_NAMES + ("dim_date",),
+}
+
+
+def _output_versions(spark: SparkSession, stage: str, root: str | None) -> str:
+    """Which versions of its tables a stage stands for: any job that replaces one makes the marker stale."""
+    return json.dumps({name: current_version(spark, name, root) for name in STAGE_OUTPUTS[stage]})
 
 
 def _read_marker(spark: SparkSession, stage: str, root: str | None) -> tuple[str, str] | None:
-    try:
-        rows = spark.read.schema("fingerprint string, state string").json(_marker_path(spark, stage, root)).take(1)
-    except AnalysisException:
+    if current_version(spark, f"stage_markers/{stage}", root) is None:
         return None
-    return (rows[0]["fingerprint"], rows[0]["state"]) if rows else None
+    row = table_source(spark, f"stage_markers/{stage}", root).first()
+    return row["fingerprint"], row["outputs"]
 
 
-def _write_marker(spark: SparkSession, stage: str, fingerprint: str, state: str, root: str | None) -> None:
-    spark.createDataFrame([(fingerprint, state)], "fingerprint string, state string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(_marker_path(spark, stage, root))
+def _write_marker(spark: SparkSession, stage: str, fingerprint: str, outputs: str, root: str | None) -> None:
+    marker = spark.createDataFrame([(fingerprint, outputs)], "fingerprint string, outputs string")
+    table_sink(marker.coalesce(1), f"stage_markers/{stage}", root)
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, as_of: dt.datetime, cfg: RiskConfig) -> str:
-    """Identity of a refresh: input files, run date, rule configuration and library version."""
-    raw = RawTables(spark, data_dir)
-    files = sorted(f for name in ("bank_transactions", "accounts", "customers", "loans", "addresses", "branches")
-                   for f in raw[name].inputFiles())
+    """Identity of a refresh: name, size and age of every input file, run date, rule configuration and library version."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = None
+    for name in RAW_TABLES:
+        found = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).select(*file).distinct()
+        files = found if files is None else files.unionByName(found)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
     return json.dumps(
-        {"files": files, "as_of": as_of.isoformat(), "cfg": repr(cfg), "version": __version__}, sort_keys=True
+        {"files": [str(x) for x in state], "as_of": as_of.isoformat(), "cfg": repr(cfg), "version": __version__}, sort_keys=True
     )
 
 
@@ -210,13 +218,13 @@ def refresh_all(
     }
     rerun = force
     for i, stage in enumerate(STAGES):
-        if not rerun and _read_marker(spark, stage, root) == (fp, "done"):
+        if not rerun and _read_marker(spark, stage, root) == (fp, _output_versions(spark, stage, root)):
             continue
         rerun = True
         for later in STAGES[i:]:
-            _write_marker(spark, later, fp, "pending", root)
+            _write_marker(spark, later, fp, "", root)
         runners[stage]()
-        _write_marker(spark, stage, fp, "done", root)
+        _write_marker(spark, stage, fp, _output_versions(spark, stage, root), root)
     return table_source(spark, "vw_fraud_summary", root)
 
 

@@ -118,7 +118,7 @@ def loan_default_model(
 ) -> DataFrame:
     """Per loan: label, predicted probability of overdue/default, split and held-out AUC."""
     feats = loan_features(loans, statuses, accounts, tx).withColumn(
-        "split", F.when(F.rand(seed) < train_share, "train").otherwise("test")
+        "split", F.when(F.pmod(F.xxhash64("LoanID", F.lit(seed)), F.lit(1000)) < 1000 * train_share, "train").otherwise("test")
     )
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(LOAN_FEATURES), outputCols=[f"{c}_i" for c in LOAN_FEATURES], strategy="median"),

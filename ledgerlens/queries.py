@@ -9,6 +9,7 @@ sub-folder named after ``data_dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -81,8 +82,10 @@ def _materialize(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame
 
 
 def run_root(spark: SparkSession, data_dir: str) -> str:
-    """Storage folder for the stored outputs of jobs over ``data_dir``."""
-    label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(data_dir))) or "data"
+    """Storage folder for the stored outputs of jobs over ``data_dir``, named after the whole path."""
+    path = os.path.normpath(data_dir)
+    label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(path)) or "data"
+    label = f"{label}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
     return os.path.join(storage_root(spark), "runs", label)
 
 
@@ -453,7 +456,10 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.streaming.transactions import raw_transaction_stream
 
-    return raw_transaction_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+    table = os.path.join(data_dir, "bank_transactions.parquet")
+    if spark.read.parquet(table).inputFiles()[0].endswith("/bank_transactions.parquet"):
+        return raw_transaction_stream(spark, data_dir, file_glob="bank_transactions.parquet")
+    return raw_transaction_stream(spark, table)
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
