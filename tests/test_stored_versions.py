@@ -3,6 +3,7 @@ import shutil
 import tempfile
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,9 +31,10 @@ def test_refresh_notices_a_new_extract_under_the_same_name_and_replaced_tables(s
     version = jobs.current_version(spark, "transactions", root)
     jobs.refresh_all(spark, folder, root)
     assert jobs.current_version(spark, "transactions", root) == version  # nothing changed, nothing ran
-    fewer = spark.read.parquet(f"{folder}/bank_transactions.parquet").where("TransactionID % 5 = 0").toPandas()
-    os.chmod(f"{folder}/bank_transactions.parquet", 0o644)
-    fewer.to_parquet(f"{folder}/bank_transactions.parquet")
+    extract = f"{folder}/bank_transactions.parquet"
+    lines = pq.read_table(extract)
+    os.chmod(extract, 0o644)
+    pq.write_table(lines.slice(0, len(lines) // 6), extract)
     after = jobs.refresh_all(spark, folder, root).agg(F.sum("NbTransactions")).first()[0]
     assert after < before / 3
     table_sink(table_source(spark, "transactions", root).limit(0), "transactions", root)
