@@ -35,7 +35,7 @@ ISLANDS = 2
 EPOCHS = 2
 CHILDREN = 12
 WELL_FILLED = 0.995
-CACHED_WORDS = 250_000
+CACHED_WORDS = 500_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
