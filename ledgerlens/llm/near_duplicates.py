@@ -7,8 +7,8 @@ them in text order, so two documents share it when they agree in content and in
 order: it follows edit similarity. ``SKETCHES`` such sketches per document bring
 pairs of similarity 0.8 together with a chance of over 99.9 %.
 
-Documents that share a sketch are compared with a leader of their bucket, never
-all with all. Candidates are verified by aligning their shingles within the band
+Documents that share a sketch are compared with a few leaders of their bucket,
+never all with all. Candidates are verified by aligning their shingles within the band
 that the threshold allows. Linked documents form classes. Members of a bucket
 that ended in different classes meet new leaders, round after round, until a
 round finds no further link.
@@ -33,6 +33,7 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
+LEADERS = 3
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -161,9 +162,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     labels = wanted.select("doc_id", F.col("doc_id").alias("class_id"))
     while True:
         placed = buckets.join(labels, "doc_id")
-        rank = F.xxhash64("doc_id", F.lit(turn))
-        leaders = placed.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "class_id"), rank).alias("to"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        open_buckets = leaders.where("low < high").select("bucket", "to")
+        chosen = [F.min_by(F.struct("doc_id", "class_id"), F.xxhash64("doc_id", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
+        leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("to"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+        open_buckets = leaders.where("low < high").select("bucket", F.explode(F.array_distinct("to")).alias("to"))
         pairs = placed.join(open_buckets, "bucket").where("class_id != to.class_id").select(F.col("to.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
         if not found.limit(1).count():
