@@ -128,16 +128,16 @@ def shingles_of(text: bytes) -> np.ndarray:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose texts are at least that similar."""
+    """The classes (``low, high``) of those ``pairs`` (``a, b``) whose texts are at least that similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [similarity(shingles_of(x.as_py()), shingles_of(y.as_py()), least) >= least for x, y in zip(batch["x"], batch["y"])]
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield batch.select(["low", "high"]).filter(pa.array(kept, pa.bool_()))
 
     member = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y"))
     leader = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x"))
-    return pairs.join(member, "b").join(leader, "a").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return pairs.join(member, "b").join(leader, "a").select("low", "high", "x", "y").mapInArrow(run, "low long, high long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -158,21 +158,23 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     wanted = buckets.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
-    links, turn = None, 0
+    turn = 0
     labels = wanted.select("doc_id", F.col("doc_id").alias("class_id"))
     while True:
         placed = buckets.join(labels, "doc_id")
         chosen = [F.min_by(F.struct("doc_id", "class_id"), F.xxhash64("doc_id", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
         leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("to"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
         open_buckets = leaders.where("low < high").select("bucket", F.explode(F.array_distinct("to")).alias("to"))
-        pairs = placed.join(open_buckets, "bucket").where("class_id != to.class_id").select(F.col("to.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+        met = placed.join(open_buckets, "bucket").where("class_id != to.class_id")
+        classes = F.least("class_id", "to.class_id").alias("low"), F.greatest("class_id", "to.class_id").alias("high")
+        pairs = met.select(F.col("to.doc_id").alias("a"), F.col("doc_id").alias("b"), *classes).distinct()
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
         if not found.limit(1).count():
             break
-        links, turn = found if links is None else links.unionByName(found), turn + 1
-        parts = connected_components(links, "a", "b", checkpoint_root=shared_folder(spark))
-        labels = wanted.join(parts.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
-        labels = stored(labels, "near-duplicate-classes")
+        turn += 1
+        parts = connected_components(found, "low", "high", checkpoint_root=shared_folder(spark))
+        merged = labels.join(parts, F.col("class_id") == F.col("node"), "left")
+        labels = stored(merged.select("doc_id", F.coalesce("component", "class_id").alias("class_id")), "near-duplicate-classes")
     joined = labels.where("class_id != doc_id").withColumnRenamed("doc_id", "first")
     named = copies.join(joined, "first", "left").select("same1", "same2", F.coalesce("class_id", "first").alias("class_id"))
     return known.join(named, ["same1", "same2"]).select("doc_id", "class_id")
