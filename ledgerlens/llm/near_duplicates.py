@@ -7,11 +7,14 @@ them in text order, so two documents share it when they agree in content and in
 order: it follows edit similarity. ``SKETCHES`` such sketches per document bring
 pairs of similarity 0.8 together with a chance of over 99.9 %.
 
-Documents that share a sketch are compared with a few leaders of their bucket,
-never all with all. Candidates are verified by aligning their shingles within the band
-that the threshold allows. Linked documents form classes. Members of a bucket
-that ended in different classes meet new leaders, round after round, until a
-round finds no further link.
+Documents that share a sketch lie in one bucket. Each is first compared with the
+one leader it shares most buckets with, which joins large groups of near copies at
+the cost of one comparison a document; then the classes that meet in a bucket are
+compared by one member each. After that, members of different classes meet
+``LEADERS`` members of their bucket, and eight times as many in each further
+round, until a round finds no link. Buckets up to that size are so compared in
+full. Candidates are verified by aligning their shingles within the band that the
+threshold allows.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import mixed, separators, text_slices, word_hashes
@@ -33,7 +36,7 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
-LEADERS = 3
+LEADERS = 16
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,11 +101,11 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return n / (len(a) + len(b) - n)
 
 
-SKETCHED = "doc_id long, same1 long, same2 long, sketches array<long>"
+SKETCHED = "doc_id long, same1 long, same2 long, size long, sketches array<long>"
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """For every document a hash of all its words and its sketches."""
+    """For every document a hash of all its words, its number of shingles and its sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, begins in text_slices(batches, "text"):
@@ -113,11 +116,11 @@ def sketched(docs: DataFrame) -> DataFrame:
                 all_shingles = shingles(words[i:j])
                 found.append(sketches(all_shingles))
                 place = np.arange(len(all_shingles), dtype=np.uint64)
-                same.append([int(x) for x in (mixed(all_shingles + place).sum().astype(np.int64), (mixed(all_shingles ^ STEPS[1]) * (place * STEPS[2] + STEPS[3])).sum().astype(np.int64))])
+                same.append([int(x) for x in (mixed(all_shingles + place).sum().astype(np.int64), (mixed(all_shingles ^ STEPS[1]) * (place * STEPS[2] + STEPS[3])).sum().astype(np.int64))] + [len(all_shingles)])
             flat = pa.array(np.concatenate(found).astype(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, SKETCHES), pa.int32()), flat)
             columns = [rows.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*same)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same1", "same2", "sketches"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same1", "same2", "size", "sketches"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SKETCHED)
 
@@ -137,9 +140,41 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     member = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y"))
     leader = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x"))
+    # Few bytes, much work: a fixed number keeps Spark from putting the small pairs into one task.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(tasks, "a", "b")
     return pairs.join(member, "b").join(leader, "a").select("low", "high", "x", "y").mapInArrow(run, "low long, high long").distinct()
 
 
+def alike(size: str, other: str, least: float) -> Column:
+    """Whether texts of these lengths can be as similar as ``least``."""
+    return F.least(size, other) >= F.greatest(size, other) * F.lit(least)
+
+
+def with_closest_leader(buckets: DataFrame, least: float) -> DataFrame:
+    """Every document with the leader that it shares most buckets with, as ``a, b, low, high``."""
+    leaders = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "size"), F.xxhash64("doc_id")).alias("to"))
+    shared = buckets.join(leaders, "bucket").where((F.col("doc_id") != F.col("to.doc_id")) & alike("size", "to.size", least))
+    shared = shared.groupBy("doc_id", F.col("to.doc_id").alias("leader")).agg(F.count("*").alias("n"))
+    closest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", F.xxhash64("leader"))).alias("a"))
+    return closest.select("a", F.col("doc_id").alias("b"), F.least("a", "doc_id").alias("low"), F.greatest("a", "doc_id").alias("high"))
+
+
+def between_classes(members: DataFrame, done: int, most: int, least: float) -> DataFrame:
+    """Pairs of ``members`` (``bucket, doc_id, size, class_id``) that share a bucket but no class.
+
+    In a bucket of up to ``most`` members all meet, in larger ones all meet about
+    that many; buckets of up to ``done`` members are left out.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+    apart = sizes.where((F.col("first") < F.col("last")) & (F.col("n") > done)).select("bucket", "n")
+    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(most)), "n") < most)
+    leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("size").alias("length"))
+    met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("size", "length", least))
+    ends = [F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")]
+    return met.select(*ends, F.least("class_id", "leads").alias("low"), F.greatest("class_id", "leads").alias("high")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -150,28 +185,32 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     """
     spark = docs.sparkSession
     known = stored(sketched(docs), "near-duplicate-sketches")
-    copies = known.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"), F.first("sketches").alias("sketches"))
+    copies = known.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
     copies = stored(copies, "near-duplicate-texts")
-    buckets = copies.select("first", F.posexplode("sketches").alias("band", "value"))
+    buckets = copies.select("first", "size", F.posexplode("sketches").alias("band", "value"))
     full = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id")), "near-duplicate-buckets")
+    buckets = stored(buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id"), "size"), "near-duplicate-buckets")
     wanted = buckets.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
-    turn = 0
     labels = wanted.select("doc_id", F.col("doc_id").alias("class_id"))
+    turn = 0
     while True:
-        placed = buckets.join(labels, "doc_id")
-        chosen = [F.min_by(F.struct("doc_id", "class_id"), F.xxhash64("doc_id", F.lit(LEADERS * turn + i))) for i in range(LEADERS)]
-        leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("to"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        open_buckets = leaders.where("low < high").select("bucket", F.explode(F.array_distinct("to")).alias("to"))
-        met = placed.join(open_buckets, "bucket").where("class_id != to.class_id")
-        classes = F.least("class_id", "to.class_id").alias("low"), F.greatest("class_id", "to.class_id").alias("high")
-        pairs = met.select(F.col("to.doc_id").alias("a"), F.col("doc_id").alias("b"), *classes).distinct()
+        if turn == 0:
+            pairs = with_closest_leader(buckets, least)
+        elif turn == 1:
+            members = buckets.join(labels, "doc_id").groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "size"), "doc_id").alias("one"))
+            members = members.select("bucket", "class_id", "one.*")
+            pairs = between_classes(members, 0, LEADERS, least)
+        else:
+            most = LEADERS * 8 ** (turn - 2)
+            pairs = between_classes(buckets.join(labels, "doc_id"), most // 8 if turn > 2 else 0, most, least)
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
-        if not found.limit(1).count():
-            break
         turn += 1
+        if not found.limit(1).count():
+            if turn > 2:
+                break
+            continue
         parts = connected_components(found, "low", "high", checkpoint_root=shared_folder(spark))
         merged = labels.join(parts, F.col("class_id") == F.col("node"), "left")
         labels = stored(merged.select("doc_id", F.coalesce("component", "class_id").alias("class_id")), "near-duplicate-classes")
