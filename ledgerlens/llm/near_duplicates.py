@@ -10,10 +10,10 @@ pairs of similarity 0.8 together with a chance of over 99.9 %.
 Documents that share a sketch lie in one bucket. Each is first compared with the
 one leader it shares most buckets with, which joins large groups of near copies at
 the cost of one comparison a document; then the classes that meet in a bucket are
-compared by one member each. After that, members of different classes meet
-``LEADERS`` members of their bucket, and eight times as many in each further
-round, until a round finds no link. Buckets up to that size are so compared in
-full. Candidates are verified by aligning their shingles within the band that the
+compared by one member each. After that, members of different classes meet. In
+buckets of up to ``FULL`` members all do; in larger ones, all meet about an eighth
+of that number. Both numbers grow eightfold in each further round, until a round
+finds no link. Candidates are verified by aligning their shingles within the band that the
 threshold allows.
 """
 
@@ -36,7 +36,7 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
-LEADERS = 16
+FULL = 16
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -164,11 +164,11 @@ def between_classes(members: DataFrame, done: int, most: int, least: float) -> D
     """Pairs of ``members`` (``bucket, doc_id, size, class_id``) that share a bucket but no class.
 
     In a bucket of up to ``most`` members all meet, in larger ones all meet about
-    that many; buckets of up to ``done`` members are left out.
+    an eighth of that number; buckets of up to ``done`` members are left out.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
     apart = sizes.where((F.col("first") < F.col("last")) & (F.col("n") > done)).select("bucket", "n")
-    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(most)), "n") < most)
+    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(most)), "n") < F.when(F.col("n") <= most, F.col("n")).otherwise(most // 8))
     leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("size").alias("length"))
     met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("size", "length", least))
     ends = [F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")]
@@ -201,9 +201,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         elif turn == 1:
             members = buckets.join(labels, "doc_id").groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "size"), "doc_id").alias("one"))
             members = members.select("bucket", "class_id", "one.*")
-            pairs = between_classes(members, 0, LEADERS, least)
+            pairs = between_classes(members, 0, FULL, least)
         else:
-            most = LEADERS * 8 ** (turn - 2)
+            most = FULL * 8 ** (turn - 2)
             pairs = between_classes(buckets.join(labels, "doc_id"), most // 8 if turn > 2 else 0, most, least)
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
         turn += 1
