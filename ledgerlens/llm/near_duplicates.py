@@ -13,8 +13,10 @@ the cost of one comparison a document; then the classes that meet in a bucket ar
 compared by one member each. After that, members of different classes meet. In
 buckets of up to ``FULL`` members all do; in larger ones, all meet about an eighth
 of that number. Both numbers grow eightfold in each further round, until a round
-finds no link. Candidates are verified by aligning their shingles within the band that the
-threshold allows.
+finds no link. Every document carries the parity of its shingles in ``BITS`` classes of
+hashes. Two documents differ in at least as many shingles as they do in these bits,
+so most unlike pairs are ruled out at once, and no similar pair is. The rest is verified
+by aligning their shingles within the band that the threshold allows.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
-FULL = 16
+FULL = 64
+BITS = 1024
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,6 +77,12 @@ def sketches(found: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each of ``BITS`` classes of hashes one bit: whether it holds an odd number of shingles."""
+    odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared shingles of an alignment over all shingles of both.
 
@@ -101,26 +110,31 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return n / (len(a) + len(b) - n)
 
 
-SKETCHED = "doc_id long, same1 long, same2 long, size long, sketches array<long>"
+def lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of one length as a column of lists."""
+    flat = np.concatenate(rows).astype(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, len(rows[0])), pa.int32()), pa.array(flat))
+
+
+SKETCHED = "doc_id long, same1 long, same2 long, size long, bits array<long>, sketches array<long>"
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """For every document a hash of all its words, its number of shingles and its sketches."""
+    """For every document a hash of all its words, its number of shingles, their parities and its sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, begins in text_slices(batches, "text"):
             at, words = word_hashes(data, PUNCTUATION)
             edges = np.searchsorted(at, begins)
-            found, same = [], []
+            found, same, odd = [], [], []
             for i, j in zip(edges[:-1], edges[1:]):
                 all_shingles = shingles(words[i:j])
                 found.append(sketches(all_shingles))
+                odd.append(parities(all_shingles))
                 place = np.arange(len(all_shingles), dtype=np.uint64)
                 same.append([int(x) for x in (mixed(all_shingles + place).sum().astype(np.int64), (mixed(all_shingles ^ STEPS[1]) * (place * STEPS[2] + STEPS[3])).sum().astype(np.int64))] + [len(all_shingles)])
-            flat = pa.array(np.concatenate(found).astype(np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, SKETCHES), pa.int32()), flat)
-            columns = [rows.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*same)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same1", "same2", "size", "sketches"])
+            columns = [rows.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*same)), lists(odd), lists(found)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "same1", "same2", "size", "bits", "sketches"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, SKETCHED)
 
@@ -146,22 +160,24 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(member, "b").join(leader, "a").select("low", "high", "x", "y").mapInArrow(run, "low long, high long").distinct()
 
 
-def alike(size: str, other: str, least: float) -> Column:
-    """Whether texts of these lengths can be as similar as ``least``."""
-    return F.least(size, other) >= F.greatest(size, other) * F.lit(least)
+def alike(a: str, b: str, least: float) -> Column:
+    """Whether texts of these shapes (``size, bits``) can be as similar as ``least``."""
+    size, other = F.col(f"{a}.size"), F.col(f"{b}.size")
+    apart = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(BITS // 64))
+    return (F.least(size, other) >= F.greatest(size, other) * F.lit(least)) & (apart * F.lit(1 + least) <= (size + other) * F.lit(1 - least) + F.lit(1e-6))
 
 
 def with_closest_leader(buckets: DataFrame, least: float) -> DataFrame:
     """Every document with the leader that it shares most buckets with, as ``a, b, low, high``."""
-    leaders = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "size"), F.xxhash64("doc_id")).alias("to"))
-    shared = buckets.join(leaders, "bucket").where((F.col("doc_id") != F.col("to.doc_id")) & alike("size", "to.size", least))
+    leaders = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "shape"), F.xxhash64("doc_id")).alias("to"))
+    shared = buckets.join(leaders, "bucket").where((F.col("doc_id") != F.col("to.doc_id")) & alike("shape", "to.shape", least))
     shared = shared.groupBy("doc_id", F.col("to.doc_id").alias("leader")).agg(F.count("*").alias("n"))
     closest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", F.xxhash64("leader"))).alias("a"))
     return closest.select("a", F.col("doc_id").alias("b"), F.least("a", "doc_id").alias("low"), F.greatest("a", "doc_id").alias("high"))
 
 
 def between_classes(members: DataFrame, done: int, most: int, least: float) -> DataFrame:
-    """Pairs of ``members`` (``bucket, doc_id, size, class_id``) that share a bucket but no class.
+    """Pairs of ``members`` (``bucket, doc_id, shape, class_id``) that share a bucket but no class.
 
     In a bucket of up to ``most`` members all meet, in larger ones all meet about
     an eighth of that number; buckets of up to ``done`` members are left out.
@@ -169,8 +185,8 @@ def between_classes(members: DataFrame, done: int, most: int, least: float) -> D
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
     apart = sizes.where((F.col("first") < F.col("last")) & (F.col("n") > done)).select("bucket", "n")
     chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(most)), "n") < F.when(F.col("n") <= most, F.col("n")).otherwise(most // 8))
-    leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("size").alias("length"))
-    met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("size", "length", least))
+    leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("shape").alias("other"))
+    met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("shape", "other", least))
     ends = [F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")]
     return met.select(*ends, F.least("class_id", "leads").alias("low"), F.greatest("class_id", "leads").alias("high")).distinct()
 
@@ -185,11 +201,11 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     """
     spark = docs.sparkSession
     known = stored(sketched(docs), "near-duplicate-sketches")
-    copies = known.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("sketches").alias("sketches"))
+    copies = known.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"), F.first(F.struct("size", "bits")).alias("shape"), F.first("sketches").alias("sketches"))
     copies = stored(copies, "near-duplicate-texts")
-    buckets = copies.select("first", "size", F.posexplode("sketches").alias("band", "value"))
+    buckets = copies.select("first", "shape", F.posexplode("sketches").alias("band", "value"))
     full = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id"), "size"), "near-duplicate-buckets")
+    buckets = stored(buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id"), "shape"), "near-duplicate-buckets")
     wanted = buckets.select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
@@ -199,7 +215,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         if turn == 0:
             pairs = with_closest_leader(buckets, least)
         elif turn == 1:
-            members = buckets.join(labels, "doc_id").groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "size"), "doc_id").alias("one"))
+            members = buckets.join(labels, "doc_id").groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "shape"), "doc_id").alias("one"))
             members = members.select("bucket", "class_id", "one.*")
             pairs = between_classes(members, 0, FULL, least)
         else:
