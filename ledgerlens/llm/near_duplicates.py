@@ -38,7 +38,7 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
-FULL = 64
+FULL = 512
 BITS = 1024
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)

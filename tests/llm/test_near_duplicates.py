@@ -64,3 +64,12 @@ def test_one_document_of_each_class_stays(spark):
     kept = near.one_of_each(docs)
     assert kept.columns == docs.columns and {tuple(r) for r in kept.select("doc_id", "class_id").collect()} == {(2, "b"), (9, "c"), (7, "d")}
     assert near.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_parities_differ_in_no_more_places_than_the_texts_in_shingles():
+    rng = random.Random(4)
+    for _ in range(50):
+        words = [f"v{rng.randrange(900)}" for _ in range(rng.randrange(2000))] + ["end"]
+        a, b = (near.shingles_of(t.encode()) for t in (" ".join(words), edited(words, rng.randrange(40), rng)))
+        x, y = (near.parities(s).view(np.uint64) for s in (a, b))
+        assert np.bitwise_count(x ^ y).sum() <= len(set(a.tolist()) ^ set(b.tolist()))
