@@ -10,6 +10,9 @@ before; folders that no log entry names are never read.
 Which row wins for a key is set by ``order_by``: the first row in that order
 (for example the lowest ``SourceLine``). Merging the same batch twice
 therefore leaves the table unchanged.
+
+The log also holds the number of buckets. Opening a table with another number
+would look for keys in the wrong place, so that is an error.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.keys import keep_first
 
-LOG_SCHEMA = "version long, bucket int, data_path string"
+LOG_SCHEMA = "version long, bucket int, data_path string, buckets int"
 
 
 class KeyedStore:
@@ -57,8 +60,11 @@ class KeyedStore:
         log = self._log()
         if log is None:
             return 0, {}
-        latest = log.groupBy("bucket").agg(F.max_by("data_path", "version").alias("p"), F.max("version").alias("v"))
+        latest = log.groupBy("bucket").agg(F.max_by("data_path", "version").alias("p"), F.max("version").alias("v"), F.max("buckets").alias("n"))
         rows = latest.collect()
+        written = {r["n"] for r in rows} - {None, self.buckets}
+        if written:
+            raise ValueError(f"{self.path} was written with {written.pop()} buckets, not {self.buckets}")
         version = max((r["v"] for r in rows), default=0)
         return version, {r["bucket"]: r["p"] for r in rows}
 
@@ -93,7 +99,7 @@ class KeyedStore:
         folder = os.path.join(self.path, "data", f"v{new_version:08d}-{uuid.uuid4().hex}")
         winners.repartition("store_bucket").write.partitionBy("store_bucket").parquet(folder)
         entries = self.spark.createDataFrame(
-            [(new_version, b, os.path.join(folder, f"store_bucket={b}")) for b in touched], LOG_SCHEMA
+            [(new_version, b, os.path.join(folder, f"store_bucket={b}"), self.buckets) for b in touched], LOG_SCHEMA
         )
         entries.coalesce(1).write.mode("append").parquet(self._log_path)
         return new_version
