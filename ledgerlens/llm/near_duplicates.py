@@ -12,8 +12,12 @@ one leader it shares most buckets with, which joins large groups of near copies
 the cost of one comparison a document; then the classes that meet in a bucket are
 compared by one member each. After that, members of different classes meet. In
 buckets of up to ``FULL`` members all do; in larger ones, all meet about an eighth
-of that number. Both numbers grow eightfold in each further round, until a round
-finds no link. Every document carries the parity of its shingles in ``BITS`` classes of
+of that number. Larger buckets that still hold several classes, as a long template
+makes them, are then split by rare shingles: with the shingles of every text in one
+order, the rarest first, two similar texts share one among the first few. All texts
+that do so are compared, so no similar pair of these buckets is missed.
+
+Every document carries the parity of its shingles in ``BITS`` classes of
 hashes. Two documents differ in at least as many shingles as they do in these bits,
 so most unlike pairs are ruled out at once, and no similar pair is. The rest is verified
 by aligning their shingles within the band that the threshold allows.
@@ -40,6 +44,7 @@ SKETCHES = 14
 SIMILARITY = 0.8
 FULL = 512
 BITS = 1024
+SLOTS = 2**20
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -176,21 +181,90 @@ def with_closest_leader(buckets: DataFrame, least: float) -> DataFrame:
     return closest.select("a", F.col("doc_id").alias("b"), F.least("a", "doc_id").alias("low"), F.greatest("a", "doc_id").alias("high"))
 
 
-def between_classes(members: DataFrame, done: int, most: int, least: float) -> DataFrame:
+def between_classes(members: DataFrame, least: float) -> DataFrame:
     """Pairs of ``members`` (``bucket, doc_id, shape, class_id``) that share a bucket but no class.
 
-    In a bucket of up to ``most`` members all meet, in larger ones all meet about
-    an eighth of that number; buckets of up to ``done`` members are left out.
+    In a bucket of up to ``FULL`` members all meet, in larger ones all meet about
+    an eighth of that number.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
-    apart = sizes.where((F.col("first") < F.col("last")) & (F.col("n") > done)).select("bucket", "n")
-    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(most)), "n") < F.when(F.col("n") <= most, F.col("n")).otherwise(most // 8))
+    apart = several_classes(members).select("bucket", "n")
+    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(FULL)), "n") < F.when(F.col("n") <= FULL, F.col("n")).otherwise(FULL // 8))
     leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("shape").alias("other"))
     met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("shape", "other", least))
     ends = [F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")]
     return met.select(*ends, F.least("class_id", "leads").alias("low"), F.greatest("class_id", "leads").alias("high")).distinct()
 
 
+def several_classes(members: DataFrame) -> DataFrame:
+    """``bucket, n``: the buckets whose ``n`` members are not all of one class."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+    return sizes.where(F.col("first") < F.col("last")).select("bucket", "n")
+
+
+def slots(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(20)).astype(np.int64) % SLOTS
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` fall into each of ``SLOTS`` classes of hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, slots(shingles_of(text.as_py())), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest(found: np.ndarray, counts: np.ndarray, least: float) -> tuple[np.ndarray, int]:
+    """The shingles of which a similar text has at least one among its own, rarest first.
+
+    A text as similar as ``least`` shares at least that part of these shingles. If it
+    is no smaller, it shares more, and one of the first few (their number is the
+    second result) is among its own rarest.
+    """
+    n = len(found)
+    common, more = (int(np.ceil(share * n - 1e-6)) for share in (least, 2 * least / (1 + least)))
+    order = np.lexsort((found, counts[slots(found)]))
+    return found[order[: n - common + 1]], n - more + 1
+
+
+def by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of ``members`` (``doc_id, shape, class_id``) of different classes that can be similar."""
+    texts = texts.join(members.select("doc_id"), "doc_id", "left_semi")
+    counts = shingle_counts(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                all_shingles = shingles_of(text.as_py())
+                rare, few = rarest(all_shingles, counts, least)
+                n = len(rare)
+                columns = [pa.array(rare.view(np.int64)), pa.array(np.full(n, doc_id.as_py())), pa.array(np.full(n, len(all_shingles))), pa.array(np.arange(n) < few)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "size", "few"])
+
+    rare = texts.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, size long, few boolean")
+    rare = stored(rare.join(members.select("doc_id", "class_id"), "doc_id"), "near-duplicate-rare-shingles")
+    # Of two classes in a bucket one at least is not its largest, so the largest need not meet itself.
+    classes = rare.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    largest = classes.groupBy("bucket").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    shared = rare.join(largest.select("bucket", "largest"), "bucket")
+    others = shared.where("class_id != largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "few", "class_id")])
+    size, other = F.col("size"), F.col("other_size")
+    near = (F.least(size, other) >= F.greatest(size, other) * F.lit(least)) & F.when(size <= other, F.col("few")).otherwise(F.col("other_few"))
+    met = shared.join(others, "bucket").where((F.col("class_id") != F.col("other_class_id")) & near)
+    pairs = met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    ends = [members.select(F.col("doc_id").alias(x), F.col("shape").alias(f"shape_{x}"), F.col("class_id").alias(f"class_{x}")) for x in ("a", "b")]
+    pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(alike("shape_a", "shape_b", least))
+    return pairs.select("a", "b", F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -210,22 +284,24 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
     labels = wanted.select("doc_id", F.col("doc_id").alias("class_id"))
-    turn = 0
-    while True:
+    for turn in range(4):
         if turn == 0:
             pairs = with_closest_leader(buckets, least)
-        elif turn == 1:
-            members = buckets.join(labels, "doc_id").groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "shape"), "doc_id").alias("one"))
-            members = members.select("bucket", "class_id", "one.*")
-            pairs = between_classes(members, 0, FULL, least)
         else:
-            most = FULL * 8 ** (turn - 2)
-            pairs = between_classes(buckets.join(labels, "doc_id"), most // 8 if turn > 2 else 0, most, least)
+            members = buckets.join(labels, "doc_id")
+            if turn == 1:
+                members = members.groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "shape"), "doc_id").alias("one"))
+                members = members.select("bucket", "class_id", "one.*")
+            if turn < 3:
+                pairs = between_classes(members, least)
+            else:
+                large = several_classes(members).where(F.col("n") > FULL)
+                members = stored(members.join(large, "bucket", "left_semi").select("doc_id", "shape", "class_id").dropDuplicates(["doc_id"]), "near-duplicate-rest")
+                if not members.limit(1).count():
+                    break
+                pairs = by_rare_shingles(members, texts, least)
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
-        turn += 1
         if not found.limit(1).count():
-            if turn > 2:
-                break
             continue
         parts = connected_components(found, "low", "high", checkpoint_root=shared_folder(spark))
         merged = labels.join(parts, F.col("class_id") == F.col("node"), "left")

@@ -73,3 +73,37 @@ def test_parities_differ_in_no_more_places_than_the_texts_in_shingles():
         a, b = (near.shingles_of(t.encode()) for t in (" ".join(words), edited(words, rng.randrange(40), rng)))
         x, y = (near.parities(s).view(np.uint64) for s in (a, b))
         assert np.bitwise_count(x ^ y).sum() <= len(set(a.tolist()) ^ set(b.tolist()))
+
+
+def test_pairs_that_share_only_a_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near, "FULL", 16)
+    template = [f"t{i}" for i in range(240)]
+    own = [[f"v{i}x{k}" for k in range(56)] for i in range(300)]
+    texts = [" ".join(template + w) for w in own]
+    sketches = [near.sketches(near.shingles_of(t.encode())) for t in texts]
+    sizes, twins = Counter((band, x) for s in sketches for band, x in enumerate(s.tolist())), {}
+    for i, words in enumerate(own):
+        twin = " ".join(template + [w if k % 10 else f"{w}y" for k, w in enumerate(words)])
+        other = near.sketches(near.shingles_of(twin.encode()))
+        if all(sizes[band, sketches[i][band]] > 16 for band in np.flatnonzero(other == sketches[i])):
+            twins[len(texts)] = i
+            texts.append(twin)
+            if len(twins) == 2:
+                break
+    assert len(twins) == 2
+    for i, j in twins.items():
+        assert plain_similarity(texts[i], texts[j]) >= 0.8 > plain_similarity(texts[i], texts[j - 1])
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.class_id for r in near.near_duplicate_classes(docs).collect()}
+    assert found == {i: twins.get(i, i) for i in range(len(texts))}
+
+
+def test_similar_texts_share_one_of_their_rarest_shingles():
+    rng = random.Random(7)
+    for _ in range(200):
+        words = [f"v{rng.randrange(900)}" for _ in range(rng.randrange(1, 300))]
+        a, b = sorted((near.shingles_of(t.encode()) for t in (" ".join(words), edited(words, rng.randrange(8), rng))), key=len)
+        if near.similarity(a, b) >= 0.8:
+            counts = np.random.default_rng(len(a)).integers(0, 9, near.SLOTS)
+            (x, few), (y, _) = (near.rarest(s, counts, 0.8) for s in (a, b))
+            assert set(x[:few].tolist()) & set(y.tolist())
