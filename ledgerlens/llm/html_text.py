@@ -27,16 +27,22 @@ LEAST_SHARE = 0.2
 
 # Elements that never hold article text.
 SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-# Words in a class, id or role that mark what stands around an article.
+# Words that mark what stands around an article, in a class, id or role made up of them and of ``BESIDE``.
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that say where or how such a part stands; any other, as in has-sidebar or no-comments, speaks of something else.
+BESIDE = frozenset(
+    "area bar block bottom box button buttons container content global header inner item items left link links list main page post posts primary "
+    "right secondary section site top wrap wrapper".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 CONTAINERS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure header hr li main ol pre section summary table tr ul".split())
 BLOCKS = HEADINGS | CONTAINERS | SKIPPED
 ARTICLE = frozenset(["article", "main"])
+WHOLE = frozenset(["html", "body", "main"])
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -59,13 +65,24 @@ class Element:
 
 
 def is_marked(attributes: str) -> bool:
-    return any(not MARKS.isdisjoint(MARK.findall(value.lower())) for value in ATTRIBUTE.findall(attributes))
+    names = (set(MARK.findall(name)) for value in ATTRIBUTE.findall(attributes) for name in value.lower().split())
+    return any(not MARKS.isdisjoint(words) and words <= MARKS | BESIDE for words in names)
+
+
+def holds_something(x: Element) -> bool:
+    return any(p.strip() if isinstance(p, str) else True for p in x.parts)
 
 
 def tree(page: str) -> Element:
-    """The page as nested elements; unclosed ones end with their parent, and paragraphs at the next block."""
+    """The page as nested elements; unclosed ones end with their parent, and paragraphs at the next block.
+
+    A marked element that holds the page's article counts as unmarked. Of several
+    articles, those outside marked elements are the page's own; the others are
+    comments or teasers.
+    """
     root = Element("", 0)
     stack, at = [root], 0
+    articles: list[tuple[Element, list[Element]]] = []
 
     def close(depth: int, end: int) -> None:
         for x in stack[depth:]:
@@ -88,8 +105,15 @@ def tree(page: str) -> Element:
             open_text = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in BLOCKS), 0)
             if stack[open_text].name in HEADINGS:
                 close(open_text, m.start())
-        one = Element(name, m.start(), bool(attributes) and is_marked(attributes))
+        one = Element(name, m.start(), name not in WHOLE and bool(attributes) and is_marked(attributes))
         stack[-1].parts.append(one)
+        if name == "main":
+            for x in stack:
+                x.marked = False
+        elif name == "article" and not any(x.name in SKIPPED for x in stack):
+            if one.marked and not any(x.name == "article" or x.marked for x in stack):
+                one.marked = False
+            articles.append((one, [x for x in [*stack, one] if x.marked]))
         if name in VOID or attributes.endswith("/"):
             one.end = at
         else:
@@ -97,6 +121,10 @@ def tree(page: str) -> Element:
     if at < len(page):
         stack[-1].parts.append(page[at:])
     close(0, len(page))
+    if not any(holds_something(x) and not any(y.marked for y in around) for x, around in articles):
+        for _, around in articles:
+            for x in around:
+                x.marked = False
     return root
 
 
@@ -141,7 +169,7 @@ def content_hash(x: Element, page: str) -> int:
 
 def main_parts(page: str) -> tuple[list[Element], bool]:
     root = tree(page)
-    found = [x for x in regions(root) if any(p.strip() if isinstance(p, str) else True for p in x.parts)]
+    found = [x for x in regions(root) if holds_something(x)]
     return (found, True) if found else ([root], False)
 
 

@@ -16,6 +16,20 @@ def test_broken_pages():
         assert html_text.main_text(page) == text
 
 
+def test_marker_words_never_drop_the_article():
+    for page in (
+        '<body class="has-sidebar"><p>Story</p></body>',
+        '<body class="sidebar"><p>Story</p></body>',
+        '<article class="post no-comments"><p>Story</p></article>',
+        '<article class="sponsored"><p>Story</p></article>',
+        '<div class="sidebar"><article><p>Story</p></article></div>',
+        '<div id="widget"><main class="social"><p>Story</p></main></div>',
+        '<div class="with-sidebar"><p>Story</p></div><div class="site-footer">Foot</div><div class="ad-7">Buy</div>',
+        '<main><article><p>Story</p></article><div id="comments"><article class="comment">First!</article></div></main>',
+    ):
+        assert html_text.main_text(page) == "Story", page
+
+
 def test_what_a_site_repeats_is_removed(spark):
     page = lambda i: f'<body><div><p>Welcome to our site</p></div><div id="x"><p>Story number {i} tells {"much " * 20}</p><p>The end.</p></div></body>'
     article = lambda i: f"<article><p>Licence terms.</p><p>Own words {i} {'more ' * 9}</p></article>"
