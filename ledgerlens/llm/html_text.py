@@ -3,7 +3,8 @@
 Menus, adverts and the like are known by their element or its class. What is
 left of a site's template has no such name but recurs: every block element is
 hashed with all it contains, Spark counts the hashes for each host, and those
-found on many of its pages are deleted. Paragraphs and headings of a marked
+found on many of its pages are deleted. Copies of a page, such as print views,
+count as one page. Paragraphs and headings of a marked
 article are its own words and stay, however often they recur; so does any element
 that holds most of its page's text.
 """
@@ -184,45 +185,52 @@ def main_text(page: str | None, template: set[int] = frozenset()) -> str:
     return "\n".join(x for x in lines if x)
 
 
-def candidates(page: str) -> set[int]:
-    """Hashes of the elements that could belong to a template."""
+def candidates(page: str) -> tuple[set[int], int]:
+    """Hashes of the elements that could belong to a template, and one of all the page's words."""
     parts, inside = main_parts(page)
-    kinds, found = CONTAINERS if inside else BLOCKS, set()
+    kinds, found, text = CONTAINERS if inside else BLOCKS, set(), []
     total = sum(x.end - x.start for x in parts)
 
     def walk(x: Element) -> None:
         for part in x.parts:
-            if isinstance(part, Element) and not dropped(part, inside):
+            if isinstance(part, str):
+                text.append(part)
+            elif not dropped(part, inside):
                 if part.name in kinds and 2 * (part.end - part.start) < total:
                     found.add(content_hash(part, page))
                 walk(part)
 
     for x in parts:
         walk(x)
-    return found
+    return found, xxhash.xxh3_64_intdigest(" ".join(" ".join(text).split()).encode("utf-8", "replace")) >> 1
 
 
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """``page_id, template``: for each page the hashes of its elements that many pages of its host have.
 
-    Many means at least ``least_pages`` pages and ``least_share`` of the host's.
+    Many means at least ``least_pages`` pages and ``least_share`` of the host's,
+    where pages with the same words count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hosts, hashes = [], [], []
+            ids, hosts, contents, hashes = [], [], [], []
             for page_id, host, page in zip(batch["page_id"].to_pylist(), batch["host"].to_pylist(), batch["html"]):
-                found = candidates(page.as_py() or "")
-                ids += [page_id] * len(found)
-                hosts += [host] * len(found)
-                hashes += found
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())], ["page_id", "host", "hash"])
+                found, content = candidates(page.as_py() or "")
+                n = len(found) + 1  # one row without an element stands for the page
+                ids += [page_id] * n
+                hosts += [host] * n
+                contents += [content] * n
+                hashes += [None, *found]
+            columns = [pa.array(ids, pa.int64()), pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(hashes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "host", "content", "hash"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#]*@)?([^/?#]*)", 1)), F.lit(""))
     sites = pages.select("page_id", host.alias("host"), "html")
-    seen = stored(sites.mapInArrow(run, "page_id long, host string, hash long"), "page-elements")
-    counts = seen.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    sizes = sites.groupBy("host").agg(F.count("*").alias("of"))
+    seen = stored(sites.mapInArrow(run, "page_id long, host string, content long, hash long"), "page-elements")
+    different = seen.select("host", "hash", "content").distinct()
+    counts = different.where("hash is not null").groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    sizes = different.where("hash is null").groupBy("host").agg(F.count("*").alias("of"))
     common = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("of")).select("host", "hash")
     return stored(seen.join(common, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template")), "page-templates")
 

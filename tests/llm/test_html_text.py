@@ -44,5 +44,12 @@ def test_what_a_site_repeats_is_removed(spark):
     assert found[201].text == found[202].text == "" and found[203].n_chars == 5 * 90_000 - 1
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = lambda i: "<body><p>Shared notice</p>" + "".join(f"<p>Page {i} part {k} of the story</p>" for k in range(4)) + "</body>"
+    rows = [(i, f"http://a.example/{i}", page(i if i < 10 else 10)) for i in range(20)]
+    found = {r.page_id: r.text for r in html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "\n".join(f"Page {min(i, 10)} part {k} of the story" for k in range(4)) for i in range(20)}
+
+
 def test_no_pages(spark):
     assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
