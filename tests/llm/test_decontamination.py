@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from ledgerlens.llm import decontamination as leaks
 
@@ -28,6 +29,21 @@ def test_copied_and_altered_passages_are_found(spark, odd_texts):
     assert clean.columns == docs.columns and clean.count() == len(texts) + 1 - len(expected)
 
 
+def test_some_seed_misses_any_two_replaced_words():
+    for n in range(10, leaks.PASSAGE + 1):
+        for replaced in combinations(range(n), 2):
+            assert any(not set(replaced) & {at + k for k in mask} for mask in leaks.MASKS for at in range(n - max(mask)))
+
+
+def test_regular_replacement_and_short_items(spark):
+    item = [f"w{i}" for i in range(40)]
+    fifth = " ".join("other" if i % 5 == 4 else w for i, w in enumerate(item))
+    docs = [(1, f"before {fifth} after", ""), (2, "So: the Short, item!", ""), (3, "the short other item", ""), (4, " ".join(item[-9:] + ["end"] * 20), ""), (5, "short", "")]
+    items = [(1, " ".join(item)), (2, "the short item"), (3, "w1 w2 w3 other w5 w6 w7 w8 w9")]
+    found = leaks.overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_equal) for r in found} == {(1, 1, 1, 32), (2, 2, 1, 3)}
+
+
 def test_the_shuffled_join_finds_the_same(spark, data_root, monkeypatch):
     small = leaks.document_overlaps(spark, f"{data_root}/sf0.001").collect()
     monkeypatch.setattr(leaks, "BROADCAST_ROWS", 0)
