@@ -25,6 +25,7 @@ from ledgerlens.llm.storage import stored
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+MANY_PAGES = 1000
 
 # Elements that never hold article text.
 SKIPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
@@ -208,8 +209,8 @@ def candidates(page: str) -> tuple[set[int], int]:
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """``page_id, template``: for each page the hashes of its elements that many pages of its host have.
 
-    Many means at least ``least_pages`` pages and ``least_share`` of the host's,
-    where pages with the same words count once.
+    Many means at least ``least_pages`` pages and ``least_share`` of the host's, or
+    ``MANY_PAGES`` on a host of any size, where pages with the same words count once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +232,7 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
     different = seen.select("host", "hash", "content").distinct()
     counts = different.where("hash is not null").groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
     sizes = different.where("hash is null").groupBy("host").agg(F.count("*").alias("of"))
-    common = counts.join(sizes, "host").where(F.col("n") >= least_share * F.col("of")).select("host", "hash")
+    common = counts.join(sizes, "host").where((F.col("n") >= least_share * F.col("of")) | (F.col("n") >= MANY_PAGES)).select("host", "hash")
     return stored(seen.join(common, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template")), "page-templates")
 
 

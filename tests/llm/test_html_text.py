@@ -51,5 +51,12 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {i: "\n".join(f"Page {min(i, 10)} part {k} of the story" for k in range(4)) for i in range(20)}
 
 
+def test_a_notice_of_one_section_of_a_large_site_is_removed(spark):
+    page = lambda i: f"<body>{'<p>Section notice</p>' if i < 1000 else ''}<p>Story number {i} tells much more</p></body>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(6000)]
+    found = html_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story number {i} tells much more" for i in range(6000)}
+
+
 def test_no_pages(spark):
     assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
