@@ -284,9 +284,11 @@ def trimmed(docs: DataFrame) -> DataFrame:
 
     Where a cut splits a character, its rest becomes the replacement character.
     """
-    kept = without_repeats(docs.select("doc_id", "text")).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    whole = kept.join(others, "doc_id")
+    # Ids can be missing or given twice, so rows are told apart by a number of their own, stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "passage-rows")
+    kept = without_repeats(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = kept.select(F.col("doc_id").alias("_row"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    whole = kept.join(rows.drop("text"), "_row")
     if "n_chars" in docs.columns:
         whole = whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return whole.select(docs.columns)

@@ -51,3 +51,9 @@ def test_rows_given_twice_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "".join(map(str, range(300))), "x")] * 2 + [(2, None, "x")], SCHEMA)
     assert sorted((r.doc_id, len(r.kept)) for r in repeats.without_repeats(docs).collect()) == [(1, 0), (1, 0), (2, 0)]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_stay(spark):
+    shared = "".join(map(str, range(300)))
+    docs = spark.createDataFrame([(None, "own " + shared, "a"), (None, "other", "b"), (1, shared, "c"), (1, "twice", "d")], "doc_id long, text string, source string")
+    assert {tuple(r) for r in repeats.trimmed(docs).collect()} == {(None, "own ", "a"), (None, "other", "b"), (1, "", "c"), (1, "twice", "d")}
