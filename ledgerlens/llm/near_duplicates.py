@@ -7,15 +7,14 @@ them in text order, so two documents share it when they agree in content and in
 order: it follows edit similarity. ``SKETCHES`` such sketches per document bring
 pairs of similarity 0.8 together with a chance of over 99.9 %.
 
-Documents that share a sketch lie in one bucket. Each is first compared with the
-one leader it shares most buckets with, which joins large groups of near copies at
-the cost of one comparison a document; then the classes that meet in a bucket are
-compared by one member each. After that, members of different classes meet. In
-buckets of up to ``FULL`` members all do; in larger ones, all meet about an eighth
-of that number. Larger buckets that still hold several classes, as a long template
-makes them, are then split by rare shingles: with the shingles of every text in one
-order, the rarest first, two similar texts share one among the first few. All texts
-that do so are compared, so no similar pair of these buckets is missed.
+Documents that share a sketch lie in one bucket. The member whose buckets are the largest
+leads a bucket: in a group of near copies that is one close to the original, and so similar to
+most others. Every document is compared with the one leader it shares most buckets with,
+which joins large groups at the cost of one comparison a document. Documents
+in buckets that still hold several classes are then split by rare shingles: with the
+shingles of every text in one order, the rarest first, two similar texts share one
+among the first few, and its place in both leaves room for all that they must share.
+All texts of different classes for which that holds are compared, so no similar pair of these buckets is missed.
 
 Every document carries the parity of its shingles in ``BITS`` classes of
 hashes. Two documents differ in at least as many shingles as they do in these bits,
@@ -42,9 +41,9 @@ WORDS = 5
 SMALLEST = 3
 SKETCHES = 14
 SIMILARITY = 0.8
-FULL = 512
 BITS = 1024
 SLOTS = 2**20
+RUN = 2**16
 PUNCTUATION = separators(bytes(x for x in range(33, 127) if not chr(x).isalnum()))
 FACTORS = np.random.default_rng(7).integers(1, 2**62, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 STEPS = np.random.default_rng(8).integers(1, 2**62, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -70,18 +69,29 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def sketches(found: np.ndarray) -> np.ndarray:
-    """One number for each hash function: its smallest shingles in text order."""
-    k = min(SMALLEST, len(found))
-    if not k:
+    """One number for each hash function: its smallest shingles in text order.
+
+    Shingles are ranked in runs of ``RUN``, so that a very long text needs little more memory than its shingles.
+    """
+    if not len(found):
         return np.zeros(SKETCHES, np.uint64)
-    ranked = found[None, :] * FACTORS[:, None]
-    at = np.sort(np.argpartition(ranked, k - 1, axis=1)[:, :k], axis=1)
+    at = np.concatenate([i + smallest(found[None, i : i + RUN]) for i in range(0, len(found), RUN)], axis=1)
+    if len(found) > RUN:
+        at = np.take_along_axis(at, smallest(found[at]), axis=1)
+    at.sort(axis=1)
     out = np.zeros(SKETCHES, np.uint64)
-    for i in range(k):
+    for i in range(at.shape[1]):
         out = mixed(out * STEPS[0] + found[at[:, i]] + np.uint64(i))
     return out
 
 
+def smallest(found: np.ndarray) -> np.ndarray:
+    """The places of the ``SMALLEST`` shingles, or of all if they are fewer, under each hash function."""
+    ranked = found * FACTORS[:, None]
+    k = min(SMALLEST, ranked.shape[1])
+    return np.argpartition(ranked, k - 1, axis=1)[:, :k]
+
+
 def parities(found: np.ndarray) -> np.ndarray:
     """For each of ``BITS`` classes of hashes one bit: whether it holds an odd number of shingles."""
     odd = np.bincount((found >> np.uint64(32)).astype(np.int64) % BITS, minlength=BITS) & 1
@@ -172,33 +182,23 @@ def alike(a: str, b: str, least: float) -> Column:
     return (F.least(size, other) >= F.greatest(size, other) * F.lit(least)) & (apart * F.lit(1 + least) <= (size + other) * F.lit(1 - least) + F.lit(1e-6))
 
 
-def with_closest_leader(buckets: DataFrame, least: float) -> DataFrame:
-    """Every document with the leader that it shares most buckets with, as ``a, b, low, high``."""
-    leaders = buckets.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "shape"), F.xxhash64("doc_id")).alias("to"))
-    shared = buckets.join(leaders, "bucket").where((F.col("doc_id") != F.col("to.doc_id")) & alike("shape", "to.shape", least))
-    shared = shared.groupBy("doc_id", F.col("to.doc_id").alias("leader")).agg(F.count("*").alias("n"))
-    closest = shared.groupBy("doc_id").agg(F.max_by("leader", F.struct("n", F.xxhash64("leader"))).alias("a"))
-    return closest.select("a", F.col("doc_id").alias("b"), F.least("a", "doc_id").alias("low"), F.greatest("a", "doc_id").alias("high"))
+def with_closest_leader(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of every document with one leader, as ``a, b, low, high``.
 
-
-def between_classes(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of ``members`` (``bucket, doc_id, shape, class_id``) that share a bucket but no class.
-
-    In a bucket of up to ``FULL`` members all meet, in larger ones all meet about
-    an eighth of that number.
+    ``members`` has ``bucket, doc_id, shape, weight, class_id``. A bucket is led by its heaviest member. A document meets
+    the leader of another class that it shares most buckets with.
     """
-    apart = several_classes(members).select("bucket", "n")
-    chosen = members.join(apart, "bucket").where(F.pmod(F.xxhash64("doc_id", F.lit(FULL)), "n") < F.when(F.col("n") <= FULL, F.col("n")).otherwise(FULL // 8))
-    leaders = chosen.select("bucket", F.col("doc_id").alias("leader"), F.col("class_id").alias("leads"), F.col("shape").alias("other"))
-    met = members.join(leaders, "bucket").where((F.col("class_id") != F.col("leads")) & alike("shape", "other", least))
-    ends = [F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")]
-    return met.select(*ends, F.least("class_id", "leads").alias("low"), F.greatest("class_id", "leads").alias("high")).distinct()
+    leaders = members.groupBy("bucket").agg(F.max_by(F.struct("doc_id", "shape", "class_id"), F.struct("weight", F.xxhash64("doc_id"))).alias("to"))
+    shared = members.join(leaders, "bucket").where((F.col("class_id") != F.col("to.class_id")) & alike("shape", "to.shape", least))
+    shared = shared.groupBy("doc_id", "class_id", F.col("to.doc_id").alias("leader"), F.col("to.class_id").alias("leads")).agg(F.count("*").alias("n"))
+    closest = shared.groupBy("doc_id", "class_id").agg(F.max_by(F.struct("leader", "leads"), F.struct("n", F.xxhash64("leader"))).alias("to"))
+    return closest.select(F.col("to.leader").alias("a"), F.col("doc_id").alias("b"), F.least("class_id", "to.leads").alias("low"), F.greatest("class_id", "to.leads").alias("high"))
 
 
-def several_classes(members: DataFrame) -> DataFrame:
-    """``bucket, n``: the buckets whose ``n`` members are not all of one class."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
-    return sizes.where(F.col("first") < F.col("last")).select("bucket", "n")
+def of_mixed_buckets(members: DataFrame) -> DataFrame:
+    """Those ``members`` whose bucket holds several classes."""
+    classes = members.groupBy("bucket").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last")).where("first < last")
+    return members.join(classes.select("bucket"), "bucket", "left_semi")
 
 
 def slots(found: np.ndarray) -> np.ndarray:
@@ -222,17 +222,10 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def rarest(found: np.ndarray, counts: np.ndarray, least: float) -> tuple[np.ndarray, int]:
-    """The shingles of which a similar text has at least one among its own, rarest first.
-
-    A text as similar as ``least`` shares at least that part of these shingles. If it
-    is no smaller, it shares more, and one of the first few (their number is the
-    second result) is among its own rarest.
-    """
-    n = len(found)
-    common, more = (int(np.ceil(share * n - 1e-6)) for share in (least, 2 * least / (1 + least)))
-    order = np.lexsort((found, counts[slots(found)]))
-    return found[order[: n - common + 1]], n - more + 1
+def rarest(found: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """The shingles of which a text as similar as ``least`` has at least one among its own, rarest first."""
+    common = int(np.ceil(least * len(found) - 1e-6))
+    return found[np.lexsort((found, counts[slots(found)]))[: len(found) - common + 1]]
 
 
 def by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -244,20 +237,20 @@ def by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> Data
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 all_shingles = shingles_of(text.as_py())
-                rare, few = rarest(all_shingles, counts, least)
-                n = len(rare)
-                columns = [pa.array(rare.view(np.int64)), pa.array(np.full(n, doc_id.as_py())), pa.array(np.full(n, len(all_shingles))), pa.array(np.arange(n) < few)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "size", "few"])
+                rare = rarest(all_shingles, counts, least)
+                left = len(all_shingles) - np.arange(len(rare))
+                columns = [pa.array(rare.view(np.int64)), pa.array(np.full(len(rare), doc_id.as_py())), pa.array(np.full(len(rare), len(all_shingles))), pa.array(left)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "size", "left"])
 
-    rare = texts.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, size long, few boolean")
+    rare = texts.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, size long, left long")
     rare = stored(rare.join(members.select("doc_id", "class_id"), "doc_id"), "near-duplicate-rare-shingles")
     # Of two classes in a bucket one at least is not its largest, so the largest need not meet itself.
     classes = rare.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
     largest = classes.groupBy("bucket").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
     shared = rare.join(largest.select("bucket", "largest"), "bucket")
-    others = shared.where("class_id != largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "few", "class_id")])
-    size, other = F.col("size"), F.col("other_size")
-    near = (F.least(size, other) >= F.greatest(size, other) * F.lit(least)) & F.when(size <= other, F.col("few")).otherwise(F.col("other_few"))
+    others = shared.where("class_id != largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "left", "class_id")])
+    # The first shingle that two texts share leaves room for no more shared ones than either has from there on.
+    near = F.least("left", "other_left") * F.lit(1 + least) >= (F.col("size") + F.col("other_size")) * F.lit(least) - F.lit(1e-6)
     met = shared.join(others, "bucket").where((F.col("class_id") != F.col("other_class_id")) & near)
     pairs = met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
     ends = [members.select(F.col("doc_id").alias(x), F.col("shape").alias(f"shape_{x}"), F.col("class_id").alias(f"class_{x}")) for x in ("a", "b")]
@@ -278,34 +271,26 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     copies = known.groupBy("same1", "same2").agg(F.min("doc_id").alias("first"), F.first(F.struct("size", "bits")).alias("shape"), F.first("sketches").alias("sketches"))
     copies = stored(copies, "near-duplicate-texts")
     buckets = copies.select("first", "shape", F.posexplode("sketches").alias("band", "value"))
-    full = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = stored(buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id"), "shape"), "near-duplicate-buckets")
-    wanted = buckets.select("doc_id").distinct()
+    full = buckets.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = buckets.join(full, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), F.col("first").alias("doc_id"), "shape", "n")
+    buckets = stored(buckets, "near-duplicate-buckets")
+    wanted = buckets.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
-    labels = wanted.select("doc_id", F.col("doc_id").alias("class_id"))
-    for turn in range(4):
+    labels = stored(wanted.select("doc_id", "weight", F.col("doc_id").alias("class_id")), "near-duplicate-classes")
+    for turn in range(2):
+        members = of_mixed_buckets(buckets.join(labels, "doc_id"))
         if turn == 0:
-            pairs = with_closest_leader(buckets, least)
+            pairs = with_closest_leader(members, least)
         else:
-            members = buckets.join(labels, "doc_id")
-            if turn == 1:
-                members = members.groupBy("bucket", "class_id").agg(F.min_by(F.struct("doc_id", "shape"), "doc_id").alias("one"))
-                members = members.select("bucket", "class_id", "one.*")
-            if turn < 3:
-                pairs = between_classes(members, least)
-            else:
-                large = several_classes(members).where(F.col("n") > FULL)
-                members = stored(members.join(large, "bucket", "left_semi").select("doc_id", "shape", "class_id").dropDuplicates(["doc_id"]), "near-duplicate-rest")
-                if not members.limit(1).count():
-                    break
-                pairs = by_rare_shingles(members, texts, least)
+            members = stored(members.select("doc_id", "shape", "class_id").dropDuplicates(["doc_id"]), "near-duplicate-rest")
+            pairs = by_rare_shingles(members, texts, least)
         found = stored(verified(pairs, texts, least), "near-duplicate-links")
         if not found.limit(1).count():
             continue
         parts = connected_components(found, "low", "high", checkpoint_root=shared_folder(spark))
         merged = labels.join(parts, F.col("class_id") == F.col("node"), "left")
-        labels = stored(merged.select("doc_id", F.coalesce("component", "class_id").alias("class_id")), "near-duplicate-classes")
+        labels = stored(merged.select("doc_id", "weight", F.coalesce("component", "class_id").alias("class_id")), "near-duplicate-classes")
     joined = labels.where("class_id != doc_id").withColumnRenamed("doc_id", "first")
     named = copies.join(joined, "first", "left").select("same1", "same2", F.coalesce("class_id", "first").alias("class_id"))
     return known.join(named, ["same1", "same2"]).select("doc_id", "class_id")

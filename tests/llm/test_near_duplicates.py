@@ -4,8 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import near_duplicates as near
+from ledgerlens.llm.storage import stored
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -75,8 +78,7 @@ def test_parities_differ_in_no_more_places_than_the_texts_in_shingles():
         assert np.bitwise_count(x ^ y).sum() <= len(set(a.tolist()) ^ set(b.tolist()))
 
 
-def test_pairs_that_share_only_a_template_are_found(spark, monkeypatch):
-    monkeypatch.setattr(near, "FULL", 16)
+def test_pairs_that_share_only_a_template_are_found(spark):
     template = [f"t{i}" for i in range(240)]
     own = [[f"v{i}x{k}" for k in range(56)] for i in range(300)]
     texts = [" ".join(template + w) for w in own]
@@ -85,6 +87,7 @@ def test_pairs_that_share_only_a_template_are_found(spark, monkeypatch):
     for i, words in enumerate(own):
         twin = " ".join(template + [w if k % 10 else f"{w}y" for k, w in enumerate(words)])
         other = near.sketches(near.shingles_of(twin.encode()))
+        # Only buckets of many members: these pairs share the template and nothing rarer.
         if all(sizes[band, sketches[i][band]] > 16 for band in np.flatnonzero(other == sketches[i])):
             twins[len(texts)] = i
             texts.append(twin)
@@ -98,12 +101,41 @@ def test_pairs_that_share_only_a_template_are_found(spark, monkeypatch):
     assert found == {i: twins.get(i, i) for i in range(len(texts))}
 
 
-def test_similar_texts_share_one_of_their_rarest_shingles():
+def test_similar_texts_share_a_rare_shingle_with_room_for_the_others():
     rng = random.Random(7)
     for _ in range(200):
         words = [f"v{rng.randrange(900)}" for _ in range(rng.randrange(1, 300))]
-        a, b = sorted((near.shingles_of(t.encode()) for t in (" ".join(words), edited(words, rng.randrange(8), rng))), key=len)
+        a, b = (near.shingles_of(t.encode()) for t in (" ".join(words), edited(words, rng.randrange(8), rng)))
         if near.similarity(a, b) >= 0.8:
             counts = np.random.default_rng(len(a)).integers(0, 9, near.SLOTS)
-            (x, few), (y, _) = (near.rarest(s, counts, 0.8) for s in (a, b))
-            assert set(x[:few].tolist()) & set(y.tolist())
+            x, y = (near.rarest(s, counts, 0.8).tolist() for s in (a, b))
+            first = next(s for s in x if s in y)
+            assert min(len(a) - x.index(first), len(b) - y.index(first)) * 1.8 >= 0.8 * (len(a) + len(b)) - 1e-6
+
+
+def test_large_groups_cost_few_comparisons(spark):
+    """Copies of one text with up to eight words replaced: half of them are unlike each other."""
+    rng = random.Random(8)
+    original = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(1500):
+        words = list(original)
+        for k in range(rng.randrange(9)):
+            words[rng.randrange(150)] = f"x{i}y{k}"
+        texts.append(" ".join(words))
+    docs = stored(near.sketched(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "sketches")
+    members = docs.selectExpr("doc_id", "doc_id class_id", "struct(size, bits) shape", "explode(sketches) bucket").withColumn("weight", F.count("*").over(Window.partitionBy("bucket")))
+    members = members.withColumn("weight", F.sum("weight").over(Window.partitionBy("doc_id")))
+    assert near.with_closest_leader(members, 0.8).count() <= 1500
+    close = [i for i, t in enumerate(texts) if plain_similarity(t, " ".join(original)) >= 0.8]
+    class_id = F.when(F.col("doc_id").isin(close), -1).otherwise(F.col("doc_id")).alias("class_id")
+    apart = members.select("doc_id", "shape", class_id).distinct()
+    frame = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    assert near.by_rare_shingles(apart, frame, 0.8).count() <= 1500
+
+
+def test_long_texts_have_the_same_sketches_in_runs(monkeypatch):
+    found = near.mixed(np.arange(5000, dtype=np.uint64))
+    whole = near.sketches(found)
+    monkeypatch.setattr(near, "RUN", 999)
+    assert (near.sketches(found) == whole).all()
