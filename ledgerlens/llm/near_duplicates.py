@@ -10,7 +10,8 @@ pairs of similarity 0.8 together with a chance of over 99.9 %.
 Documents that share a sketch lie in one bucket. The member whose buckets are the largest
 leads a bucket: in a group of near copies that is one close to the original, and so similar to
 most others. Every document is compared with the one leader it shares most buckets with,
-which joins large groups at the cost of one comparison a document. Documents
+which joins large groups at the cost of one comparison a document. The next-heaviest members
+then lead once more, for those that differ from the first leader just too much. Documents
 in buckets that still hold several classes are then split by rare shingles: with the
 shingles of every text in one order, the rarest first, two similar texts share one
 among the first few, and its place in both leaves room for all that they must share.
@@ -39,6 +40,7 @@ from ledgerlens.operators.graph import connected_components
 
 WORDS = 5
 SMALLEST = 3
+LEADERS = 2
 SKETCHES = 14
 SIMILARITY = 0.8
 BITS = 1024
@@ -244,18 +246,21 @@ def by_rare_shingles(members: DataFrame, texts: DataFrame, least: float) -> Data
 
     rare = texts.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, size long, left long")
     rare = stored(rare.join(members.select("doc_id", "class_id"), "doc_id"), "near-duplicate-rare-shingles")
+
+    def fit(left: Column, size: Column, other: Column) -> Column:
+        """Whether texts of these sizes can be similar, where the first shingle that they share leaves room for ``left`` more."""
+        return left * F.lit(1 + least) >= (size + other) * F.lit(least) - F.lit(1e-6)
+
     # Of two classes in a bucket one at least is not its largest, so the largest need not meet itself.
-    classes = rare.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
-    largest = classes.groupBy("bucket").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-    shared = rare.join(largest.select("bucket", "largest"), "bucket")
-    others = shared.where("class_id != largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "left", "class_id")])
-    # The first shingle that two texts share leaves room for no more shared ones than either has from there on.
-    near = F.least("left", "other_left") * F.lit(1 + least) >= (F.col("size") + F.col("other_size")) * F.lit(least) - F.lit(1e-6)
+    classes = rare.groupBy("bucket", "class_id").agg(F.count("*").alias("n"), F.max("left").alias("most"), F.min("size").alias("smallest"))
+    mixed = classes.groupBy("bucket").agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"), F.max("most").alias("most"), F.min("smallest").alias("smallest"), F.count("*").alias("classes"))
+    shared = rare.join(mixed.where("classes > 1"), "bucket").where(fit(F.least("left", "most"), F.col("size"), F.col("smallest")))
+    shared = shared.select("bucket", "doc_id", "class_id", "left", "largest").join(members.select("doc_id", "shape"), "doc_id")
+    others = shared.where("class_id != largest").select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "left", "class_id", "shape")])
+    near = fit(F.least("left", "other_left"), F.col("shape.size"), F.col("other_shape.size")) & alike("shape", "other_shape", least)
     met = shared.join(others, "bucket").where((F.col("class_id") != F.col("other_class_id")) & near)
-    pairs = met.select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
-    ends = [members.select(F.col("doc_id").alias(x), F.col("shape").alias(f"shape_{x}"), F.col("class_id").alias(f"class_{x}")) for x in ("a", "b")]
-    pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(alike("shape_a", "shape_b", least))
-    return pairs.select("a", "b", F.least("class_a", "class_b").alias("low"), F.greatest("class_a", "class_b").alias("high"))
+    ends = [F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")]
+    return met.select(*ends, F.least("class_id", "other_class_id").alias("low"), F.greatest("class_id", "other_class_id").alias("high")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -278,10 +283,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     texts = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-duplicate-candidates")
     labels = stored(wanted.select("doc_id", "weight", F.col("doc_id").alias("class_id")), "near-duplicate-classes")
-    for turn in range(2):
+    for turn in range(LEADERS + 1):
         members = of_mixed_buckets(buckets.join(labels, "doc_id"))
-        if turn == 0:
-            pairs = with_closest_leader(members, least)
+        if turn < LEADERS:
+            pairs = stored(with_closest_leader(members, least), "near-duplicate-leaders")
+            led = pairs.select(F.col("a").alias("doc_id"), F.lit(0).alias("spent")).distinct()
+            labels = labels.join(led, "doc_id", "left").select("doc_id", F.coalesce("spent", "weight").alias("weight"), "class_id")
         else:
             members = stored(members.select("doc_id", "shape", "class_id").dropDuplicates(["doc_id"]), "near-duplicate-rest")
             pairs = by_rare_shingles(members, texts, least)
