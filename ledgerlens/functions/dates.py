@@ -15,7 +15,7 @@ session time zone (no daylight-saving gaps) and with strict calendar checks
 9. ``yyyyMMdd``
 10. ``MMMM d, yyyy`` with the English month name (``March 5, 2024``)
 
-Forms 2-8 may end in `` H:mm[:ss]``. A text without a time reads as midnight.
+Forms 2-9 may end in `` H:mm[:ss]``. A text without a time reads as midnight.
 The text is not trimmed; missing tokens give null.
 """
 
@@ -44,7 +44,7 @@ REWRITE_FORMS = (
     (r"^(\d{1,2})-(\d{1,2})-(" + _YEAR + ")" + _TIME + r"\z", "$3-$2-$1$4"),
     (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + r"\z", "$3-$1-$2$4"),
     (r"^(\d{1,2})\.(\d{1,2})\.(" + _YEAR + ")" + _TIME + r"\z", "$3-$2-$1$4"),
-    (r"^(" + _YEAR + r")(\d{2})(\d{2})\z", "$1-$2-$3"),
+    (r"^(" + _YEAR + r")(\d{2})(\d{2})" + _TIME + r"\z", "$1-$2-$3$4"),
 )
 
 MONTH_NAME_FORM = r"^(" + "|".join(MONTH_NAMES) + r") (\d{1,2}), (" + _YEAR + r")\z"

@@ -69,8 +69,10 @@ def lookup_join(
     key: str,
     columns: dict[str, str],
     how: str = "inner",
+    on: str | None = None,
 ) -> DataFrame:
-    """Join a small lookup on ``key`` and bring ``columns`` (source -> output name)."""
+    """Join a small lookup on ``key`` (column ``on`` of ``df``, by default of the same name)
+    and bring ``columns`` (source -> output name)."""
     side = lookup.select(F.col(key).alias("_lk"), *[F.col(s).alias(o) for s, o in columns.items()])
     side = broadcast_if_small(side)
-    return df.join(side, F.col(key) == F.col("_lk"), how).drop("_lk")
+    return df.join(side, F.col(on or key) == F.col("_lk"), how).drop("_lk")

@@ -100,10 +100,9 @@ def account_profile(
     stats = account_amount_stats(tx).select(
         F.col("AccountOriginID").alias("_pid"), "amount_count", "amount_sum", "amount_std"
     )
-    words = "|".join(cfg.inactive_words)
     status_flag = statuses.select(
         F.col("AccountStatusID").alias("_sid"),
-        F.coalesce(F.col("StatusName").rlike(f"(?i)({words})"), F.lit(False)).alias("_inactive"),
+        is_inactive(F.col("StatusName"), cfg).alias("_inactive"),
     )
     acc = accounts.select(
         F.col("AccountID").alias("_aid"),
@@ -120,6 +119,16 @@ def account_profile(
     )
 
 
+def drains_balance(amount: Column, balance: Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Whether an amount takes most of a positive balance; false where either is unknown."""
+    return F.coalesce((balance > 0) & (amount >= F.lit(cfg.drain_ratio).cast("decimal(10,6)") * balance), F.lit(False))
+
+
+def is_inactive(status: Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a status name tells that the account is not in use; false for an unknown one."""
+    return F.coalesce(status.rlike(f"(?i)({'|'.join(cfg.inactive_words)})"), F.lit(False))
+
+
 def score_expression(cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     weighted = sum(
         (F.col(c).cast("int") * F.lit(w) for c, w in zip(RULE_COLUMNS, cfg.weights)),
@@ -154,15 +163,12 @@ def apply_rules(
         & (excess > F.lit(cfg.outlier_k) * std * n)
     )
     r2 = F.col("is_night") & (amount > F.col("p_night"))
-    r5 = (F.col("origin_balance") > 0) & (
-        F.col("Amount") >= F.lit(cfg.drain_ratio).cast("decimal(10,6)") * F.col("origin_balance")
-    )
     rules = {
         "rule_R1_amount_outlier": F.coalesce(r1, F.lit(False)),
         "rule_R2_night_high_amount": F.coalesce(r2, F.lit(False)),
         "rule_R3_self_transfer": F.coalesce(F.col("is_self_transfer"), F.lit(False)),
         "rule_R4_burst": F.coalesce(F.col("_rows_in_window") > cfg.burst_max, F.lit(False)),
-        "rule_R5_drains_balance": F.coalesce(r5, F.lit(False)),
+        "rule_R5_drains_balance": drains_balance(F.col("Amount"), F.col("origin_balance"), cfg),
         "rule_R6_inactive_account": F.coalesce(F.col("_inactive"), F.lit(False)),
     }
     weighted = sum((rules[c].cast("int") * F.lit(w) for c, w in zip(RULE_COLUMNS, cfg.weights)), F.lit(0))

@@ -230,3 +230,26 @@ def kpi_new_accounts_monthly(accounts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("nb_nouveaux_comptes"))
         .orderBy("mois_ouverture")
     )
+
+
+def loan_portfolio_by_vintage(loans: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Loans, principal, default share and non-performing share by the year in which loans started.
+
+    Loans of an unknown status count and add to the principal, but have no part in the shares.
+    """
+    df = lookup_join(loans, statuses, "LoanStatusID", {"StatusName": "_status"}, how="left")
+    known, amount = F.col("_status").isNotNull(), F.col("PrincipalAmount")
+    agg = df.groupBy(F.year("StartDate").alias("start_year")).agg(
+        F.count(F.lit(1)).alias("nb_prets"),
+        F.sum("PrincipalAmount").cast("decimal(38,2)").alias("encours_total"),
+        F.count_if(F.col("_status").ilike("%default%")).alias("_defaults"),
+        F.count_if(known).alias("_known"),
+        F.coalesce(F.sum(F.when(F.col("_status").rlike("(?i)(overdue|default)"), amount)), F.lit(0)).alias("_bad"),
+        F.sum(F.when(known, amount)).alias("_all"),
+    )
+    cents = F.lit(100)
+    return agg.select(
+        "start_year", "nb_prets", "encours_total",
+        percent(F.col("_defaults"), F.col("_known"), 2).alias("default_share_pct"),
+        percent(F.col("_bad") * cents, F.col("_all") * cents, 2).alias("npl_ratio_pct"),
+    )

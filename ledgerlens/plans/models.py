@@ -17,6 +17,8 @@ Training and scoring run as distributed Spark ML jobs over the whole tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -27,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.bursts import previous_event, rows_in_trailing_window
-from ledgerlens.operators.risk import account_amount_stats
+from ledgerlens.operators.ranking import with_rank
+from ledgerlens.operators.risk import account_amount_stats, fired_rule_codes
 
 ANOMALY_FEATURES = (
     "log_amount", "amount_z", "hour", "is_night_f", "is_weekend_f", "rows_in_hour_f", "log_gap_minutes",
@@ -87,6 +90,20 @@ def fraud_anomaly_model(tx: DataFrame, k: int = 8, seed: int = 42, min_cluster_s
     return scored.select("TransactionID", F.col("cluster").cast("int").alias("cluster"), score.alias("anomaly_score"))
 
 
+def transaction_anomaly_top_cases(flagged: DataFrame, anomalies: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All scored transactions ranked by anomaly score, with the rules that fired beside it.
+
+    The score is learned without the rules, so it also ranks cases that no rule names. Ranks have no gaps; equal
+    scores rank by ``TransactionID``. ``materialize`` stores the rows once they are dealt by rank.
+    """
+    scores = anomalies.select(F.col("TransactionID").alias("_id"), "anomaly_score")
+    rows = flagged.join(scores, F.col("TransactionID") == F.col("_id")).select(
+        "TransactionID", "AccountOriginID", "Amount", "TransactionDate", "BranchID", "anomaly_score", "fraud_risk_score", fired_rule_codes().alias("fired_rules")
+    )
+    ranked = with_rank(rows, [F.desc("anomaly_score"), F.asc("TransactionID")], "anomaly_rank", materialize)
+    return ranked.select("anomaly_rank", *rows.columns)
+
+
 def loan_features(loans: DataFrame, statuses: DataFrame, accounts: DataFrame, tx: DataFrame) -> DataFrame:
     """Per cleaned loan with a known status: label and numeric features."""
     activity = tx.filter(F.col("AccountOriginID").isNotNull()).groupBy(F.col("AccountOriginID").alias("_aid")).agg(

@@ -20,6 +20,7 @@ date_texts AS (
         UNION ALL SELECT StartDate FROM loans
         UNION ALL SELECT EstimatedEndDate FROM loans
         UNION ALL SELECT TransactionDate FROM bank_transactions
+        UNION ALL SELECT ChangedAt FROM account_changes
     ) WHERE raw IS NOT NULL AND raw NOT IN (SELECT tok FROM missing_tokens)
 ),
 -- One candidate per date form that matches the whole text, in priority order
@@ -57,9 +58,8 @@ date_parts AS (
            regexp_extract(raw, '^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 4) AS hh, regexp_extract(raw, '^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 5) AS mi, regexp_extract(raw, '^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 6) AS ss, '' AS ff
     FROM date_texts WHERE regexp_full_match(raw, '^(\d{1,2})\.(\d{1,2})\.(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$')
     UNION ALL
-    SELECT raw, 9 AS form_no, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})$', 1) AS y, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})$', 2) AS m, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})$', 3) AS d,
-           '' AS hh, '' AS mi, '' AS ss, '' AS ff
-    FROM date_texts WHERE regexp_full_match(raw, '^(\d{4})(\d{2})(\d{2})$')
+    SELECT raw, 9 AS form_no, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 1) AS y, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 2) AS m, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 3) AS d, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 4) AS hh, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 5) AS mi, regexp_extract(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$', 6) AS ss, '' AS ff
+    FROM date_texts WHERE regexp_full_match(raw, '^(\d{4})(\d{2})(\d{2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$')
     UNION ALL
     SELECT raw, 10 AS form_no, regexp_extract(raw, '^(January|February|March|April|May|June|July|August|September|October|November|December) (\d{1,2}), (\d{4})$', 3) AS y,
            (SELECT CAST(month_no AS VARCHAR) FROM month_names WHERE month_name = regexp_extract(raw, '^(January|February|March|April|May|June|July|August|September|October|November|December) (\d{1,2}), (\d{4})$', 1)) AS m,
@@ -91,6 +91,7 @@ num_texts AS (
         UNION ALL SELECT PrincipalAmount FROM loans
         UNION ALL SELECT InterestRate FROM loans
         UNION ALL SELECT Amount FROM bank_transactions
+        UNION ALL SELECT Balance FROM account_changes
     ) WHERE raw IS NOT NULL AND raw NOT IN (SELECT tok FROM missing_tokens)
 ),
 num_map AS (
@@ -295,4 +296,16 @@ calendar AS (
 ),
 calendar_months AS (
     SELECT strftime(DateKey, '%Y-%m') AS AnneeMois, CAST(date_trunc('month', min(DateKey)) AS DATE) AS month_start FROM calendar GROUP BY 1
+),
+account_states AS (
+    SELECT AccountID, valid_from, lead(valid_from) OVER (PARTITION BY AccountID ORDER BY valid_from) AS valid_to,
+           AccountStatusID, Balance
+    FROM (
+        SELECT c.AccountID, dm.parsed AS valid_from, c.AccountStatusID, nm.money AS Balance, c.SourceLine
+        FROM (SELECT * FROM account_changes QUALIFY row_number() OVER (PARTITION BY ChangeID ORDER BY SourceLine) = 1) c
+        JOIN date_map dm ON dm.raw = c.ChangedAt
+        LEFT JOIN num_map nm ON nm.raw = c.Balance
+        WHERE c.AccountID IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY c.AccountID, dm.parsed ORDER BY c.SourceLine DESC) = 1
+    )
 )

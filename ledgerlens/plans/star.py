@@ -33,6 +33,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.keys import broadcast_if_small
+
 
 @dataclass(frozen=True)
 class Star:
@@ -127,19 +129,88 @@ def filtered_views(star: Star, filters: Mapping[str, object] | None = None, skip
     return {"customers": customers, "accounts": accounts, "calendar": calendar, "fact": fact, "loans": loans}
 
 
+CUSTOMER_ATTRIBUTES = ("TypeClient", "Pays", "Ville")
+ACCOUNT_ATTRIBUTES = ("TypeCompte", "StatutCompte")
+
+
+def account_attributes(accounts: DataFrame, customers: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``_account`` and its ``attributes``, its customer's included; one row per account.
+
+    This is the bridge over which transactions and loans are grouped by what is known of their account.
+    """
+    of_customer = [c for c in attributes if c in CUSTOMER_ATTRIBUTES]
+    rows = accounts
+    if of_customer:
+        rows = accounts.join(customers.select(F.col("CustomerID").alias("_c"), *of_customer), F.col("CustomerID") == F.col("_c"), "left")
+    return rows.select(F.col("AccountID").alias("_account"), *attributes)
+
+
+def _with_attributes(rows: DataFrame, star: Star, view: str, by: Sequence[str]) -> DataFrame:
+    """Add the account and customer attributes that ``by`` asks for; rows without a match get nulls."""
+    key = {"fact": "AccountOriginID", "loans": "AccountID", "accounts": "AccountID"}.get(view)
+    wanted = [c for c in by if c in CUSTOMER_ATTRIBUTES + ACCOUNT_ATTRIBUTES and c not in rows.columns]
+    if not wanted or not key:
+        return rows
+    return rows.join(account_attributes(star.accounts, star.customers, wanted), F.col(key) == F.col("_account"), "left").drop("_account")
+
+
+def measures_by_attribute(customers: DataFrame, accounts: DataFrame, fact: DataFrame, loans: DataFrame) -> DataFrame:
+    """Measures of all four views by every value of every customer and account attribute.
+
+    Each fact is first added up per account, so the bridge is joined to one row an
+    account however busy it is, and then per combination of attributes, which is
+    what is repeated for each of them. Rows without a matching account or customer
+    count under the null value, so the counts of every attribute add up to the whole input.
+    """
+    attributes = CUSTOMER_ATTRIBUTES + ACCOUNT_ATTRIBUTES
+    bridge = account_attributes(accounts, customers, attributes)
+    money = "decimal(38,2)"
+    suspect = F.sum(F.col("is_suspected_fraud").cast("long")).alias("suspect_count")
+    per_account = [
+        accounts.groupBy(F.col("AccountID").alias("_key")).agg(F.count(F.lit(1)).alias("account_count"), F.sum("Balance").cast(money).alias("total_balance")),
+        fact.groupBy(F.col("AccountOriginID").alias("_key")).agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("Amount").cast(money).alias("total_amount"), suspect),
+        loans.groupBy(F.col("AccountID").alias("_key")).agg(F.sum("PrincipalAmount").cast(money).alias("loan_outstanding")),
+    ]
+    facts = per_account[0].unionByName(per_account[1], allowMissingColumns=True).unionByName(per_account[2], allowMissingColumns=True)
+    facts = facts.join(bridge, F.col("_key") == F.col("_account"), "left")
+    sums = ["account_count", "total_balance", "transaction_count", "total_amount", "suspect_count", "loan_outstanding", "customer_count"]
+    people = customers.groupBy(*CUSTOMER_ATTRIBUTES).agg(F.count(F.lit(1)).alias("customer_count"))
+
+    def by_each(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in names]))
+        return rows.select("*", values).drop(*names)
+
+    combined = facts.groupBy(*attributes).agg(*[F.sum(c).alias(c) for c in sums[:-1]])
+    rows = by_each(combined, attributes).unionByName(by_each(people, CUSTOMER_ATTRIBUTES), allowMissingColumns=True)
+    total = rows.groupBy("attribute", "value").agg(*[F.sum(c).alias(c) for c in sums])
+    count = {c: F.coalesce(c, F.lit(0)).cast("long") for c in sums if c.endswith("_count")}
+    of_customer = F.col("attribute").isin(*CUSTOMER_ATTRIBUTES)
+    total = total.select(
+        "attribute", "value", F.when(of_customer, count["customer_count"]).alias("customer_count"),
+        *[count[c].alias(c) if c in count else F.col(c).cast(money).alias(c) for c in sums[:-1]],
+    )
+    return total.select(
+        "attribute", "value", "customer_count", "account_count", "total_balance",
+        F.try_divide(F.col("total_balance").cast("double"), F.col("customer_count").cast("double")).alias("balance_per_customer"),
+        "transaction_count", "total_amount", "suspect_count",
+        F.try_divide(F.col("suspect_count").cast("double"), F.col("transaction_count").cast("double")).alias("fraud_rate"),
+        "loan_outstanding",
+    )
+
+
 def _with_calendar(fact: DataFrame, calendar: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the calendar columns that ``by`` asks for, joined on the transaction day."""
     cal_cols = [c for c in by if c in calendar.columns and c not in fact.columns]
     if not cal_cols:
         return fact
     cal = calendar.select(F.col("DateKey").alias("_day"), *cal_cols)
-    return fact.join(F.broadcast(cal), F.to_date("TransactionDate") == F.col("_day"), "left").drop("_day")
+    return fact.join(broadcast_if_small(cal), F.to_date("TransactionDate") == F.col("_day"), "left").drop("_day")
 
 
 def slice_star(star: Star, view: str = "fact", by: Sequence[str] = (), filters: Mapping[str, object] | None = None) -> DataFrame:
-    """Rows of one view after the filters, with calendar columns added to the
-    transaction fact when ``by`` asks for them (joined on the day)."""
-    df = filtered_views(star, filters)[view]
+    """Rows of one view after the filters, with the columns that ``by`` asks for: those of the calendar for
+    the transaction fact (joined on the day), and those of accounts and customers for every view below them."""
+    df = _with_attributes(filtered_views(star, filters)[view], star, view, by)
     return _with_calendar(df, star.calendar, by) if view == "fact" else df
 
 
@@ -147,6 +218,7 @@ def _base(star: Star, name: str, by: Sequence[str], filters: Mapping[str, object
     view, fixed = BASE_MEASURES[name]
     keep_by = [c for c in by if c != fixed]
     rows = filtered_views(star, filters, {view: fixed} if fixed else None)[view]
+    rows = _with_attributes(rows, star, view, keep_by)
     if view == "fact":
         rows = _with_calendar(rows, star.calendar, keep_by)
         if "AnneeMois" in keep_by:
@@ -159,7 +231,7 @@ def _base(star: Star, name: str, by: Sequence[str], filters: Mapping[str, object
 def _months(star: Star, by: Sequence[str], filters: Mapping[str, object]) -> DataFrame:
     """Per calendar month (and ``by`` group): total, previous month, change and year to date."""
     non_calendar = {k: v for k, v in filters.items() if not k.startswith("calendar.")}
-    fact = slice_star(star, "fact", (), non_calendar).filter(F.col("TransactionDate").isNotNull())
+    fact = slice_star(star, "fact", by, non_calendar).filter(F.col("TransactionDate").isNotNull())
     totals = fact.groupBy("AnneeMois", *by).agg(F.sum("Amount").cast("decimal(38,2)").alias("_total"))
     months = star.calendar.groupBy("AnneeMois").agg(F.trunc(F.min("DateKey"), "month").alias("_start"))
     grid = months

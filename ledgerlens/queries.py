@@ -19,7 +19,7 @@ from ledgerlens import __version__
 from ledgerlens.operators import quality
 from ledgerlens.operators.quality import reference_check
 from ledgerlens.operators.risk import EQUAL_WEIGHTS_CONFIG
-from ledgerlens.plans import analytics, cleaning, jobs, kpis, measures, scoring, views
+from ledgerlens.plans import analytics, cleaning, history, jobs, kpis, measures, scoring, star, views
 from ledgerlens.plans.cleaning import CleanTables
 from ledgerlens.sources.raw import RawTables
 from ledgerlens.sources.schemas import RAW_TABLES
@@ -70,6 +70,10 @@ class _Context:
         return self._memo("fact_loans", lambda: views.vw_fact_loans(
             self.clean.loans, self.lookup("loan_statuses"), self.clean.accounts))
 
+    @property
+    def account_states(self) -> DataFrame:
+        return self._memo("account_states", lambda: history.account_state_history(history.account_changes(self.raw["account_changes"])))
+
     @property
     def dim_date(self) -> DataFrame:
         return self._memo("dim_date", lambda: views.dim_date(self.clean.shared_transactions))
@@ -206,6 +210,25 @@ def suspect_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.suspect_review_queue(_Context(spark, data_dir).flagged)
 
 
+def account_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store ``account_state_history`` (replacing it), with a report of the changes left out; return the stored table."""
+    c = _Context(spark, data_dir)
+    root = run_root(spark, data_dir)
+    changes = history.account_changes(c.raw["account_changes"])
+    table_sink(history.unplaced_changes(changes).coalesce(1), "account_changes_left_out", root)
+    table_sink(c.account_states, "account_state_history", root)
+    return table_source(spark, "account_state_history", root)
+
+
+def score_transactions_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return history.score_transactions_at_time(c.flagged, c.account_states, c.lookup("account_statuses"))
+
+
+def rule_combination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rule_combination_summary(_Context(spark, data_dir).flagged)
+
+
 # ------------------------------------------------------------------- views
 
 
@@ -314,6 +337,11 @@ def kpi_branch_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_branch_risk(c.flagged, c.clean.branches)
 
 
+def loan_portfolio_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return kpis.loan_portfolio_by_vintage(c.clean.loans, c.lookup("loan_statuses"))
+
+
 # ---------------------------------------------------------------- measures
 
 
@@ -369,6 +397,18 @@ def top_risk_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.top_risk_per_branch(_Context(spark, data_dir).fact)
 
 
+def star_measures_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return star.measures_by_attribute(c.customer_360, c.dim_account, c.fact, c.fact_loans)
+
+
+def monthly_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    flagged = _materialize(spark, data_dir, c.flagged)
+    fact = views.vw_fact_transactions(flagged, c.lookup("transaction_types"), c.clean.branches)
+    return analytics.monthly_summary_reconciliation(views.vw_kpi_monthly_summary(flagged), flagged, fact)
+
+
 # --------------------------------------------------------------- analytics
 
 
@@ -389,6 +429,16 @@ def branch_type_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.branch_type_month_rollup(_Context(spark, data_dir).fact)
 
 
+def branch_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return analytics.branch_activity_monthly(c.clean.transactions, c.clean.branches, c.lookup("transaction_types"))
+
+
+def customer_credit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return analytics.customer_credit_exposure(c.fact_loans, c.customer_360)
+
+
 def account_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.account_pair_flows(_Context(spark, data_dir).clean.transactions)
 
@@ -495,6 +545,15 @@ def fraud_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fraud_anomaly_model(_Context(spark, data_dir).clean.shared_transactions)
 
 
+def transaction_anomaly_top_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.plans import models
+
+    c = _Context(spark, data_dir)
+    return models.transaction_anomaly_top_cases(
+        c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions), lambda df: _materialize(spark, data_dir, df)
+    )
+
+
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans import models
 

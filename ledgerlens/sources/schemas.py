@@ -47,10 +47,15 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("Amount", "string"), ("TransactionDate", "string"), ("BranchID", "long"),
         ("Description", "string"), ("SourceLine", "long"),
     ),
+    "account_changes": _schema(
+        ("ChangeID", "long"), ("AccountID", "long"), ("AccountStatusID", "long"),
+        ("Balance", "string"), ("ChangedAt", "string"), ("SourceLine", "long"),
+    ),
 }
 
 LOOKUP_TABLES = (
     "customer_types", "account_types", "account_statuses", "loan_statuses", "transaction_types",
 )
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# The extracts that are cleaned, profiled and refreshed together; the log of account changes stands apart.
+RAW_TABLES = tuple(name for name in RAW_SCHEMAS if name != "account_changes")

@@ -8,12 +8,12 @@ import math
 
 import duckdb
 
-from ledgerlens.sources.schemas import RAW_TABLES
+from ledgerlens.sources.schemas import RAW_SCHEMAS
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 

@@ -29,6 +29,7 @@ def test_date_rule_forms_and_priority(spark):
         "07-01-2023 06:01:41", "2023/07/01", "20230701", "July 01, 2023", "March 5, 2024",
         "31/31/2024", "yesterday", "0000-00-00", " 2024-01-01", "2024-01-01 24:00:00",
         "1.2.2024", "12/2024", "N/A", None, "2024-01-05 10:00:00.1234567",
+        "20240305 7:05", "20240305 07:05:09", "20240305 24:05",
     ]
     got = _one_col(spark, values, parse_mixed_dates)
     assert got == [
@@ -36,6 +37,7 @@ def test_date_rule_forms_and_priority(spark):
         dt.datetime(2024, 3, 5, 10, 0, 0, 500000), dt.datetime(2023, 7, 1, 6, 1, 41),
         dt.datetime(2023, 7, 1), dt.datetime(2023, 7, 1), dt.datetime(2023, 7, 1), dt.datetime(2024, 3, 5),
         None, None, None, None, None, dt.datetime(2024, 1, 2), None, None, None, None,
+        dt.datetime(2024, 3, 5, 7, 5), dt.datetime(2024, 3, 5, 7, 5, 9), None,
     ]
 
 
