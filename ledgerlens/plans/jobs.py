@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,14 +184,16 @@ def _write_marker(spark: SparkSession, stage: str, fingerprint: str, outputs: st
     table_sink(marker.coalesce(1), f"stage_markers/{stage}", root)
 
 
+def input_files(spark: SparkSession, data_dir: str, names: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Path, size and age of every file of the named raw tables."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    tables = [spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).select(*file).distinct() for name in names]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, as_of: dt.datetime, cfg: RiskConfig) -> str:
     """Identity of a refresh: name, size and age of every input file, run date, rule configuration and library version."""
-    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
-    files = None
-    for name in RAW_TABLES:
-        found = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).select(*file).distinct()
-        files = found if files is None else files.unionByName(found)
-    state = files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    state = input_files(spark, data_dir).agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
     return json.dumps(
         {"files": [str(x) for x in state], "as_of": as_of.isoformat(), "cfg": repr(cfg), "version": __version__}, sort_keys=True
     )

@@ -14,15 +14,23 @@ from ledgerlens.functions.rounding import percent, round_mean, round_money
 from ledgerlens.operators.keys import broadcast_if_small, keep_first, lookup_join
 
 
+def placed_transactions(tx: DataFrame, types: DataFrame, branches: DataFrame) -> DataFrame:
+    """Transactions with a known type and branch, their names and the month key; undated rows stay.
+
+    These are the rows of ``vw_fact_transactions`` without the need to score them, for reports that read no score.
+    """
+    df = lookup_join(tx, types, "TransactionTypeID", {"TypeName": "TypeTransaction"})
+    br = broadcast_if_small(branches.select(F.col("BranchID").alias("_bid"), F.col("BranchName").alias("Agence")))
+    df = df.join(br, F.col("BranchID") == F.col("_bid"), "inner").drop("_bid")
+    return df.withColumn("AnneeMois", month_key("TransactionDate"))
+
+
 def vw_fact_transactions(flagged: DataFrame, types: DataFrame, branches: DataFrame) -> DataFrame:
     """One row per scored transaction with a known type and branch; undated rows stay."""
-    df = lookup_join(flagged, types, "TransactionTypeID", {"TypeName": "TypeTransaction"})
-    br = broadcast_if_small(branches.select(F.col("BranchID").alias("_bid"), F.col("BranchName").alias("Agence")))
-    df = df.join(br, F.col("BranchID") == F.col("_bid"), "inner")
-    return df.select(
+    return placed_transactions(flagged, types, branches).select(
         "TransactionID",
         "TransactionDate",
-        month_key("TransactionDate").alias("AnneeMois"),
+        "AnneeMois",
         "Amount",
         "TypeTransaction",
         "Agence",

@@ -12,8 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import __version__
 from ledgerlens.operators import quality
@@ -23,7 +25,7 @@ from ledgerlens.plans import analytics, cleaning, history, jobs, kpis, measures,
 from ledgerlens.plans.cleaning import CleanTables
 from ledgerlens.sources.raw import RawTables
 from ledgerlens.sources.schemas import RAW_TABLES
-from ledgerlens.sources.sinks import storage_root, table_sink, table_source
+from ledgerlens.sources.sinks import current_version, storage_root, table_sink, table_source
 from ledgerlens.session import checkpoint_dir
 
 
@@ -55,6 +57,12 @@ class _Context:
         return self._memo("fact", lambda: views.vw_fact_transactions(
             self.flagged, self.lookup("transaction_types"), self.clean.branches))
 
+    @property
+    def placed(self) -> DataFrame:
+        """The rows of ``fact`` without scores."""
+        return self._memo("placed", lambda: views.placed_transactions(
+            self.clean.shared_transactions, self.lookup("transaction_types"), self.clean.branches))
+
     @property
     def customer_360(self) -> DataFrame:
         return self._memo("c360", lambda: views.vw_dim_customer_360(
@@ -80,9 +88,13 @@ class _Context:
 
 
 def _materialize(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
-    """Write a shared intermediate once to the checkpoint folder and cut its lineage."""
-    checkpoint_dir(spark, run_root(spark, data_dir))
-    return df.checkpoint(eager=True)
+    """Write a shared intermediate once to the checkpoint folder and cut its lineage.
+
+    It is stored by columns, so every plan that reads it takes only those it needs.
+    """
+    path = os.path.join(checkpoint_dir(spark, run_root(spark, data_dir)), f"shared-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_root(spark: SparkSession, data_dir: str) -> str:
@@ -360,12 +372,12 @@ def transaction_measures_by_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def amount_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _Context(spark, data_dir)
-    return measures.amount_month_over_month(c.fact, c.dim_date)
+    return measures.amount_month_over_month(c.placed, c.dim_date)
 
 
 def amount_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _Context(spark, data_dir)
-    return measures.amount_ytd(c.fact, c.dim_date)
+    return measures.amount_ytd(c.placed, c.dim_date)
 
 
 def slice_by_branch_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +390,7 @@ def slice_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures.activity_heatmap(_Context(spark, data_dir).fact)
+    return measures.activity_heatmap(_Context(spark, data_dir).placed)
 
 
 def customer_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +438,7 @@ def account_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_type_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.branch_type_month_rollup(_Context(spark, data_dir).fact)
+    return analytics.branch_type_month_rollup(_Context(spark, data_dir).placed)
 
 
 def branch_activity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,11 +508,20 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     """(output folder, progress folder) of a streaming job over ``data_dir``.
 
     Progress is kept inside the output folder, so outputs and progress always
-    belong together (removing one removes both); the folder name carries the
-    library version, so a new version never resumes another version's state.
+    belong together (removing one removes both). The job goes on from them when files were only
+    added to the feed. Once a file that it has read is gone or changed, or the accounts are, or
+    the library has another version, it starts afresh in a new folder.
     """
-    root = os.path.join(run_root(spark, data_dir), "streams", f"{name}-v{__version__}")
-    return root, os.path.join(root, "_progress")
+    root, log = run_root(spark, data_dir), f"stream_inputs/{name}-v{__version__}"
+    files = jobs.input_files(spark, data_dir, ["bank_transactions", "accounts", "customers"])
+    folder = None
+    if current_version(spark, log, root):
+        seen = table_source(spark, log, root)
+        if not seen.select(files.columns).exceptAll(files).limit(1).count():
+            folder = seen.first()["state"]
+    folder = folder or os.path.join(root, "streams", f"{name}-{uuid.uuid4().hex}")
+    table_sink(files.withColumn("state", F.lit(folder)).coalesce(1), log, root)
+    return folder, os.path.join(folder, "_progress")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

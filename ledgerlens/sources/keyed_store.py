@@ -97,7 +97,9 @@ class KeyedStore:
         winners = keep_first(merged, [self.key], self.order_by)
         new_version = version + 1
         folder = os.path.join(self.path, "data", f"v{new_version:08d}-{uuid.uuid4().hex}")
-        winners.repartition("store_bucket").write.partitionBy("store_bucket").parquet(folder)
+        # Several tasks write each bucket, so a merge is not held up by their number.
+        parts = max(2, 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        winners.repartition("store_bucket", F.pmod(F.xxhash64(F.lit(parts), self.key), F.lit(parts))).write.partitionBy("store_bucket").parquet(folder)
         entries = self.spark.createDataFrame(
             [(new_version, b, os.path.join(folder, f"store_bucket={b}"), self.buckets) for b in touched], LOG_SCHEMA
         )

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str, has_output: boo
     query.awaitTermination()
 
 
+def _touched_keys(store: KeyedStore, cleaned: DataFrame, keys: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """The ``keys`` of a batch's rows, and of the stored rows that they will replace.
+
+    An earlier line can move a transaction to another account or month; what it leaves must be recounted
+    too. The keys are kept in ``path`` before the merge, since a repeated batch no longer finds the replaced rows.
+    """
+    found, stored = keys(cleaned), store.read()
+    if stored is not None:
+        found = found.unionByName(keys(stored.join(cleaned.select("TransactionID"), "TransactionID", "left_semi")))
+    found.distinct().write.mode("append").parquet(path)
+    return cleaned.sparkSession.read.parquet(path).distinct()
+
+
 def stream_clean_transactions(
     spark: SparkSession, stream: DataFrame, accounts: DataFrame, store_path: str, checkpoint: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
@@ -109,14 +123,14 @@ def stream_burst_alerts(
     def bucket(ts_col: str):
         return F.floor(epoch_micros(ts_col) / F.lit(width))
 
+    def hours(rows: DataFrame) -> DataFrame:
+        dated = rows.filter(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull())
+        return dated.select("AccountOriginID", bucket("TransactionDate").alias("b"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_batch(batch, accounts)
+        touched = _touched_keys(store, cleaned, hours, os.path.join(root, "touched", str(batch_id)))
         store.merge(cleaned)
-        touched = (
-            cleaned.filter(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull())
-            .select("AccountOriginID", bucket("TransactionDate").alias("b"))
-            .distinct()
-        )
         # A new row changes counts in its own bucket and the next one; counting
         # those needs the bucket before them as context.
         affected = touched.select("AccountOriginID", F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("b")).distinct()
@@ -127,7 +141,11 @@ def stream_burst_alerts(
         window_rows = rows.join(context, ["AccountOriginID", "b"], "left_semi")
         counted = rows_in_trailing_window(window_rows.drop("b"), minutes=minutes, out="rows_in_hour")
         counted = counted.withColumn("b", bucket("TransactionDate")).join(affected, ["AccountOriginID", "b"], "left_semi")
-        alerts.merge(counted.drop("b").withColumn("batch_id", F.lit(batch_id).cast("long")))
+        # A row that has lost its account or time is in no window any more; an empty count replaces its former one.
+        placed = F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
+        lost = store.read().filter(~placed).join(cleaned.select("TransactionID"), "TransactionID", "left_semi")
+        lost = lost.select("TransactionID", "AccountOriginID", "TransactionDate", F.lit(None).cast("long").alias("rows_in_hour"))
+        alerts.merge(counted.select(*lost.columns).unionByName(lost).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     _run(stream, handle, checkpoint, "burst_alerts_stream", store.read() is not None)
     current = alerts.read()
@@ -149,13 +167,17 @@ def stream_monthly_transactions(
     store = cleaned_transactions_store(spark, os.path.join(root, "clean"))
     months = KeyedStore(spark, os.path.join(root, "months"), key="mois", order_by=[F.col("batch_id").desc()], buckets=4)
 
+    def month_of(rows: DataFrame) -> DataFrame:
+        return rows.filter(F.col("TransactionDate").isNotNull()).select(month_key("TransactionDate").alias("mois"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_batch(batch, accounts)
+        touched = _touched_keys(store, cleaned, month_of, os.path.join(root, "touched", str(batch_id)))
         store.merge(cleaned)
-        touched = cleaned.filter(F.col("TransactionDate").isNotNull()).select(month_key("TransactionDate").alias("mois")).distinct()
         dated = store.read().filter(F.col("TransactionDate").isNotNull()).withColumn("mois", month_key("TransactionDate"))
-        agg = dated.join(touched, "mois", "left_semi").groupBy("mois").agg(
-            F.count(F.lit(1)).alias("nb_transactions"), F.sum("Amount").alias("_sum"), F.count("Amount").alias("_n")
+        # A month that lost its last row gets a count of 0, which replaces its former figures.
+        agg = touched.join(dated, "mois", "left").groupBy("mois").agg(
+            F.count("TransactionID").alias("nb_transactions"), F.sum("Amount").alias("_sum"), F.count("Amount").alias("_n")
         )
         out = agg.select(
             "mois", "nb_transactions",
@@ -171,4 +193,4 @@ def stream_monthly_transactions(
         return spark.createDataFrame(
             [], "mois string, nb_transactions long, montant_total decimal(38,2), montant_moyen decimal(38,2)"
         )
-    return current.select("mois", "nb_transactions", "montant_total", "montant_moyen")
+    return current.filter(F.col("nb_transactions") > 0).select("mois", "nb_transactions", "montant_total", "montant_moyen")

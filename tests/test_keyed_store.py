@@ -12,3 +12,14 @@ def test_a_store_opens_only_with_the_bucket_count_it_was_written_with(spark, tmp
     again = KeyedStore(spark, path, "k", ["line"], buckets=2)
     again.merge(later)
     assert {tuple(r) for r in again.read().select("k", "line").collect()} == {(1, 1), (5, 1), (9, 3)}
+
+
+def test_more_tasks_than_buckets_write_a_merge(spark, tmp_path):
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge_small, "false")
+    try:
+        store = KeyedStore(spark, str(tmp_path / "store"), "k", ["line"], buckets=2)
+        store.merge(spark.range(1000).selectExpr("id k", "id line"))
+    finally:
+        spark.conf.set(merge_small, "true")
+    assert store.read().count() == 1000 and len(store.read().inputFiles()) > 2

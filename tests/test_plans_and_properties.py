@@ -39,6 +39,13 @@ def test_scoring_windows_are_partitioned(spark, small_dir):
     assert windows and all(spec.strip() for spec in windows)
 
 
+@pytest.mark.parametrize("name", ["amount_month_over_month", "amount_ytd", "activity_heatmap", "branch_type_month_rollup"])
+def test_reports_without_scores_compute_none(spark, small_dir, name):
+    plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    for scoring in ("stddev", "percentile", "approx", "amount_count", "origin_balance", "_rows_in_window"):
+        assert scoring not in plan
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(queries.kpi_new_accounts_monthly(spark, small_dir))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)

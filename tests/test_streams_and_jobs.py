@@ -70,6 +70,37 @@ def test_stream_bursts_and_months_equal_batch(spark, small_dir, feed_dir):
     assert _rows(months) == _rows(queries.kpi_monthly_transactions(spark, small_dir))
 
 
+def test_rows_replaced_by_an_earlier_line_are_recounted(spark, small_dir):
+    """Lines made up for the test: the second file delivers earlier lines, which move payments to other accounts and months."""
+    accounts = CleanTables(RawTables(spark, small_dir)).accounts
+    feed = tempfile.mkdtemp(prefix="late-")
+    columns = "TransactionID long, AccountOriginID long, AccountDestinationID long, TransactionTypeID long, Amount string, TransactionDate string, BranchID long, Description string, SourceLine long"
+    burst = [(i, 1, 2, 1, "10", f"2024-05-01 10:{i:02d}:00", 1, "x", 100 + i) for i in range(8)] + [(50, 1, 2, 1, "7", "2024-02-01", 1, "x", 150)]
+    moved = [(3, 9, 2, 1, "10", "2024-06-01 10:00:00", 1, "x", 1), (7, 1, 2, 1, "10", "soon", 1, "x", 2), (50, 1, 2, 1, "7", "2024-06-02", 1, "x", 3)]
+    for name, rows in (("a", burst), ("b", moved)):
+        part = os.path.join(tempfile.mkdtemp(prefix="part-"), name)
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(part)
+        os.link(next(e.path for e in os.scandir(part) if e.name.endswith(".parquet")), os.path.join(feed, f"{name}.parquet"))
+        root = os.path.join(feed, "_out")
+        alerts = st.stream_burst_alerts(spark, st.raw_transaction_stream(spark, feed), accounts, os.path.join(root, "b"), os.path.join(root, "bc"))
+        months = st.stream_monthly_transactions(spark, st.raw_transaction_stream(spark, feed), accounts, os.path.join(root, "m"), os.path.join(root, "mc"))
+        found = {r.TransactionID for r in alerts.collect()}, {r.mois: r.nb_transactions for r in months.collect()}
+        assert found == {"a": ({5, 6, 7}, {"2024-05": 8, "2024-02": 1}), "b": ({6}, {"2024-05": 6, "2024-06": 2})}[name]
+
+
+def test_streams_follow_a_replaced_extract(spark, small_dir):
+    data = tempfile.mkdtemp(prefix="extract-")
+    raw = RawTables(spark, small_dir)
+    for name in ("accounts", "customers"):
+        raw[name].write.parquet(os.path.join(data, f"{name}.parquet"))
+    for rows in (raw.bank_transactions, raw.bank_transactions.filter("SourceLine <= 1500")):
+        rows.write.mode("overwrite").parquet(os.path.join(data, "bank_transactions.parquet"))
+        for name, batch in (("stream_monthly_transactions", "kpi_monthly_transactions"), ("stream_clean_transactions", "clean_transactions")):
+            assert _rows(getattr(queries, name)(spark, data)) == _rows(getattr(queries, batch)(spark, data))
+        folder = queries._stream_dirs(spark, data, "monthly_transactions")
+        assert queries._stream_dirs(spark, data, "monthly_transactions") == folder  # unchanged files: progress is kept
+
+
 def test_upsert_equals_full_clean_whatever_the_split(spark, small_dir):
     raw = RawTables(spark, small_dir)
     accounts = CleanTables(raw).accounts
