@@ -1,18 +1,23 @@
 """The main text of web pages, without what the site repeats around it.
 
-Menus, adverts and the like are known by their element or its class. What is
+Menus, adverts and the like are known by their element or by the name of its class. A name that only
+hints at them counts if the element also consists mostly of links. What is
 left of a site's template has no such name but recurs: every block element is
 hashed with all it contains, Spark counts the hashes for each host, and those
 found on many of its pages are deleted. Copies of a page, such as print views,
 count as one page. Paragraphs and headings of a marked
 article are its own words and stay, however often they recur; so does any element
-that holds most of its page's text.
+that holds most of its page's text. Where marked articles hold only a small part of the running text, as
+teasers do, the element around most of that text is the article instead.
+
+Pages are walked in passes over a flat list of their elements, so nesting of any depth is no problem.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,7 +39,11 @@ MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-# Words that say where or how such a part stands; any other, as in has-sidebar or no-comments, speaks of something else.
+# Of these, the words that speak of nothing else, whatever stands beside them, as in user-comments or ad-slot,
+CERTAIN = frozenset("ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments cookie cookies disqus navbar newsletter popup sidebar sponsored subscribe".split())
+# unless one of these says that the element only has or lacks such a part.
+ABOUT = frozenset("closed disabled has hide no off open show with without".split())
+# Words that say where or how such a part stands; with any other, as in social-policy, a name is no more than a hint.
 BESIDE = frozenset(
     "area bar block bottom box button buttons container content global header inner item items left link links list main page post posts primary "
     "right secondary section site top wrap wrapper".split()
@@ -55,41 +64,53 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""
 MARK = re.compile(r"[a-z]+")
 
 
-@dataclass
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element with its place in the page, and its text runs and children in order."""
+    """An element with its text runs and children in order.
+
+    ``chars`` counts the characters of its text without white space, ``linked`` those in links and ``running`` those
+    outside links and outside dropped elements.
+    """
 
     name: str
-    start: int
+    tag: str
+    parent: Element | None
     marked: bool = False
-    end: int = 0
+    hinted: bool = False
+    skipped: bool = False
     parts: list = field(default_factory=list)
-
-
-def is_marked(attributes: str) -> bool:
-    names = (set(MARK.findall(name)) for value in ATTRIBUTE.findall(attributes) for name in value.lower().split())
-    return any(not MARKS.isdisjoint(words) and words <= MARKS | BESIDE for words in names)
-
-
-def holds_something(x: Element) -> bool:
-    return any(p.strip() if isinstance(p, str) else True for p in x.parts)
-
-
-def tree(page: str) -> Element:
-    """The page as nested elements; unclosed ones end with their parent, and paragraphs at the next block.
-
-    A marked element that holds the page's article counts as unmarked. Of several
-    articles, those outside marked elements are the page's own; the others are
-    comments or teasers.
-    """
-    root = Element("", 0)
-    stack, at = [root], 0
-    articles: list[tuple[Element, list[Element]]] = []
-
-    def close(depth: int, end: int) -> None:
-        for x in stack[depth:]:
-            x.end = end
-        del stack[depth:]
+    chars: int = 0
+    linked: int = 0
+    running: int = 0
+    holds: bool = False
+    beneath: bool = False
+    hash: int = 0
+
+
+def marks(attributes: str) -> tuple[bool, bool]:
+    """Whether the names of an element tell, and whether they hint, that it stands around the article."""
+    told = hinted = False
+    for value in ATTRIBUTE.findall(attributes):
+        for name in value.lower().split():
+            words = set(MARK.findall(name))
+            if not MARKS.isdisjoint(words) or not CERTAIN.isdisjoint(words):
+                told |= words <= MARKS | BESIDE or (not CERTAIN.isdisjoint(words) and ABOUT.isdisjoint(words))
+                hinted |= ABOUT.isdisjoint(words)
+    return told, hinted
+
+
+def elements(page: str) -> list[Element]:
+    """The page's elements in order, the first around all others; unclosed ones end with their parent, and paragraphs at the next block."""
+    root = Element("", "", None)
+    out, stack, at = [root], [root], 0
+    opened: Counter[str] = Counter()
+    blocks: list[int] = []  # places of blocks in the stack
+
+    def close_to(depth: int) -> None:
+        while len(stack) > depth:
+            opened[stack.pop().name] -= 1
+            if blocks and blocks[-1] == len(stack):
+                blocks.pop()
 
     for m in TAG.finditer(page):
         if m.start() > at:
@@ -99,90 +120,139 @@ def tree(page: str) -> Element:
         if not name:
             continue
         if slash:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            if depth:
-                close(depth, at)
+            if opened[name]:
+                while stack[-1].name != name:
+                    close_to(len(stack) - 1)
+                close_to(len(stack) - 1)
             continue
-        if name in BLOCKS:
-            open_text = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name in BLOCKS), 0)
-            if stack[open_text].name in HEADINGS:
-                close(open_text, m.start())
-        one = Element(name, m.start(), name not in WHOLE and bool(attributes) and is_marked(attributes))
+        if name in BLOCKS and blocks and stack[blocks[-1]].name in HEADINGS:
+            close_to(blocks[-1])
+        told, hinted = marks(attributes) if attributes and name not in WHOLE else (False, False)
+        one = Element(name, m[0], stack[-1], told, hinted)
         stack[-1].parts.append(one)
-        if name == "main":
-            for x in stack:
-                x.marked = False
-        elif name == "article" and not any(x.name in SKIPPED for x in stack):
-            if one.marked and not any(x.name == "article" or x.marked for x in stack):
-                one.marked = False
-            articles.append((one, [x for x in [*stack, one] if x.marked]))
-        if name in VOID or attributes.endswith("/"):
-            one.end = at
-        else:
+        out.append(one)
+        if name not in VOID and not attributes.endswith("/"):
+            if name in BLOCKS:
+                blocks.append(len(stack))
+            opened[name] += 1
             stack.append(one)
     if at < len(page):
         stack[-1].parts.append(page[at:])
-    close(0, len(page))
-    if not any(holds_something(x) and not any(y.marked for y in around) for x, around in articles):
-        for _, around in articles:
-            for x in around:
+    return out
+
+
+def tree(page: str) -> Element:
+    """The root of the page, with every element measured, hashed and judged.
+
+    A marked element that holds the page's article counts as unmarked. Of several
+    articles, those outside marked elements are the page's own; the others are
+    comments or teasers.
+    """
+    found = elements(page)
+    for x in found[1:]:
+        x.skipped = x.parent.skipped or x.parent.name in SKIPPED
+    holds_main: set[int] = set()
+    for x in reversed(found):  # every element comes before its parent
+        digest = xxhash.xxh3_64(x.tag.encode("utf-8", "replace"))
+        for part in x.parts:
+            if isinstance(part, str):
+                x.chars += len("".join(part.split()))
+                digest.update(part.encode("utf-8", "replace"))
+            else:
+                x.chars, x.linked = x.chars + part.chars, x.linked + part.linked
+                x.holds |= part.holds or (part.name == "article" and not part.skipped and part.name not in SKIPPED)
+                digest.update(part.hash.to_bytes(8, "little"))
+                if part.name == "main" or id(part) in holds_main:
+                    holds_main.add(id(x))
+        x.hash = digest.intdigest() >> 1
+        if x.name == "a":
+            x.linked = x.chars
+        x.marked |= x.hinted and 0 < x.chars <= 2 * x.linked
+    own = False
+    inside: set[int] = set()  # elements in an article
+    for x in found[1:]:
+        x.beneath = x.parent.beneath or x.parent.marked
+        if x.parent.name == "article" or id(x.parent) in inside:
+            inside.add(id(x))
+        if id(x) in holds_main or (x.name == "article" and not x.beneath and id(x) not in inside):
+            x.marked = False
+        own |= x.name == "article" and not x.skipped and x.chars > 0 and not (x.beneath or x.marked)
+    if not own:
+        for x in found:
+            if x.holds or (x.name == "article" and not x.skipped):
                 x.marked = False
-    return root
+    for x in reversed(found):
+        text = sum(len("".join(part.split())) if isinstance(part, str) else 0 if dropped(part, True) else part.running for part in x.parts)
+        x.running = 0 if x.name == "a" else text
+    return found[0]
 
 
 def dropped(x: Element, inside: bool) -> bool:
     return x.name in SKIPPED or x.marked or (x.name == "header" and not inside)
 
 
-def regions(x: Element) -> Iterator[Element]:
+def regions(root: Element) -> list[Element]:
     """The outermost elements that the page marks as its article."""
-    for part in x.parts:
-        if isinstance(part, Element) and not dropped(part, False):
-            if part.name in ARTICLE:
-                yield part
-            else:
-                yield from regions(part)
-
-
-def blocks(x: Element, page: str, template: set[int], inside: bool, out: list[list[str]]) -> None:
-    """Collect the text of each block below ``x``; elements whose hash is in ``template`` are left out."""
-    for part in x.parts:
-        if isinstance(part, str):
-            out[-1].append(part)
+    out, todo = [], [root]
+    while todo:
+        x = todo.pop()
+        if x.name in ARTICLE:
+            if x.chars:
+                out.append(x)
+        else:
+            todo += [part for part in reversed(x.parts) if isinstance(part, Element) and not dropped(part, False)]
+    return out
+
+
+def blocks(top: Element, template: set[int], inside: bool) -> Iterator[list[str]]:
+    """The text runs of each block below ``top``; elements whose hash is in ``template`` are left out."""
+    text: list[str] = []
+    todo = [iter(top.parts)]
+    ends = [True]
+    while todo:
+        part = next(todo[-1], None)
+        if part is None:
+            todo.pop()
+            if ends.pop():
+                yield text
+                text = []
+        elif isinstance(part, str):
+            text.append(part)
         elif part.name in VOID:
-            out.append([]) if part.name == "hr" else out[-1].append(" ")
+            text.append(" ")
+            if part.name == "hr":
+                yield text
+                text = []
         elif not dropped(part, inside):
-            if template and part.name in BLOCKS and content_hash(part, page) in template:
-                out.append([])
-                continue
-            own = part.name in BLOCKS
-            if own:
-                out.append([])
+            block = part.name in BLOCKS
+            if block:
+                yield text
+                text = []
             elif part.name in ("td", "th"):
-                out[-1].append(" ")
-            blocks(part, page, template, inside, out)
-            if own:
-                out.append([])
-
-
-def content_hash(x: Element, page: str) -> int:
-    return xxhash.xxh3_64_intdigest(page[x.start : x.end].encode("utf-8", "replace")) >> 1
+                text.append(" ")
+            if not (block and part.hash in template):
+                todo.append(iter(part.parts))
+                ends.append(block)
 
 
 def main_parts(page: str) -> tuple[list[Element], bool]:
+    """The elements that hold the article, and whether the page marks them as such."""
     root = tree(page)
-    found = [x for x in regions(root) if holds_something(x)]
-    return (found, True) if found else ([root], False)
+    found = regions(root)
+    if not found:
+        return [root], False
+    if 2 * sum(x.running for x in found) >= root.running:
+        return found, True
+    x = root
+    while inner := next((p for p in x.parts if isinstance(p, Element) and p.name not in HEADINGS and not dropped(p, False) and 5 * p.running >= 4 * root.running), None):
+        x = inner
+    return [x], False
 
 
 def main_text(page: str | None, template: set[int] = frozenset()) -> str:
     """The article's blocks, one a line, with references decoded and white space evened out."""
-    page, lines = page or "", []
-    parts, inside = main_parts(page)
-    for x in parts:
-        out: list[list[str]] = [[]]
-        blocks(x, page, template, inside, out)
-        lines += [" ".join(html.unescape("".join(b)).split()) for b in out if b]
+    parts, inside = main_parts(page or "")
+    lines = (" ".join(html.unescape("".join(text)).split()) for x in parts for text in blocks(x, template, inside))
     return "\n".join(x for x in lines if x)
 
 
@@ -190,19 +260,15 @@ def candidates(page: str) -> tuple[set[int], int]:
     """Hashes of the elements that could belong to a template, and one of all the page's words."""
     parts, inside = main_parts(page)
     kinds, found, text = CONTAINERS if inside else BLOCKS, set(), []
-    total = sum(x.end - x.start for x in parts)
-
-    def walk(x: Element) -> None:
-        for part in x.parts:
-            if isinstance(part, str):
-                text.append(part)
-            elif not dropped(part, inside):
-                if part.name in kinds and 2 * (part.end - part.start) < total:
-                    found.add(content_hash(part, page))
-                walk(part)
-
-    for x in parts:
-        walk(x)
+    total, todo = sum(x.chars for x in parts), parts[::-1]
+    while todo:
+        x = todo.pop()
+        if isinstance(x, str):
+            text.append(x)
+            continue
+        if x not in parts and x.name in kinds and 0 < 2 * x.chars < total:
+            found.add(x.hash)
+        todo += [part for part in reversed(x.parts) if isinstance(part, str) or not dropped(part, inside)]
     return found, xxhash.xxh3_64_intdigest(" ".join(" ".join(text).split()).encode("utf-8", "replace")) >> 1
 
 

@@ -60,3 +60,28 @@ def test_a_notice_of_one_section_of_a_large_site_is_removed(spark):
 
 def test_no_pages(spark):
     assert html_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_nesting_of_any_depth():
+    n = 100_000
+    assert html_text.main_text("<div>" * n + "<p>Deep story" + "</div>" * n) == "Deep story"
+    assert html_text.main_text("<p>Top" + "<b>" * n + "deep" + "</i></p>" * n) == "Topdeep"
+    assert len(html_text.candidates("<section>x" * 2000)[0]) > 900
+
+
+def test_a_teaser_is_not_the_article():
+    story = "<p>" + "The long story goes on. " * 20 + "</p>"
+    page = f'<body><div><article><h2>Read this too</h2><p>A teaser.</p></article></div><div id="story">{story}<p>The end.</p></div></body>'
+    assert html_text.main_text(page) == ("The long story goes on. " * 20).strip() + "\nThe end."
+
+
+def test_names_that_tell_and_names_that_hint():
+    """Class names as sites use them; what they hold is made up for the test."""
+    article = lambda name, inner: f'<article><p>Story</p><div class="{name}">{inner}</div></article>'
+    for name in "user-comments reader-comments disqus_thread ad-slot google-ad cookie-consent newsletter-signup article-comments-list".split():
+        assert html_text.main_text(article(name, "<p>Not the story</p>")) == "Story", name
+    for name in "no-comments has-sidebar social-policy share-price".split():
+        assert html_text.main_text(article(name, "<p>More of it</p>")) == "Story\nMore of it", name
+    links = "<ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+    assert html_text.main_text(article("related-stories", links)) == "Story"
+    assert html_text.main_text(article("further-reading", links)) == "Story\nOne\nTwo"
