@@ -7,7 +7,7 @@ emptiest of the other, until one partition is left.
 
 Differencing works on partial partitions as well as on single groups, so Spark
 runs it in blocks of bounded size and then combines the blocks' results in the
-same way.
+same way. A group too large for a mean shard gets one of its own, and the others are balanced over the rest.
 """
 
 from __future__ import annotations
@@ -93,6 +93,20 @@ def balanced_groups(groups: DataFrame, shards: int) -> DataFrame:
     return dealt.join(final, ["block", "part"]).select("key", "shard")
 
 
+def own_shards(groups: DataFrame, shards: int) -> list[int]:
+    """The keys of those ``groups`` (``key, bytes``) that outweigh what a shard would hold without them, largest first.
+
+    They are fewer than the shards, so only that many groups are looked at.
+    """
+    left, out = groups.agg(F.sum("bytes")).first()[0] or 0, []
+    for key, size in groups.orderBy(F.desc("bytes"), "key").limit(shards).select("key", "bytes").collect():
+        if size * (shards - len(out)) <= left:
+            break
+        out.append(key)
+        left -= size
+    return out
+
+
 def slots(docs: DataFrame, by: str, order: str) -> DataFrame:
     """Adds ``slot``: gapless numbers from 0 within each value of ``by``, counted in chunks of bounded size."""
     chunks = -(-docs.count() // SLOTS) or 1
@@ -111,22 +125,18 @@ def text_size(text: Column) -> Column:
 def byte_balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (``doc_id, text``).
 
-    Equal texts share a shard. Only where the copies of one text outweigh a whole
-    mean shard are they split, into eighths of a shard. A null text counts as empty.
+    Equal texts share a shard, always. Where the copies of one text outweigh a mean shard, they
+    have a shard to themselves, which is then the larger one, and the others stay even. A null text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = docs.select("doc_id", text_size(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("_text"))
     sized = stored(sized, "shard-sizes")
-    key = F.xxhash64("_text", "text_crc32", "size")
-    mean = (sized.agg(F.sum("size")).first()[0] or 0) / shards
-    groups = sized.groupBy(key.alias("key")).agg(F.sum("size").alias("bytes"))
-    heavy = {r.key: -int(-8 * r.bytes // mean) for r in groups.where(F.col("bytes") > mean).collect()}  # fewer than there are shards
-    part = F.lit(0)
-    for one, parts in heavy.items():
-        part = F.when(key == one, F.pmod(F.xxhash64("doc_id"), F.lit(parts)) + 1).otherwise(part)
-    keyed = sized.withColumn("key", F.when(part == 0, key).otherwise(F.xxhash64(key, part))).drop("_text")
-    dealt = balanced_groups(keyed.groupBy("key").agg(F.sum("size").alias("bytes")), shards)
-    return slots(keyed.join(dealt, "key").drop("key"), "shard", "doc_id")
+    keyed = sized.select("doc_id", "size", "text_crc32", F.xxhash64("_text", "text_crc32", "size").alias("key"))
+    groups = stored(keyed.groupBy("key").agg(F.sum("size").alias("bytes")), "shard-groups")
+    alone = own_shards(groups, shards)
+    single = groups.where(F.col("key").isin(alone)).select("key", (F.array_position(F.array(*map(F.lit, alone)), F.col("key")) - 1).alias("shard")) if alone else None
+    dealt = balanced_groups(groups.where(~F.col("key").isin(alone)), shards - len(alone)).select("key", (F.col("shard") + len(alone)).alias("shard"))
+    return slots(keyed.join(dealt.unionByName(single) if alone else dealt, "key").drop("key"), "shard", "doc_id")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,14 @@ def test_bytes_are_even_and_copies_stay_together(spark, monkeypatch):
     assert all(where[i] == where[700 + i] for i in range(50))
 
 
-def test_copies_that_outweigh_a_shard_are_split(spark):
-    docs = [(i, "x" * 100, "x") for i in range(600)] + [(600 + i, "y" * i, "x") for i in range(60)]
-    total = check(sharding.byte_balanced_shards(spark.createDataFrame(docs, SCHEMA), 4).collect(), docs, 4)
-    assert max(total) < 1.2 * min(total)
+def test_copies_that_outweigh_a_shard_have_one_to_themselves(spark):
+    docs = [(i, "x" * 100, "x") for i in range(600)] + [(600 + i, "y" * i, "x") for i in range(60)] + [(700 + i, "z" * 200, "x") for i in range(9)]
+    rows = sharding.byte_balanced_shards(spark.createDataFrame(docs, SCHEMA), 5).collect()
+    total = check(rows, docs, 5)
+    where = {r.doc_id: r.shard for r in rows}
+    assert len({where[i] for i in range(600)}) == len({where[i] for i in range(700, 709)}) == 1
+    assert sorted(total)[-1] == 600 * 108 and sorted(total)[-2] == 9 * 208
+    assert sorted(total)[2] - sorted(total)[0] <= 8
 
 
 def test_differencing_is_no_worse_than_greedy():
