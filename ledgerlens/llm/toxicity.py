@@ -35,7 +35,6 @@ GAP = 0.05
 PRIOR = 500.0
 ERRORS = 3.0
 LEAST_ODDS = 0.7
-MAX_TERMS = 50_000
 TRAINING_ROWS = 20_000
 CACHED_WORDS = 200_000
 
@@ -53,7 +52,7 @@ def terms(text: Column) -> Column:
 def log_odds(labelled: DataFrame) -> list[tuple[str, float]]:
     """The terms that mark toxic text, with their log-odds.
 
-    ``labelled`` has ``text`` and ``toxic``. At most ``MAX_TERMS`` rows reach the driver.
+    ``labelled`` has ``text`` and ``toxic``. The number of labelled rows bounds theirs.
     """
     counts = (
         labelled.select("toxic", F.explode(terms(F.col("text"))).alias("term"))
@@ -70,7 +69,7 @@ def log_odds(labelled: DataFrame) -> list[tuple[str, float]]:
     odds = F.log(a / (n[0] + PRIOR - a)) - F.log(b / (n[1] + PRIOR - b))
     weight = odds - ERRORS * F.sqrt(1 / a + 1 / b) - LEAST_ODDS
     marked = counts.where("a >= 5").select("term", odds.alias("odds"), weight.alias("weight")).where("weight > 0")
-    return [(r.term, r.odds) for r in marked.orderBy(F.desc("weight"), "term").limit(MAX_TERMS).collect()]
+    return [(r.term, r.odds) for r in marked.orderBy(F.desc("weight"), "term").collect()]
 
 
 def segments(at: list[int], gain: list[float], gap: float = GAP) -> list[tuple[int, int, float]]:
@@ -79,24 +78,25 @@ def segments(at: list[int], gain: list[float], gap: float = GAP) -> list[tuple[i
     ``at`` and ``gain`` give the positions and scores of the lexicon words; each
     word between them costs ``gap``. Segments are kept on a stack with the
     running totals at their two ends; a new one merges with an earlier one when
-    that makes both larger.
+    that makes both larger. Each remembers the last one before it that starts at a
+    lower total, so the search for it skips all between, and the scan takes linear time.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for i, g in zip(at, gain):
         left = total - gap * (i - before - 1)
         total, before = left + g, i
-        first, right = i, total
-        while found:
-            k = len(found) - 1
+        first, right, k = i, total, len(found) - 1
+        while True:
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= right:
                 break
-            first, left = found[k][0], found[k][2]
+            first, left, lower = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((first, i, left, right))
-    return [(a, b, right - left) for a, b, left, right in found]
+            k = lower
+        found.append((first, i, left, right, k))
+    return [(a, b, right - left) for a, b, left, right, _ in found]
 
 
 @dataclass

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -52,3 +53,14 @@ def test_odd_rows_and_missing_classes(spark, odd_texts):
     assert toxicity.fit(docs.withColumn("toxic", F.lit(0))).lexicon == {}
     assert toxicity.fit(docs.withColumn("toxic", F.lit(None).cast("int"))).lexicon == {}
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_scattered_hits_take_linear_time():
+    """Hits that never merge, the worst case for a search through all earlier segments."""
+
+    def seconds(n):
+        began = time.process_time()
+        assert len(toxicity.segments(list(range(0, 100 * n, 100)), [1.0] * n, gap=0.05)) == n
+        return time.process_time() - began
+
+    assert seconds(200_000) < 10  # a quadratic search would take over half an hour
