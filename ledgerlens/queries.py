@@ -21,7 +21,7 @@ from ledgerlens import __version__
 from ledgerlens.operators import quality
 from ledgerlens.operators.quality import reference_check
 from ledgerlens.operators.risk import EQUAL_WEIGHTS_CONFIG
-from ledgerlens.plans import analytics, cleaning, history, jobs, kpis, measures, scoring, star, views
+from ledgerlens.plans import analytics, behavior, cleaning, history, jobs, kpis, measures, periods, scoring, star, views
 from ledgerlens.plans.cleaning import CleanTables
 from ledgerlens.sources.raw import RawTables
 from ledgerlens.sources.schemas import RAW_TABLES
@@ -237,6 +237,11 @@ def score_transactions_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.score_transactions_at_time(c.flagged, c.account_states, c.lookup("account_statuses"))
 
 
+def portfolio_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    return history.portfolio_month_end(c.account_states, c.lookup("account_statuses"))
+
+
 def rule_combination_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rule_combination_summary(_Context(spark, data_dir).flagged)
 
@@ -476,6 +481,21 @@ def approx_distinct_accounts_by_month(spark: SparkSession, data_dir: str) -> Dat
     return analytics.approx_distinct_accounts_by_month(_Context(spark, data_dir).clean.transactions)
 
 
+def activity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary per day and branch as ``daily_activity`` (replacing it), and answer every period from it."""
+    root = run_root(spark, data_dir)
+    table_sink(periods.daily_activity(_Context(spark, data_dir).clean.transactions), "daily_activity", root)
+    return periods.activity_by_period(table_source(spark, "daily_activity", root))
+
+
+def pass_through_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behavior.pass_through_payments(_Context(spark, data_dir).clean.shared_transactions)
+
+
+def transaction_behavior_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return behavior.transaction_behavior_features(_Context(spark, data_dir).clean.shared_transactions)
+
+
 # -------------------------------------------------------------------- jobs
 
 
