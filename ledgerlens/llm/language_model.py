@@ -1,11 +1,12 @@
 """An interpolated, modified Kneser-Ney bigram model of a corpus.
 
-Counting runs in Spark. Map tasks hash words and combine their word pairs into
-sorted arrays; pairs are dealt into buckets by their first word, and each bucket
-is merged and written to the shared folder as sorted hash arrays with counts. A
-second, smaller pass counts for each word how often it occurs and after how many
-different words. Scoring maps those files into memory, so all workers of a
-machine share one copy, and looks up whole batches of pairs by binary search.
+Counting runs in Spark. Map tasks hash words and combine their word pairs; pairs are
+dealt into buckets by a hash of the whole pair, so a frequent word spreads over all of
+them. Each bucket is merged and written to the shared folder as sorted hash arrays with
+counts. A second, smaller pass adds up for each word how often it occurs, after how many
+different words, and what follows it. Scoring maps those files into memory, so all
+workers of a machine share one copy, and looks up whole batches of pairs by binary search.
+A file is found by the number of its bucket, so no list of files is kept anywhere.
 
 Words are known by 48-bit hashes: among a hundred million words about twenty
 pairs are taken for each other.
@@ -66,9 +67,9 @@ def summed(keys: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarra
     return *(k[at] for k in keys), *(np.add.reduceat(v[order], at) if len(at) else v[:0] for v in values)
 
 
-def bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
+def bucket_of(key: np.ndarray, buckets: int, bits: int = BITS) -> np.ndarray:
     """Grows with the key, so sorted keys lie in sorted buckets."""
-    return ((key >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(BITS - 16)).astype(np.int64)
+    return ((key >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def planes(x: np.ndarray, width: int) -> bytes:
@@ -92,7 +93,10 @@ def pair_counts(docs: DataFrame, buckets: int) -> DataFrame:
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         before, word = (np.concatenate(x) for x in zip(*parts))
         before, word, n = summed((before, word), np.ones(len(word), np.uint64))
-        edges = np.searchsorted(bucket_of(before, buckets), np.arange(buckets + 1))
+        bucket = bucket_of(pair_key(before, word), buckets, 64)
+        order = np.argsort(bucket, kind="stable")
+        before, word, n = before[order], word[order], n[order]
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         rows = []
         for b in np.flatnonzero(np.diff(edges)).tolist():
             i, j = edges[b], edges[b + 1]
@@ -116,23 +120,27 @@ def pair_counts(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.select(F.col("text").cast("binary")).mapInArrow(count, BLOBS)
 
 
-def write_arrays(folder: str, arrays: list[np.ndarray]) -> str:
+def write_arrays(folder: str, name: str, arrays: list[np.ndarray]) -> None:
+    """Write a file of arrays after their lengths. It takes its name once it is whole, so a task may run twice."""
     target, root = fs.FileSystem.from_uri(folder)
     target.create_dir(root, recursive=True)
-    path = f"{root}/{uuid.uuid4().hex}.arrays"
+    path = f"{root}/{uuid.uuid4().hex}.part"
     with target.open_output_stream(path, compression=None) as out:
-        for a in arrays:
+        for a in (np.array([len(a) for a in arrays], "<u8"), *arrays):
             out.write(a.tobytes())
-    return path
+    target.move(path, f"{root}/{name}")
 
 
-def mapped(folder: str, path: str) -> memoryview:
-    """The file in memory, shared by all processes that map it.
+def mapped(folder: str, name: str) -> memoryview | None:
+    """The file in memory, shared by all processes that map it; None if there is none.
 
     A file on remote storage is first copied; the copy has no name any more once
     it is mapped, so it vanishes with the process.
     """
-    source, _ = fs.FileSystem.from_uri(folder)
+    source, root = fs.FileSystem.from_uri(folder)
+    path = f"{root}/{name}"
+    if source.get_file_info(path).type == fs.FileType.NotFound:
+        return None
     if isinstance(source, fs.LocalFileSystem):
         with open(path, "rb") as f:
             return memoryview(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ))
@@ -167,8 +175,6 @@ class BigramModel:
 
     folder: str
     buckets: int
-    pairs: dict[int, tuple[str, int, int, int]]
-    words: dict[int, tuple[str, int]]
     tokens: int
     vocabulary: int
     pair_types: int
@@ -177,7 +183,13 @@ class BigramModel:
     word_rest: float
 
 
-MERGED = "bucket long, path string, n long, firsts long, large long, n1 long, n2 long, n3 long, n4 long, target long, words long, data binary"
+PAIRS = ("<u8", "<u8", "<u8", "u1")  # keys; keys and counts of those above 254; all counts up to 255
+WORDS = ("<u8", "<u8", "<u8", "<u4", "<u4", "<u4", "<u4")  # words and their WORD_SUMS
+# How often a word occurs and is followed, after how many different words it occurs, and how many follow it once, twice and more.
+WORD_SUMS = {"times": 6, "followed": 6, "types": 4, "one": 4, "two": 4, "more": 4}  # each with its bytes
+FREQUENCIES = ("n1", "n2", "n3", "n4")
+MERGED = "n1 long, n2 long, n3 long, n4 long, target long, words long, data binary"
+TOTALS = "n1 long, n2 long, n3 long, n4 long, vocabulary long, types long, tokens long"
 
 
 def fit(docs: DataFrame) -> BigramModel:
@@ -187,9 +199,6 @@ def fit(docs: DataFrame) -> BigramModel:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-size // BUCKET_BYTES))
 
-    def row(**x) -> dict:
-        return {name.split()[0]: x.get(name.split()[0]) for name in MERGED.split(", ")}
-
     def merge(found: pa.Table) -> pa.Table:
         parts = []
         for firsts, pairs, data in zip(found["firsts"].to_pylist(), found["pairs"].to_pylist(), found["data"]):
@@ -200,46 +209,51 @@ def fit(docs: DataFrame) -> BigramModel:
             parts.append((np.repeat(out[0], out[1].astype(np.int64)), out[2], out[3]))
         before, word, n = (np.concatenate(x) for x in zip(*parts))
         before, word, n = summed((before, word), n)
-        first, total, one, two, more = summed((before,), n, *((x).astype(np.uint64) for x in (n == 1, n == 2, n > 2)))
         key = pair_key(before, word)
         order = np.argsort(key)
         key, count = key[order], n[order]
         large = count > 254
-        arrays = [key, first, total, key[large], count[large], *(x.astype(np.uint32) for x in (one, two, more)), np.minimum(count, 255).astype(np.uint8)]
-        path = write_arrays(folder, arrays)
-        n1, n2, n3, n4 = of_counts(n)
-        rows = [row(bucket=found["bucket"][0].as_py(), path=path, n=len(key), firsts=len(first), large=int(large.sum()), n1=n1, n2=n2, n3=n3, n4=n4)]
-        word, types, times = summed((word,), np.ones(len(word), np.uint64), n)
+        write_arrays(folder, f"pairs-{found['bucket'][0]}", [key, key[large], count[large], np.minimum(count, 255).astype(np.uint8)])
+        rows = [dict(zip(FREQUENCIES, of_counts(n)))]
+        none, one = np.zeros(len(n), np.uint64), np.ones(len(n), np.uint64)
+        as_first = (none, n, none, *((x).astype(np.uint64) for x in (n == 1, n == 2, n > 2)))
+        as_second = (n, none, one, none, none, none)
+        word, *sums = summed((np.concatenate([before, word]),), *(np.concatenate(x) for x in zip(as_first, as_second)))
         edges = np.searchsorted(bucket_of(word, buckets), np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(edges)).tolist():
             i, j = edges[b], edges[b + 1]
-            data = planes(word[i:j], 6) + planes(types[i:j], 4) + planes(times[i:j], 6)
-            rows.append(row(target=b, words=int(j - i), data=data))
+            data = b"".join(planes(x[i:j], w) for x, w in zip((word, *sums), (6, *WORD_SUMS.values())))
+            rows.append({"target": b, "words": int(j - i), "data": data})
         return pa.Table.from_pylist(rows, schema=arrow_schema(MERGED))
 
     merged = stored(pair_counts(docs, buckets).groupBy("bucket").applyInArrow(merge, MERGED), "language-model-pairs")
-    pairs = merged.where("path is not null").drop("data").collect()  # a row for each bucket
 
     def merge_words(found: pa.Table) -> pa.Table:
         parts = []
         for n, data in zip(found["words"].to_pylist(), found["data"]):
-            view = memoryview(data.as_buffer())
-            parts.append((numbers(view[: 6 * n], n, 6), numbers(view[6 * n : 10 * n], n, 4), numbers(view[10 * n :], n, 6)))
-        word, types, times = summed((np.concatenate([p[0] for p in parts]),), *(np.concatenate([p[i] for p in parts]) for i in (1, 2)))
-        n1, n2, n3, n4 = of_counts(types)
-        path = write_arrays(folder, [word, times, types.astype(np.uint32)])
-        one = row(bucket=found["target"][0].as_py(), path=path, n=len(word), firsts=int(times.sum()), large=int(types.sum()), n1=n1, n2=n2, n3=n3, n4=n4)
-        return pa.Table.from_pylist([one], schema=arrow_schema(MERGED))
-
-    words = merged.where("path is null").select("target", "words", "data").groupBy("target").applyInArrow(merge_words, MERGED).collect()
-    of_pairs = [sum(r[c] for r in pairs) for c in ("n1", "n2", "n3", "n4")]
-    of_words = [sum(r[c] for r in words) for c in ("n1", "n2", "n3", "n4")]
-    vocabulary, types = sum(r.n for r in words), sum(r.large for r in words)
+            view, at, out = memoryview(data.as_buffer()), 0, []
+            for width in (6, *WORD_SUMS.values()):
+                out.append(numbers(view[at : at + n * width], n, width))
+                at += n * width
+            parts.append(out)
+        word, *sums = (np.concatenate(x) for x in zip(*parts))
+        word, *sums = summed((word,), *sums)
+        write_arrays(folder, f"words-{found['target'][0]}", [x.astype(kind) for x, kind in zip((word, *sums), WORDS)])
+        times, _, types = sums[:3]
+        one = dict(zip(FREQUENCIES, of_counts(types)), vocabulary=int(np.count_nonzero(types)), types=int(types.sum()), tokens=int(times.sum()))
+        return pa.Table.from_pylist([one], schema=arrow_schema(TOTALS))
+
+    def total(df: DataFrame) -> dict[str, int]:
+        return {name: n or 0 for name, n in df.agg(*[F.sum(c).alias(c) for c in df.columns]).first().asDict().items()}
+
+    of_pairs = total(merged.select(*FREQUENCIES))
+    words = total(merged.where("target is not null").select("target", "words", "data").groupBy("target").applyInArrow(merge_words, TOTALS))
+    of_words = [words[c] for c in FREQUENCIES]
     cut = discounts(*of_words)
-    taken = cut[1] * of_words[0] + cut[2] * of_words[1] + cut[3] * (vocabulary - of_words[0] - of_words[1])
+    taken = cut[1] * of_words[0] + cut[2] * of_words[1] + cut[3] * (words["vocabulary"] - of_words[0] - of_words[1])
     return BigramModel(
-        folder, buckets, {r.bucket: (r.path, r.n, r.firsts, r.large) for r in pairs}, {r.bucket: (r.path, r.n) for r in words},
-        sum(r.firsts for r in words), vocabulary, types, discounts(*of_pairs), cut, taken / types if types else 1.0,
+        folder, buckets, words["tokens"], words["vocabulary"], words["types"],
+        discounts(*of_pairs.values()), cut, taken / words["types"] if words["types"] else 1.0,
     )
 
 
@@ -249,10 +263,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 @cache
-def arrays(folder: str, path: str, layout: tuple[tuple[str, int], ...]) -> list[np.ndarray]:
-    """The arrays of a file, mapped once for each worker process."""
-    data, at, out = mapped(folder, path), 0, []
-    for kind, n in layout:
+def arrays(folder: str, name: str, kinds: tuple[str, ...]) -> list[np.ndarray]:
+    """The arrays of a file, mapped once for each worker process; empty ones if there is no such file."""
+    data, out = mapped(folder, name), []
+    if data is None:
+        return [np.zeros(0, kind) for kind in kinds]
+    lengths, at = np.frombuffer(data, "<u8", len(kinds)), 8 * len(kinds)
+    for kind, n in zip(kinds, lengths.tolist()):
         out.append(np.frombuffer(data, kind, n, at))
         at += out[-1].nbytes
     return out
@@ -266,47 +283,51 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == wanted
 
 
-def by_bucket(key: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+def by_bucket(key: np.ndarray, buckets: int, bits: int = BITS) -> Iterator[tuple[int, np.ndarray]]:
     """The buckets that ``key`` needs, each with the places of its keys in key order."""
     order = np.argsort(key)
-    which = bucket_of(key[order], buckets)
+    which = bucket_of(key[order], buckets, bits)
     edges = np.flatnonzero(np.diff(which, prepend=-1, append=-1))
     for i, j in zip(edges[:-1], edges[1:]):
         yield int(which[i]), order[i:j]
 
 
-def probabilities(model: BigramModel, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each word after the one before it, and how often training had the word."""
-    times, types = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64)
+def word_sums(model: BigramModel, word: np.ndarray) -> np.ndarray:
+    """A row for each of WORD_SUMS, with the sums of every word; zeros for unknown words."""
+    out = np.zeros((len(WORD_SUMS), len(word)), np.int64)
     for b, at in by_bucket(word, model.buckets):
-        if b in model.words:
-            path, n = model.words[b]
-            keys, all_times, all_types = arrays(model.folder, path, (("<u8", n), ("<u8", n), ("<u4", n)))
-            place, known = find(keys, word[at])
-            times[at], types[at] = all_times[place] * known, all_types[place] * known
+        keys, *sums = arrays(model.folder, f"words-{b}", WORDS)
+        place, known = find(keys, word[at])
+        at, place = at[known], place[known]
+        for row, values in zip(out, sums):
+            row[at] = values[place]
+    return out
+
+
+def probabilities(model: BigramModel, word: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each word after the one before it, and how often training had the word.
+
+    ``before`` holds START where a text begins, and else the word in front.
+    """
+    sums = word_sums(model, word)
+    times, _, types = sums[:3]
+    context = np.roll(sums, 1, axis=1)
+    context[:, before == START] = word_sums(model, np.array([START], np.uint64))
+    _, followed, _, one, two, more = context
     p = np.full(len(word), model.word_rest / (model.vocabulary + 1))
     if model.pair_types:
         p += (types - model.word_discounts[np.minimum(types, 3)]) / model.pair_types
-    for b, at in by_bucket(before, model.buckets):
-        if b not in model.pairs:
-            continue
-        path, n, firsts, large = model.pairs[b]
-        layout = (("<u8", n), ("<u8", firsts), ("<u8", firsts), ("<u8", large), ("<u8", large), ("<u4", firsts), ("<u4", firsts), ("<u4", firsts), ("u1", n))
-        keys, first, total, large_keys, large_counts, one, two, more, counts = arrays(model.folder, path, layout)
-        place, known = find(first, before[at])
-        at, place = at[known], place[known]
-        key = pair_key(before[at], word[at])
-        order = np.argsort(key)
-        at, place, key = at[order], place[order], key[order]
-        i, seen = find(keys, key)
-        count = np.where(seen, counts[i], 0).astype(np.float64)
-        if large:
-            i, seen = find(large_keys, key)
-            count = np.where(seen, large_counts[i], count)
-        d = model.pair_discounts
-        rest = d[1] * one[place] + d[2] * two[place] + d[3] * more[place]
-        p[at] = (count - d[np.minimum(count, 3).astype(np.int64)] + rest * p[at]) / total[place]
-    return p, times
+    count = np.zeros(len(word), np.int64)
+    key = pair_key(before, word)
+    for b, at in by_bucket(key, model.buckets, 64):
+        keys, large_keys, large_counts, counts = arrays(model.folder, f"pairs-{b}", PAIRS)
+        place, seen = find(keys, key[at])
+        count[at[seen]] = counts[place[seen]]
+        place, seen = find(large_keys, key[at])
+        count[at[seen]] = large_counts[place[seen]]
+    d = model.pair_discounts
+    rest = d[1] * one + d[2] * two + d[3] * more
+    return np.where(followed > 0, (count - d[np.minimum(count, 3)] + rest * p) / np.maximum(followed, 1), p), times
 
 
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"

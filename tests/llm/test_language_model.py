@@ -62,6 +62,14 @@ def test_scores_equal_the_formulas(spark, texts, monkeypatch):
         assert sum(p(h, w) for w in [*times, "unknown"]) == pytest.approx(1)
 
 
+def test_a_frequent_word_is_spread_over_buckets(spark):
+    """Pairs that all begin with one word, made up for the test."""
+    docs = spark.createDataFrame([(i, " ".join(f"the w{i * 50 + j}" for j in range(50)), "x") for i in range(40)], SCHEMA)
+    rows = lm.pair_counts(docs, 8).groupBy("bucket").sum("pairs").collect()
+    sizes = [r["sum(pairs)"] for r in rows]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
 def test_held_out_documents_are_better_predicted_than_by_single_words(spark, data_root):
     rows = lm.document_scores(spark, f"{data_root}/sf0.01").collect()
     held = [r for r in rows if r.held_out]
