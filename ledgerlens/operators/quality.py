@@ -8,9 +8,9 @@ counters, instead of one pass per counter.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -177,3 +177,68 @@ def quality_report(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame],
         "orphan_destination",
     ]))
     return _union_all(parts)
+
+
+# The issues that a row of a cleaned table shows: its flag, and the reference at fault.
+FLAGGED_ISSUES = {
+    "accounts": {"orphan_customer": ("is_orphan_customer", "CustomerID")},
+    "loans": {"orphan_account": ("is_orphan_account", "AccountID")},
+    "transactions": {
+        "self_transfer": ("is_self_transfer", None),
+        "orphan_origin": ("origin_orphan", "AccountOriginID"),
+        "orphan_destination": ("destination_orphan", "AccountDestinationID"),
+    },
+}
+
+
+def raw_issues(as_of: dt.datetime) -> dict[str, dict[str, tuple[Callable[[str], Column], str]]]:
+    """The issues that a raw row shows by itself: their tests, and the columns tested."""
+    def future(column: str) -> Column:
+        return _future(parse_mixed_dates(column), as_of)
+
+    def negative(column: str) -> Column:
+        return parse_number(column, MONEY_TYPE) < 0
+
+    missing = is_missing_token
+    return {
+        "addresses": {"null_street": (missing, "Street"), "null_city": (missing, "City"), "null_country": (missing, "Country")},
+        "customers": {
+            "null_first_name": (missing, "FirstName"), "null_last_name": (missing, "LastName"),
+            "future_birth_date": (future, "DateOfBirth"), "null_birth_date": (missing, "DateOfBirth"),
+        },
+        "accounts": {"future_opening_date": (future, "OpeningDate"), "null_opening_date": (missing, "OpeningDate"), "negative_balance": (negative, "Balance")},
+        "loans": {"null_start_date": (missing, "StartDate"), "null_end_date": (missing, "EstimatedEndDate")},
+        "transactions": {"null_date": (missing, "TransactionDate"), "future_date": (future, "TransactionDate"), "negative_amount": (negative, "Amount")},
+    }
+
+
+def quality_issue_rows(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """The rows behind every count of ``quality_report``, each with the text or reference at fault.
+
+    ``raw`` and ``clean`` hold the tables under the names that the report gives them. Rows removed
+    as duplicates are those that a table holds more often before cleaning than after.
+    """
+    def line(df: DataFrame) -> Column:
+        return (F.col("SourceLine") if "SourceLine" in df.columns else F.lit(None).cast("long")).alias("SourceLine")
+
+    def shown(df: DataFrame, issues: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+        found = [F.when(holds, F.struct(F.lit(issue).alias("issue"), value.cast("string").alias("raw_value"))) for issue, (holds, value) in issues.items()]
+        each = df.select(F.col(df.columns[0]).alias("record_id"), line(df), F.explode(F.array_compact(F.array(*found))).alias("_found"))
+        counted = each.groupBy("_found.issue", "record_id", "SourceLine")
+        return counted.agg(F.count(F.lit(1)).alias("row_count"), F.max("_found.raw_value").alias("raw_value"))
+
+    parts = []
+    by_itself = raw_issues(as_of)
+    for table, rows in raw.items():
+        found = []
+        if table in by_itself:
+            found.append(shown(rows, {issue: (test(column), F.col(column)) for issue, (test, column) in by_itself[table].items()}))
+        if table in FLAGGED_ISSUES:
+            flags = {issue: (F.col(flag), F.col(column) if column else F.lit(None)) for issue, (flag, column) in FLAGGED_ISSUES[table].items()}
+            found.append(shown(clean[table], flags))
+        before, after = (df.select(F.col(df.columns[0]).alias("record_id"), line(df), F.lit(n).alias("_n")) for df, n in ((rows, 1), (clean[table], -1)))
+        removed = before.unionByName(after).groupBy("record_id", "SourceLine").agg(F.sum("_n").alias("row_count")).where("row_count > 0")
+        issue = "exact_duplicates" if table in ("addresses", "branches") else "duplicate_key"
+        found.append(removed.select(F.lit(issue).alias("issue"), "record_id", "SourceLine", "row_count", F.lit(None).cast("string").alias("raw_value")))
+        parts += [df.select(F.lit(table).alias("table"), "issue", "record_id", "SourceLine", "row_count", "raw_value") for df in found]
+    return _union_all(parts)

@@ -160,6 +160,15 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def quality_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _Context(spark, data_dir)
+    tables = ("addresses", "branches", "customers", "accounts", "loans")
+    raw = {name: c.raw[name] for name in tables} | {"transactions": c.raw["bank_transactions"]}
+    clean = {name: getattr(c.clean, name) for name in ("addresses", "branches", "customers", "loans")}
+    clean |= {"accounts": c.clean.shared_accounts, "transactions": c.clean.shared_transactions}
+    return quality.quality_issue_rows(raw, clean, c.clean.as_of)
+
+
 # ---------------------------------------------------------------- cleaning
 
 
