@@ -36,7 +36,7 @@ class _Context:
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
-        self.clean = CleanTables(self.raw, materialize=lambda df: _materialize(spark, data_dir, df))
+        self.clean = CleanTables(self.raw, materialize=lambda df: materialize(spark, data_dir, df))
         self._cache: dict[str, DataFrame] = {}
 
     def lookup(self, name: str) -> DataFrame:
@@ -87,7 +87,7 @@ class _Context:
         return self._memo("dim_date", lambda: views.dim_date(self.clean.shared_transactions))
 
 
-def _materialize(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
+def materialize(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
     """Write a shared intermediate once to the checkpoint folder and cut its lineage.
 
     It is stored by columns, so every plan that reads it takes only those it needs.
@@ -430,7 +430,7 @@ def star_measures_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _Context(spark, data_dir)
-    flagged = _materialize(spark, data_dir, c.flagged)
+    flagged = materialize(spark, data_dir, c.flagged)
     fact = views.vw_fact_transactions(flagged, c.lookup("transaction_types"), c.clean.branches)
     return analytics.monthly_summary_reconciliation(views.vw_kpi_monthly_summary(flagged), flagged, fact)
 
@@ -600,7 +600,7 @@ def transaction_anomaly_top_cases(spark: SparkSession, data_dir: str) -> DataFra
 
     c = _Context(spark, data_dir)
     return models.transaction_anomaly_top_cases(
-        c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions), lambda df: _materialize(spark, data_dir, df)
+        c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions), lambda df: materialize(spark, data_dir, df)
     )
 
 
