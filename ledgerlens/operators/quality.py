@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from ledgerlens.functions.dates import parse_mixed_dates
 from ledgerlens.functions.numbers import MONEY_TYPE, parse_number
 from ledgerlens.functions.text import is_missing_token
+from ledgerlens.operators.keys import flag_orphans
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -71,32 +72,28 @@ def duplicate_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def reference_check(
-    child: DataFrame, child_name: str, fk: str, parent: DataFrame, parent_name: str, pk: str,
-    orphan_flag: str | None = None,
-) -> DataFrame:
-    """One row for a foreign key: child rows, null references, orphans (nulls included).
+def reference_checks(child: DataFrame, name: str, references: Mapping[str, tuple[str, str, DataFrame | str]]) -> DataFrame:
+    """For each foreign key of ``child`` a row: child rows, null references, orphans (nulls included).
 
-    When ``child`` already carries a flag with the same meaning, pass it as
-    ``orphan_flag`` and the parent join is skipped.
+    ``references`` gives for each foreign key the parent's name and key, and the parent itself, or
+    the flag of ``child`` that already marks its orphans. The child is read once for all of them.
     """
-    if orphan_flag is None:
-        keys = parent.select(F.col(pk).alias("_pk")).dropDuplicates().withColumn("_hit", F.lit(True))
-        checked = child.select(fk).join(keys, F.col(fk) == F.col("_pk"), "left")
-        orphan = F.col("_hit").isNull()
-    else:
-        checked = child.select(fk, orphan_flag)
-        orphan = F.col(orphan_flag)
-    agg = checked.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col(fk).isNull()).alias("null_refs"),
-        F.count_if(orphan).alias("orphan_refs"),
-    )
-    return agg.select(
-        F.lit(f"{child_name}.{fk}").alias("child"),
-        F.lit(f"{parent_name}.{pk}").alias("parent"),
-        "child_rows", "null_refs", "orphan_refs",
-    )
+    flags = {}
+    for fk, (_, key, parent) in references.items():
+        flags[fk] = parent if isinstance(parent, str) else f"_orphan_{fk}"
+        if not isinstance(parent, str):
+            child = flag_orphans(child, fk, parent, key, flags[fk])
+    counted = child.agg(F.array(*[
+        F.struct(
+            F.lit(f"{name}.{fk}").alias("child"),
+            F.lit(f"{parent}.{key}").alias("parent"),
+            F.count(F.lit(1)).alias("child_rows"),
+            F.count_if(F.col(fk).isNull()).alias("null_refs"),
+            F.count_if(flags[fk]).alias("orphan_refs"),
+        )
+        for fk, (parent, key, _) in references.items()
+    ]).alias("_checks"))
+    return counted.select(F.inline("_checks"))
 
 
 def issue_rows(table: str, counters: DataFrame, issues: Sequence[str]) -> DataFrame:

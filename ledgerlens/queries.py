@@ -13,13 +13,14 @@ import hashlib
 import os
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import __version__
 from ledgerlens.operators import quality
-from ledgerlens.operators.quality import reference_check
+from ledgerlens.operators.quality import reference_checks
 from ledgerlens.operators.risk import EQUAL_WEIGHTS_CONFIG
 from ledgerlens.plans import analytics, behavior, cleaning, history, jobs, kpis, measures, periods, scoring, star, views
 from ledgerlens.plans.cleaning import CleanTables
@@ -136,28 +137,33 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _Context(spark, data_dir)
     cl = c.clean
+
+    def lookup(name: str, key: str) -> tuple[str, str, DataFrame]:
+        return name, key, c.lookup(name)
+
     checks = [
-        reference_check(cl.branches, "branches", "AddressID", cl.addresses, "addresses", "AddressID"),
-        reference_check(cl.customers, "customers", "AddressID", cl.addresses, "addresses", "AddressID"),
-        reference_check(cl.customers, "customers", "CustomerTypeID", c.lookup("customer_types"), "customer_types", "CustomerTypeID"),
-        reference_check(cl.shared_accounts, "accounts", "CustomerID", cl.customers, "customers", "CustomerID",
-                        orphan_flag="is_orphan_customer"),
-        reference_check(cl.shared_accounts, "accounts", "AccountTypeID", c.lookup("account_types"), "account_types", "AccountTypeID"),
-        reference_check(cl.shared_accounts, "accounts", "AccountStatusID", c.lookup("account_statuses"), "account_statuses", "AccountStatusID"),
-        reference_check(cl.loans, "loans", "AccountID", cl.shared_accounts, "accounts", "AccountID", orphan_flag="is_orphan_account"),
-        reference_check(cl.loans, "loans", "LoanStatusID", c.lookup("loan_statuses"), "loan_statuses", "LoanStatusID"),
-        reference_check(cl.shared_transactions, "bank_transactions", "AccountOriginID", cl.shared_accounts, "accounts", "AccountID",
-                        orphan_flag="origin_orphan"),
-        reference_check(cl.shared_transactions, "bank_transactions", "AccountDestinationID", cl.accounts, "accounts",
-                        "AccountID", orphan_flag="destination_orphan"),
-        reference_check(cl.shared_transactions, "bank_transactions", "TransactionTypeID", c.lookup("transaction_types"),
-                        "transaction_types", "TransactionTypeID"),
-        reference_check(cl.shared_transactions, "bank_transactions", "BranchID", cl.branches, "branches", "BranchID"),
+        reference_checks(cl.branches, "branches", {"AddressID": ("addresses", "AddressID", cl.addresses)}),
+        reference_checks(cl.customers, "customers", {
+            "AddressID": ("addresses", "AddressID", cl.addresses),
+            "CustomerTypeID": lookup("customer_types", "CustomerTypeID"),
+        }),
+        reference_checks(cl.shared_accounts, "accounts", {
+            "CustomerID": ("customers", "CustomerID", "is_orphan_customer"),
+            "AccountTypeID": lookup("account_types", "AccountTypeID"),
+            "AccountStatusID": lookup("account_statuses", "AccountStatusID"),
+        }),
+        reference_checks(cl.loans, "loans", {
+            "AccountID": ("accounts", "AccountID", "is_orphan_account"),
+            "LoanStatusID": lookup("loan_statuses", "LoanStatusID"),
+        }),
+        reference_checks(cl.transactions, "bank_transactions", {
+            "AccountOriginID": ("accounts", "AccountID", "origin_orphan"),
+            "AccountDestinationID": ("accounts", "AccountID", "destination_orphan"),
+            "TransactionTypeID": lookup("transaction_types", "TransactionTypeID"),
+            "BranchID": ("branches", "BranchID", cl.branches),
+        }),
     ]
-    out = checks[0]
-    for ch in checks[1:]:
-        out = out.unionByName(ch)
-    return out
+    return reduce(DataFrame.unionByName, checks)
 
 
 def quality_issue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
