@@ -33,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.calendar import month_key
 from ledgerlens.operators.keys import broadcast_if_small
 
 
@@ -229,20 +230,24 @@ def _base(star: Star, name: str, by: Sequence[str], filters: Mapping[str, object
 
 
 def _months(star: Star, by: Sequence[str], filters: Mapping[str, object]) -> DataFrame:
-    """Per calendar month (and ``by`` group): total, previous month, change and year to date."""
+    """Per calendar month: total, previous month, change and year to date.
+
+    With ``by``, a group has the months from its first transaction to the end of the year of its
+    last one, and the month after that; in all others there is nothing to tell.
+    """
     non_calendar = {k: v for k, v in filters.items() if not k.startswith("calendar.")}
     fact = slice_star(star, "fact", by, non_calendar).filter(F.col("TransactionDate").isNotNull())
-    totals = fact.groupBy("AnneeMois", *by).agg(F.sum("Amount").cast("decimal(38,2)").alias("_total"))
-    months = star.calendar.groupBy("AnneeMois").agg(F.trunc(F.min("DateKey"), "month").alias("_start"))
-    grid = months
+    totals = fact.groupBy(F.to_date(F.trunc("TransactionDate", "month")).alias("_start"), *by).agg(F.sum("Amount").cast("decimal(38,2)").alias("_total"))
+    grid = star.calendar.select(F.trunc("DateKey", "month").alias("_start")).distinct()
     if by:
-        grid = months.crossJoin(totals.select(*by).distinct())
-    cur = grid.join(totals, ["AnneeMois", *by], "left")
-    prev = cur.select(
-        F.add_months("_start", 1).alias("_next"), *[F.col(c).alias(f"_p_{c}") for c in by], F.col("_total").alias("m_amount_prev_month")
-    )
-    cond = [F.col("_start") == F.col("_next")] + [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in by]
-    both = cur.join(prev, cond, "left")
+        spans = totals.groupBy(*by).agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"))
+        end = F.greatest(F.add_months("_last", 1), F.make_date(F.year("_last"), F.lit(12), F.lit(1)))
+        told = spans.select(*by, F.explode(F.sequence("_first", end, F.expr("interval 1 month"))).alias("_start"))
+        grid = told.join(grid, "_start", "left_semi")
+    both = grid.unionByName(totals, allowMissingColumns=True).groupBy("_start", *by).agg(F.sum("_total").cast("decimal(38,2)").alias("_total"))
+    in_order = Window.partitionBy(*by).orderBy("_start")
+    follows = F.lag("_start").over(in_order) == F.add_months("_start", -1)
+    both = both.withColumn("m_amount_prev_month", F.when(follows, F.lag("_total").over(in_order)))
     change = F.when(
         F.col("m_amount_prev_month").isNotNull() & (F.col("m_amount_prev_month") != 0),
         (F.coalesce(F.col("_total"), F.lit(0)) - F.col("m_amount_prev_month")).cast("double")
@@ -250,7 +255,7 @@ def _months(star: Star, by: Sequence[str], filters: Mapping[str, object]) -> Dat
     )
     ytd = Window.partitionBy(*by, F.year("_start")).orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
     out = both.select(
-        "AnneeMois", *by, "_start", "m_amount_prev_month", change.alias("m_amount_mom"),
+        month_key("_start").alias("AnneeMois"), *by, "_start", "m_amount_prev_month", change.alias("m_amount_mom"),
         F.sum("_total").over(ytd).cast("decimal(38,2)").alias("m_amount_ytd"),
     )
     calendar_filters = {k: v for k, v in filters.items() if k.startswith("calendar.")}
@@ -267,7 +272,7 @@ def evaluate(
     filters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """The named measures per ``by`` group (one row per group; month measures
-    add a row per calendar month). Measures from different views are joined
+    add a row per calendar month that has any). Measures from different views are joined
     on the grouping columns, nulls matching nulls."""
     filters = dict(filters or {})
     unknown = [n for n in names if n not in MEASURES]

@@ -61,6 +61,17 @@ def test_month_measures_equal_month_reports(star, spark, ctx):
         assert (a is None and b is None) or abs(a - b) < 1e-12
 
 
+def test_month_measures_of_groups_add_up(star):
+    """Rows without a known account are a group too."""
+    names = ["m_amount_prev_month", "m_amount_ytd"]
+    whole = {r.AnneeMois: r for r in evaluate(star, names).collect()}
+    groups = evaluate(star, names, by=["StatutCompte"]).collect()
+    assert any(r.StatutCompte is None for r in groups)
+    for month in ("2023-12", "2024-12"):
+        for name in names:
+            assert sum(r[name] or 0 for r in groups if r.AnneeMois == month) == whole[month][name]
+
+
 def test_fixed_status_ignores_a_status_filter(star):
     everything = evaluate(star, ["m_loan_overdue", "m_loan_outstanding"]).first()
     only_active = evaluate(star, ["m_loan_overdue", "m_loan_outstanding"], filters={"loans.StatutPret": ["Active"]}).first()
