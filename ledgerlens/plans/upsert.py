@@ -26,7 +26,7 @@ def cleaned_transactions_store(spark: SparkSession, path: str, buckets: int = 16
 def clean_batch(raw_batch: DataFrame, accounts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Clean one batch of raw lines, keeping its first line per ``TransactionID``."""
     first = keep_first(raw_batch, ["TransactionID"], ["SourceLine"])
-    return flag_transactions(parse_transactions(first), accounts, as_of)
+    return flag_transactions(parse_transactions(first), accounts, as_of, lines=raw_batch)
 
 
 def upsert_transactions(
