@@ -30,6 +30,10 @@ from ledgerlens.operators.keys import keep_first
 LOG_SCHEMA = "version long, bucket int, data_path string, buckets int"
 
 
+def _buckets(rows: DataFrame) -> list[int]:
+    return sorted(r["store_bucket"] for r in rows.select("store_bucket").distinct().collect())
+
+
 class KeyedStore:
     def __init__(
         self,
@@ -85,21 +89,30 @@ class KeyedStore:
         """Merge ``batch`` (same columns as the table); returns the new version."""
         version, paths = self._current_paths()
         tagged = batch.withColumn("store_bucket", self.bucket_of(F.col(self.key)))
-        touched = sorted(r["store_bucket"] for r in tagged.select("store_bucket").distinct().collect())
-        if not touched:
-            return version
-        old = [paths[b] for b in touched if b in paths]
+        old = []
+        if paths:
+            touched = _buckets(tagged)
+            if not touched:
+                return version
+            old = [paths[b] for b in touched if b in paths]
         merged = tagged
         if old:
             existing = self.spark.read.schema(batch.schema).parquet(*old)
             existing = existing.withColumn("store_bucket", self.bucket_of(F.col(self.key)))
             merged = existing.unionByName(tagged)
-        winners = keep_first(merged, [self.key], self.order_by)
+        # Several tasks write each bucket, so a merge is not held up by their number. Rows are dealt
+        # to them before the choice of winners, which then needs no shuffle of its own.
+        parts = max(2, 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
+        dealt = merged.withColumn("_part", F.pmod(F.xxhash64(F.lit(parts), self.key), F.lit(parts))).repartition("store_bucket", "_part")
+        winners = keep_first(dealt, ["store_bucket", "_part", self.key], self.order_by).drop("_part")
         new_version = version + 1
         folder = os.path.join(self.path, "data", f"v{new_version:08d}-{uuid.uuid4().hex}")
-        # Several tasks write each bucket, so a merge is not held up by their number.
-        parts = max(2, 2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets)
-        winners.repartition("store_bucket", F.pmod(F.xxhash64(F.lit(parts), self.key), F.lit(parts))).write.partitionBy("store_bucket").parquet(folder)
+        winners.write.partitionBy("store_bucket").parquet(folder)
+        if not paths:
+            # The first batch is not computed a second time just to learn its buckets.
+            touched = _buckets(self.spark.read.schema("store_bucket int").parquet(folder))
+            if not touched:
+                return version
         entries = self.spark.createDataFrame(
             [(new_version, b, os.path.join(folder, f"store_bucket={b}"), self.buckets) for b in touched], LOG_SCHEMA
         )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.sources.keyed_store import KeyedStore
 
@@ -23,3 +24,23 @@ def test_more_tasks_than_buckets_write_a_merge(spark, tmp_path):
     finally:
         spark.conf.set(merge_small, "true")
     assert store.read().count() == 1000 and len(store.read().inputFiles()) > 2
+
+
+def test_first_merge_computes_its_batch_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def key(i: int) -> int:
+        computed.add(1)
+        return i
+
+    batch = spark.range(40).select(F.udf(key, "long")("id").alias("k"), F.col("id").alias("line"))
+    store = KeyedStore(spark, str(tmp_path / "store"), key="k", order_by=["line"], buckets=4)
+    assert store.merge(batch) == 1
+    assert computed.value == 40
+    assert sorted(r["k"] for r in store.read().collect()) == list(range(40))
+
+
+def test_empty_first_merge_makes_no_version(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "store"), key="id", order_by=["id"], buckets=4)
+    assert store.merge(spark.range(0)) == 0
+    assert store.read() is None
