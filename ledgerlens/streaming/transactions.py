@@ -129,22 +129,27 @@ def stream_burst_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_batch(batch, accounts)
+        placed = F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
+        columns = ["TransactionID", "AccountOriginID", "TransactionDate"]
+        if store.read() is None:
+            # Every stored row is new, so all are counted and no former count needs replacing.
+            store.merge(cleaned)
+            counted = rows_in_trailing_window(store.read().filter(placed).select(*columns), minutes=minutes, out="rows_in_hour")
+            alerts.merge(counted.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            return
         touched = _touched_keys(store, cleaned, hours, os.path.join(root, "touched", str(batch_id)))
         store.merge(cleaned)
         # A new row changes counts in its own bucket and the next one; counting
         # those needs the bucket before them as context.
         affected = touched.select("AccountOriginID", F.explode(F.array(F.col("b"), F.col("b") + 1)).alias("b")).distinct()
         context = affected.select("AccountOriginID", F.explode(F.array(F.col("b") - 1, F.col("b"))).alias("b")).distinct()
-        rows = store.read().select("TransactionID", "AccountOriginID", "TransactionDate").filter(
-            F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
-        ).withColumn("b", bucket("TransactionDate"))
+        rows = store.read().select(*columns).filter(placed).withColumn("b", bucket("TransactionDate"))
         window_rows = rows.join(context, ["AccountOriginID", "b"], "left_semi")
         counted = rows_in_trailing_window(window_rows.drop("b"), minutes=minutes, out="rows_in_hour")
         counted = counted.withColumn("b", bucket("TransactionDate")).join(affected, ["AccountOriginID", "b"], "left_semi")
         # A row that has lost its account or time is in no window any more; an empty count replaces its former one.
-        placed = F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
-        lost = store.read().filter(~placed).join(cleaned.select("TransactionID"), "TransactionID", "left_semi")
-        lost = lost.select("TransactionID", "AccountOriginID", "TransactionDate", F.lit(None).cast("long").alias("rows_in_hour"))
+        lost = store.read().filter(~placed).join(batch.select("TransactionID"), "TransactionID", "left_semi")
+        lost = lost.select(*columns, F.lit(None).cast("long").alias("rows_in_hour"))
         alerts.merge(counted.select(*lost.columns).unionByName(lost).withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     _run(stream, handle, checkpoint, "burst_alerts_stream", store.read() is not None)
