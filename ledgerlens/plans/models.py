@@ -59,15 +59,18 @@ def transaction_features(tx: DataFrame) -> DataFrame:
     )
 
 
-def fraud_anomaly_model(tx: DataFrame, k: int = 8, seed: int = 42, min_cluster_share: float = 0.01) -> DataFrame:
+def fraud_anomaly_model(
+    tx: DataFrame, k: int = 8, seed: int = 42, min_cluster_share: float = 0.01, materialize: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Per transaction: its cluster and anomaly score.
 
     The score is the distance to the nearest centre of a *large* cluster (one
     holding at least ``min_cluster_share`` of the rows), after the
     cluster-based local outlier factor of He, Xu and Deng (2003): a rare,
     extreme transaction that forms its own small cluster still scores high.
+    ``materialize`` stores the features, which every stage of the training reads.
     """
-    feats = transaction_features(tx)
+    feats = materialize(transaction_features(tx))
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(ANOMALY_FEATURES), outputCols=[f"{c}_i" for c in ANOMALY_FEATURES], strategy="median"),
         VectorAssembler(inputCols=[f"{c}_i" for c in ANOMALY_FEATURES], outputCol="raw_features"),

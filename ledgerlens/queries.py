@@ -598,16 +598,17 @@ def stream_monthly_transactions(spark: SparkSession, data_dir: str) -> DataFrame
 def fraud_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans import models
 
-    return models.fraud_anomaly_model(_Context(spark, data_dir).clean.shared_transactions)
+    return models.fraud_anomaly_model(_Context(spark, data_dir).clean.shared_transactions, materialize=lambda df: materialize(spark, data_dir, df))
 
 
 def transaction_anomaly_top_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.plans import models
 
+    def stored(df: DataFrame) -> DataFrame:
+        return materialize(spark, data_dir, df)
+
     c = _Context(spark, data_dir)
-    return models.transaction_anomaly_top_cases(
-        c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions), lambda df: materialize(spark, data_dir, df)
-    )
+    return models.transaction_anomaly_top_cases(c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions, materialize=stored), stored)
 
 
 def loan_default_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerlens.operators.bursts import completes_burst, rows_in_trailing_window
 from ledgerlens.plans.cleaning import clean_transactions
+from ledgerlens.plans.models import fraud_anomaly_model
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -47,3 +48,18 @@ def test_account_lookups_do_not_shuffle_whole_transactions(spark, no_broadcast):
     assert "hashpartitioning(AccountDestinationID" not in plan and "hashpartitioning(AccountOriginID" not in plan
     got = {r["TransactionID"]: (r["origin_orphan"], r["destination_orphan"]) for r in clean.collect()}
     assert got == {1: (False, False), 2: (False, True), 3: (True, False), 4: (True, True)}
+
+
+def test_anomaly_features_are_stored_once_for_training_and_scoring(spark, tmp_path):
+    stored = []
+
+    def keep(df):
+        stored.append(df.columns)
+        df.write.parquet(str(tmp_path / "features"))
+        return spark.read.parquet(str(tmp_path / "features"))
+
+    start = dt.datetime(2024, 3, 1)
+    rows = [(i, i % 3, 10.0 + i, start + dt.timedelta(hours=i), i % 5 == 0, False) for i in range(40)]
+    tx = spark.createDataFrame(rows, "TransactionID long, AccountOriginID long, Amount double, TransactionDate timestamp_ntz, is_night boolean, is_weekend boolean")
+    scores = fraud_anomaly_model(tx, k=2, materialize=keep)
+    assert len(stored) == 1 and scores.count() == 40
