@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.bursts import MICROS_PER_MINUTE
@@ -35,3 +35,16 @@ def with_sums_before(
     carry = buckets.select(F.col(key).alias("_ck"), F.col("_bucket").alias("_cb"), *[F.sum(v).over(past).alias(f"_past_{v}") for v in values])
     joined = inside.join(carry, (F.col(key) == F.col("_ck")) & (F.col("_bucket") == F.col("_cb")))
     return joined.select(*kept, *[(F.coalesce(v, F.lit(0)) + F.coalesce(f"_past_{v}", F.lit(0))).alias(v) for v in values])
+
+
+def dealt_by_period(rows: DataFrame, at: str, width: int, before: int = 0, after: int = 0) -> DataFrame:
+    """Add the period ``_bucket`` of ``width`` microseconds that holds ``at``, and ``_own`` (true).
+
+    Rows that lie up to ``before`` earlier than another period, or up to ``after`` later, are repeated for
+    it with ``_own`` false. So a window over (key, ``_bucket``) sees all that its own rows look back or ahead on.
+    """
+    def period(us: Column) -> Column:
+        return F.floor(us / F.lit(width)).cast("long")
+
+    periods = F.sequence(period(F.col(at) - after), period(F.col(at) + before))
+    return rows.select("*", F.explode(periods).alias("_bucket")).withColumn("_own", F.col("_bucket") == period(F.col(at)))

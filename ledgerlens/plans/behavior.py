@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.bursts import epoch_micros, previous_event
+from ledgerlens.operators.bursts import epoch_micros
 from ledgerlens.operators.risk import DEFAULT_CONFIG, RiskConfig
-from ledgerlens.operators.running import MICROS_PER_DAY, with_sums_before
+from ledgerlens.operators.running import MICROS_PER_DAY, dealt_by_period, with_sums_before
 
 DAYS = (1, 7, 30)
 
@@ -44,61 +44,64 @@ def pass_through_payments(tx: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Da
 def transaction_behavior_features(tx: DataFrame) -> DataFrame:
     """What the origin account of each transaction had done before it, by (time, TransactionID).
 
-    Counts and sums over the last days are differences of running sums. A destination
-    counts once: each payment to it adds one from its own time, or from when the
-    payment before it leaves the window, until it leaves the window itself.
+    Counts and sums over the last days are differences of running sums. Payments to one
+    destination that follow each other within the window form a run: a destination counts
+    from the first payment of a run until the last one leaves the window. Rows are dealt once,
+    by account and quarter, and each quarter also sees the window before it; only the first
+    time of each pair of accounts comes from the whole past.
     All features are null for a transaction without a date or an origin.
     """
-    window = F.lit(DAYS[-1] * MICROS_PER_DAY)
-    base = tx.select("TransactionID", "AccountOriginID", "AccountDestinationID", "Amount", "TransactionDate")
-    to_known = F.col("AccountOriginID").isNotNull() & F.col("AccountDestinationID").isNotNull()
-    base = base.withColumn("_pair", F.when(to_known, F.struct("AccountOriginID", "AccountDestinationID")))
-    base = previous_event(base, key="_pair", prev_out="_prev", minutes_out="_gap")
-    placed = base.where(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()).select(
-        "*", epoch_micros("TransactionDate").alias("_us"), epoch_micros("_prev").alias("_prev_us")
+    window = DAYS[-1] * MICROS_PER_DAY
+    quarter = 3 * window
+    known = F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull()
+    paid = tx.where(known).select(
+        "TransactionID", "AccountOriginID", "AccountDestinationID", "Amount", epoch_micros("TransactionDate").alias("_us"), F.lit(1).alias("_step")
     )
-    repeated = F.col("_pair").isNotNull() & (F.col("_prev_us") + window >= F.col("_us"))
-    zero, amount = F.lit(0), F.coalesce("Amount", F.lit(0).cast("decimal(18,2)"))
-
-    def row(at: Column, step: int, days: int | None = None, n=zero, total=F.lit(0).cast("decimal(18,2)"), amounts=zero, destinations=zero) -> Column:
-        # At one time: first the starts of windows, then transactions, then what leaves a window.
-        return F.struct(
-            at.alias("_at"), F.lit(step).alias("_step"), F.lit(days).cast("int").alias("_days"), n.alias("_n"), total.alias("_sum"),
-            amounts.alias("_amounts"), destinations.alias("_destinations"),
-        )
-
-    us = F.col("_us")
-    is_new = F.when(F.col("_pair").isNotNull() & ~F.coalesce(repeated, F.lit(False)), 1).otherwise(0)
-    steps = F.array(
-        *[row(us - days * MICROS_PER_DAY, 0, days) for days in DAYS],
-        row(us, 1, 0, F.lit(1), amount, F.col("Amount").isNotNull().cast("int"), is_new),
-        F.when(F.col("_pair").isNotNull(), row(us + window, 2, destinations=F.lit(-1))),
-        F.when(repeated, row(F.col("_prev_us") + window, 2, destinations=F.lit(1))),
+    # A marker (step 0) stands right before the first payment of each pair of accounts.
+    first = paid.where(F.col("AccountDestinationID").isNotNull()).groupBy("AccountOriginID", "AccountDestinationID").agg(F.min("_us").alias("_us"))
+    first = dealt_by_period(first.withColumn("_step", F.lit(0)), "_us", quarter)
+    rows = dealt_by_period(paid, "_us", quarter, before=window).unionByName(first, allowMissingColumns=True)
+    rows = rows.repartition("AccountOriginID", "_bucket")
+
+    order = ["_us", "_step", "TransactionID"]
+    of_pair = Window.partitionBy("AccountOriginID", "_bucket", "AccountDestinationID").orderBy(*order)
+    rows = rows.withColumns({
+        "_last_step": F.lag("_step").over(of_pair), "_last_us": F.lag("_us").over(of_pair), "_next_us": F.lead("_us").over(of_pair),
+    })
+    to_known = (F.col("_step") == 1) & F.col("AccountDestinationID").isNotNull()
+    goes_on = (F.col("_last_step") == 1) & (F.col("_last_us") + window >= F.col("_us"))
+    followed = F.col("_next_us") <= F.col("_us") + window
+    rows = rows.select(
+        "TransactionID", "AccountOriginID", "_bucket", "_own", "_us", "_step", "Amount",
+        F.col("Amount").isNotNull().cast("int").alias("_amounts"),
+        (to_known & ~F.coalesce(goes_on, F.lit(False))).cast("int").alias("_starts"),
+        (to_known & ~F.coalesce(followed, F.lit(False))).cast("int").alias("_ends"),
+        (to_known & F.coalesce(F.col("_last_step") == 0, F.lit(False))).alias("is_new_destination"),
     )
-    rows = placed.select("TransactionID", "AccountOriginID", F.explode(steps).alias("_row")).where("_row is not null")
-    rows = rows.select("TransactionID", "AccountOriginID", "_row.*")
-    known = with_sums_before(rows, "AccountOriginID", "_at", ["_step", "TransactionID"], ["_n", "_sum", "_amounts", "_destinations"])
 
-    facts = base.select(
-        "TransactionID", F.lit(-1).alias("_days"), "Amount",
-        F.when(F.col("AccountOriginID").isNotNull() & F.col("TransactionDate").isNotNull(), F.col("_pair").isNotNull() & F.col("_prev").isNull()).alias("_new"),
-    )
-    both = known.where("_days is not null").drop("AccountOriginID", "_at", "_step").unionByName(facts, allowMissingColumns=True)
+    of_account = Window.partitionBy("AccountOriginID", "_bucket")
+    earlier = of_account.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    def at(days: int, column: str) -> Column:
-        return F.max(F.when(F.col("_days") == days, F.col(column)))
+    def so_far(column: str, over) -> Column:
+        return F.coalesce(F.sum(column).over(over), F.lit(0))
 
-    def last(days: int, column: str) -> Column:
-        return at(0, column) - at(days, column)
+    rows = rows.withColumns({f"{c}_before": so_far(c, earlier) for c in ("_step", "Amount", "_amounts", "_starts")})
+    left = {days: of_account.orderBy("_us").rangeBetween(Window.unboundedPreceding, -days * MICROS_PER_DAY - 1) for days in DAYS}
+    rows = rows.withColumns(
+        {f"{c}_{days}": F.col(f"{c}_before") - so_far(c, left[days]) for days in DAYS for c in ("_step", "Amount", "_amounts")}
+        | {"destinations_30d": F.col("_starts_before") - so_far("_ends", left[30])}
+    )
 
     def total(days: int) -> Column:
-        return F.when(last(days, "_amounts") > 0, last(days, "_sum")).cast("decimal(38,2)")
+        return F.when(F.col(f"_amounts_{days}") > 0, F.col(f"Amount_{days}")).cast("decimal(38,2)")
 
-    mean = total(30).cast("double") / last(30, "_amounts")
-    return both.groupBy("TransactionID").agg(
-        *[last(days, "_n").cast("long").alias(f"count_{days}d") for days in DAYS],
+    mean = total(30).cast("double") / F.col("_amounts_30")
+    features = rows.where("_own and _step = 1").select(
+        "TransactionID",
+        *[F.col(f"_step_{days}").cast("long").alias(f"count_{days}d") for days in DAYS],
         *[total(days).alias(f"amount_{days}d") for days in DAYS],
-        at(0, "_destinations").cast("long").alias("destinations_30d"),
-        F.when(total(30) != 0, F.max("Amount").cast("double") / mean).alias("amount_ratio_30d"),
-        F.max("_new").alias("is_new_destination"),
+        F.col("destinations_30d").cast("long"),
+        F.when(total(30) != 0, F.col("Amount").cast("double") / mean).alias("amount_ratio_30d"),
+        "is_new_destination",
     )
+    return features.unionByName(tx.where(~known).select("TransactionID"), allowMissingColumns=True)

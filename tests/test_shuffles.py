@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 
 from ledgerlens.operators.bursts import completes_burst, rows_in_trailing_window
+from ledgerlens.plans import behavior
 from ledgerlens.plans.cleaning import clean_transactions
 from ledgerlens.plans.models import fraud_anomaly_model
 from ledgerlens.sources.schemas import RAW_SCHEMAS
@@ -63,3 +65,20 @@ def test_anomaly_features_are_stored_once_for_training_and_scoring(spark, tmp_pa
     tx = spark.createDataFrame(rows, "TransactionID long, AccountOriginID long, Amount double, TransactionDate timestamp_ntz, is_night boolean, is_weekend boolean")
     scores = fraud_anomaly_model(tx, k=2, materialize=keep)
     assert len(stored) == 1 and scores.count() == 40
+
+
+def _shuffles(df):
+    """How many shuffles by key the plan of ``df`` has."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+PAYMENT = "TransactionID long, AccountOriginID long, AccountDestinationID long, Amount decimal(18,2), TransactionDate timestamp_ntz"
+
+
+def test_features_of_the_past_shuffle_transactions_once_and_pairs_once(spark, no_broadcast):
+    days = (0, 80, 91, 121, 121)  # made up: looks back over the limit of a quarter, once by exactly 30 days
+    rows = [(i, 1, 2, Decimal(10), dt.datetime(1970, 1, 1) + dt.timedelta(days=d)) for i, d in enumerate(days)]
+    features = behavior.transaction_behavior_features(spark.createDataFrame(rows, PAYMENT))
+    assert _shuffles(features) == 2
+    got = {r["TransactionID"]: (r["count_30d"], r["destinations_30d"], r["is_new_destination"]) for r in features.collect()}
+    assert got == {0: (0, 0, True), 1: (0, 0, False), 2: (1, 1, False), 3: (1, 1, False), 4: (2, 1, False)}
