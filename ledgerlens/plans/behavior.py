@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.bursts import epoch_micros
 from ledgerlens.operators.risk import DEFAULT_CONFIG, RiskConfig
-from ledgerlens.operators.running import MICROS_PER_DAY, dealt_by_period, with_sums_before
+from ledgerlens.operators.running import MICROS_PER_DAY, dealt_by_period
 
 DAYS = (1, 7, 30)
 
@@ -16,28 +16,28 @@ def pass_through_payments(tx: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> Da
     """Payments of which the receiver sent on most within a day.
 
     What an account sent in that day is the difference of two running sums. A sum
-    sent on counts for every payment that it follows.
+    sent on counts for every payment that it follows. Each payment is dealt twice, to
+    its sender and to its receiver, by months that also see the first day of the next.
     """
     origin, destination = F.col("AccountOriginID"), F.col("AccountDestinationID")
-    payment = ["TransactionID", "AccountOriginID", "AccountDestinationID", "Amount", "TransactionDate"]
     paid = tx.where(F.col("TransactionDate").isNotNull() & (F.col("Amount") > 0) & (origin != destination)).select(
-        *payment, epoch_micros("TransactionDate").alias("_us")
+        "TransactionID", "AccountOriginID", "AccountDestinationID", "Amount", epoch_micros("TransactionDate").alias("_us"), "TransactionDate"
     )
-    # At one time sent rows come first (step 0), so a question sees all up to and including its time.
-    sent = paid.select(origin.alias("_account"), F.col("_us").alias("_at"), F.lit(0).alias("_step"), F.lit(1).alias("_n"), F.col("Amount").alias("_sum"))
-    asked = [
-        paid.select(*payment, destination.alias("_account"), (F.col("_us") + after).alias("_at"), F.lit(step).alias("_step"))
-        for after, step in ((0, 1), (MICROS_PER_DAY, 2))
-    ]
-    rows = sent.unionByName(asked[0], allowMissingColumns=True).unionByName(asked[1], allowMissingColumns=True)
-    known = with_sums_before(rows, "_account", "_at", ["_step"], ["_n", "_sum"]).where("_step > 0")
-    sign = F.when(F.col("_step") == 2, 1).otherwise(-1)
-    followed = known.groupBy(*payment).agg(
-        F.sum(sign * F.col("_n")).cast("long").alias("sent_count"), F.sum(sign * F.col("_sum")).cast("decimal(38,2)").alias("sent_amount")
-    )
-    passed_on = followed.where(F.col("sent_amount") >= F.lit(cfg.drain_ratio).cast("decimal(3,2)") * F.col("Amount"))
-    return passed_on.select(
-        "TransactionID", "AccountOriginID", destination.alias("AccountID"), "Amount", "TransactionDate", "sent_count", "sent_amount"
+    month = 30 * MICROS_PER_DAY
+    sent = paid.select(origin.alias("AccountID"), "_us", F.col("Amount").alias("_sent"), F.lit(1).alias("_step"))
+    received = paid.select("TransactionID", "AccountOriginID", destination.alias("AccountID"), "Amount", "TransactionDate", "_us", F.lit(0).alias("_step"))
+    rows = dealt_by_period(received, "_us", month).unionByName(dealt_by_period(sent, "_us", month, after=MICROS_PER_DAY), allowMissingColumns=True)
+    by_time = Window.partitionBy("AccountID", "_bucket").orderBy("_us")
+
+    def sent_on(column: str) -> Column:
+        first = Window.unboundedPreceding
+        until_then, until_now = by_time.rangeBetween(first, MICROS_PER_DAY), by_time.rangeBetween(first, Window.currentRow)
+        return F.coalesce(F.sum(column).over(until_then), F.lit(0)) - F.coalesce(F.sum(column).over(until_now), F.lit(0))
+
+    followed = rows.withColumns({"sent_count": sent_on("_step").cast("long"), "sent_amount": sent_on("_sent").cast("decimal(38,2)")})
+    passed_on = (F.col("_step") == 0) & (F.col("sent_amount") >= F.lit(cfg.drain_ratio).cast("decimal(3,2)") * F.col("Amount"))
+    return followed.where(passed_on).select(
+        "TransactionID", "AccountOriginID", "AccountID", "Amount", "TransactionDate", "sent_count", "sent_amount"
     )
 
 

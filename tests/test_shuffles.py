@@ -82,3 +82,11 @@ def test_features_of_the_past_shuffle_transactions_once_and_pairs_once(spark, no
     assert _shuffles(features) == 2
     got = {r["TransactionID"]: (r["count_30d"], r["destinations_30d"], r["is_new_destination"]) for r in features.collect()}
     assert got == {0: (0, 0, True), 1: (0, 0, False), 2: (1, 1, False), 3: (1, 1, False), 4: (2, 1, False)}
+
+
+def test_payments_sent_on_are_found_in_one_shuffle(spark, no_broadcast):
+    noon = dt.datetime(1970, 1, 30, 12)  # made up: the account sends on after the limit of a month
+    rows = [(1, 1, 2, Decimal(10), noon), (2, 2, 3, Decimal(4), noon + dt.timedelta(hours=13)), (3, 2, 3, Decimal(5), noon + dt.timedelta(days=1)), (4, 2, 3, Decimal(9), noon)]
+    found = behavior.pass_through_payments(spark.createDataFrame(rows, PAYMENT))
+    assert _shuffles(found) == 1
+    assert [(r["TransactionID"], r["sent_count"], r["sent_amount"]) for r in found.collect()] == [(1, 2, 9)]
