@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerlens.operators.bursts import completes_burst, rows_in_trailing_window
+from ledgerlens.operators.risk import apply_rules
 from ledgerlens.plans import behavior
 from ledgerlens.plans.cleaning import clean_transactions
 from ledgerlens.plans.models import fraud_anomaly_model
@@ -90,3 +91,16 @@ def test_payments_sent_on_are_found_in_one_shuffle(spark, no_broadcast):
     found = behavior.pass_through_payments(spark.createDataFrame(rows, PAYMENT))
     assert _shuffles(found) == 1
     assert [(r["TransactionID"], r["sent_count"], r["sent_amount"]) for r in found.collect()] == [(1, 2, 9)]
+
+
+def test_scoring_shuffles_whole_transactions_once(spark, no_broadcast):
+    times = [dt.datetime(1970, 6, 29, 23, 50), dt.datetime(1970, 6, 30, 0, 10), None]  # made up: two sides of a half-year
+    rows = [(i, 1, Decimal(95), times[i % 3], False, False) for i in range(12)] + [(12, None, Decimal(5), times[0], False, False)]
+    tx = spark.createDataFrame(rows, "TransactionID long, AccountOriginID long, Amount decimal(18,2), TransactionDate timestamp_ntz, is_night boolean, is_self_transfer boolean")
+    accounts = spark.createDataFrame([(1, Decimal(100), 2)], "AccountID long, Balance decimal(18,2), AccountStatusID long")
+    scored = apply_rules(tx, accounts, spark.createDataFrame([(2, "Closed")], "AccountStatusID long, StatusName string"))
+    # One shuffle of the transactions, one of the sums per account.
+    assert scored._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(AccountOriginID") == 2
+    got = {r["TransactionID"]: (r["rule_R4_burst"], r["rule_R5_drains_balance"], r["rule_R6_inactive_account"]) for r in scored.collect()}
+    late = {4, 7, 10}  # the sixth row within the hour and those after it
+    assert got == {i: (i in late, True, True) for i in range(12)} | {12: (False, False, False)}
