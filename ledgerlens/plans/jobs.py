@@ -101,7 +101,7 @@ def publish_reporting_views(spark: SparkSession, root: str | None = None) -> Dat
         stored = table_source(spark, name, root)
         if name != "dim_date":
             stored.createOrReplaceTempView(name)
-        csv_sink(stored, export_path(spark, name, root))
+        csv_sink(stored, export_path(spark, name, root), compression="gzip")
         counts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("object_name"), "row_count"))
     out = counts[0]
     for c in counts[1:]:

@@ -127,6 +127,7 @@ def test_refresh_is_restartable_and_idempotent(spark, small_dir):
     assert set(views) == set(jobs.VIEW_NAMES) | {"dim_date"}
     exported = spark.read.option("header", True).csv(os.path.join(root, "exports", "vw_fraud_summary"))
     assert exported.count() == views["vw_fraud_summary"]
+    assert all(f.endswith(".csv.gz") for f in os.listdir(os.path.join(root, "exports", "vw_fact_transactions")) if f.startswith("part-"))
 
 
 def test_connected_components_match_union_find(spark, small_dir):
