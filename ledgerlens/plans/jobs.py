@@ -214,6 +214,20 @@ def refresh_all(
     restart resumes after the last complete stage. A stage that runs marks all
     later stages pending first.
     """
+    run_stages(spark, data_dir, root, as_of, cfg, force)
+    return table_source(spark, "vw_fraud_summary", root)
+
+
+def run_stages(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    cfg: RiskConfig = DEFAULT_CONFIG,
+    force: bool = False,
+    stages: Sequence[str] = STAGES,
+) -> None:
+    """Run the first ``stages`` of a refresh, as far as they are not complete for these inputs."""
     fp = input_fingerprint(spark, data_dir, as_of, cfg)
     runners = {
         "clean": lambda: clean_raw_tables(spark, data_dir, root, as_of),
@@ -221,7 +235,7 @@ def refresh_all(
         "publish": lambda: publish_reporting_views(spark, root),
     }
     rerun = force
-    for i, stage in enumerate(STAGES):
+    for i, stage in enumerate(stages):
         if not rerun and _read_marker(spark, stage, root) == (fp, _output_versions(spark, stage, root)):
             continue
         rerun = True
@@ -229,7 +243,6 @@ def refresh_all(
             _write_marker(spark, later, fp, "", root)
         runners[stage]()
         _write_marker(spark, stage, fp, _output_versions(spark, stage, root), root)
-    return table_source(spark, "vw_fraud_summary", root)
 
 
 __all__ = [
@@ -242,6 +255,7 @@ __all__ = [
     "publish_reporting_views",
     "refresh_all",
     "run_kpi_queries",
+    "run_stages",
     "score_stored_transactions",
     "table_path",
 ]

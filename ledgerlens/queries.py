@@ -521,7 +521,7 @@ def clean_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and score (stored) as needed, then publish the views and the calendar."""
     root = run_root(spark, data_dir)
-    jobs.refresh_all(spark, data_dir, root)
+    jobs.run_stages(spark, data_dir, root, stages=("clean", "score"))
     return jobs.publish_reporting_views(spark, root)
 
 

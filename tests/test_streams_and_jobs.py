@@ -215,3 +215,11 @@ def test_streams_equal_batch_when_lines_arrive_out_of_order(spark, small_dir, fe
     assert _rows(alerts) == _rows(queries.burst_transactions(spark, small_dir))
     months = st.stream_monthly_transactions(spark, feed(), accounts, os.path.join(root, "m"), os.path.join(root, "mc"))
     assert _rows(months) == _rows(queries.kpi_monthly_transactions(spark, small_dir))
+
+
+def test_publishing_builds_each_view_once(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "run_root", lambda *_: str(tmp_path))
+    counts = queries.publish_reporting_views(spark, small_dir)
+    assert {r["object_name"] for r in counts.collect()} == set(jobs.VIEW_NAMES) | {"dim_date"}
+    versions = [d for d in os.listdir(tmp_path / "tables" / "vw_fact_transactions") if d != "_versions"]
+    assert len(versions) == 1
