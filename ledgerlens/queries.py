@@ -436,7 +436,8 @@ def star_measures_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _Context(spark, data_dir)
-    flagged = materialize(spark, data_dir, c.flagged)
+    # Texts and the like are left out before the rows are scored, so they are neither shuffled nor stored.
+    flagged = materialize(spark, data_dir, c.flagged.drop("Description", "SourceLine", "is_future_date", "origin_orphan", "destination_orphan", "origin_balance", "origin_status_id"))
     fact = views.vw_fact_transactions(flagged, c.lookup("transaction_types"), c.clean.branches)
     return analytics.monthly_summary_reconciliation(views.vw_kpi_monthly_summary(flagged), flagged, fact)
 

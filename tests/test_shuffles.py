@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens import queries
 from ledgerlens.operators.bursts import completes_burst, rows_in_trailing_window
 from ledgerlens.operators.risk import apply_rules
 from ledgerlens.plans import behavior
@@ -104,3 +105,12 @@ def test_scoring_shuffles_whole_transactions_once(spark, no_broadcast):
     got = {r["TransactionID"]: (r["rule_R4_burst"], r["rule_R5_drains_balance"], r["rule_R6_inactive_account"]) for r in scored.collect()}
     late = {4, 7, 10}  # the sixth row within the hour and those after it
     assert got == {i: (i in late, True, True) for i in range(12)} | {12: (False, False, False)}
+
+
+def test_reconciliation_stores_no_texts(spark, data_root, monkeypatch):
+    stored = []
+    keep = queries.materialize
+    monkeypatch.setattr(queries, "materialize", lambda spark, data_dir, df: stored.append(df.columns) or keep(spark, data_dir, df))
+    assert queries.monthly_summary_reconciliation(spark, f"{data_root}/sf0.001").count()
+    scored = [columns for columns in stored if "fraud_risk_score" in columns]
+    assert len(scored) == 1 and "Description" not in scored[0]
