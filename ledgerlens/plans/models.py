@@ -25,10 +25,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.bursts import previous_event, rows_in_trailing_window
+from ledgerlens.operators.bursts import HALF_YEAR_MINUTES, MICROS_PER_MINUTE, SPREAD_BUCKETS, epoch_micros
 from ledgerlens.operators.ranking import with_rank
 from ledgerlens.operators.risk import account_amount_stats, fired_rule_codes
 
@@ -38,24 +38,49 @@ ANOMALY_FEATURES = (
 
 
 def transaction_features(tx: DataFrame) -> DataFrame:
-    """Per cleaned transaction: numeric features of amount, time and account behaviour."""
-    stats = account_amount_stats(tx).select(
-        F.col("AccountOriginID").alias("_aid"), "amount_mean", "amount_std"
+    """Per cleaned transaction: numeric features of amount, time and account behaviour.
+
+    Transactions are dealt once, by account and half-year, and each half-year also sees the hour before it.
+    The account's amounts and its last transaction before the half-year come from a table with one row for each of both.
+    """
+    hour = 60 * MICROS_PER_MINUTE
+
+    def half_year(us: Column) -> Column:
+        return F.floor(us / F.lit(HALF_YEAR_MINUTES * MICROS_PER_MINUTE)).cast("long")
+
+    rows = tx.select(
+        "TransactionID", "AccountOriginID", "Amount", F.hour("TransactionDate").alias("_hour"), "is_night", "is_weekend",
+        F.when(F.col("AccountOriginID").isNotNull(), epoch_micros("TransactionDate")).alias("_us"),
     )
-    base = tx.select("TransactionID", "AccountOriginID", "Amount", "TransactionDate", "is_night", "is_weekend")
-    base = rows_in_trailing_window(base, out="rows_in_hour")
-    base = previous_event(base)
-    df = base.join(stats, F.col("AccountOriginID") == F.col("_aid"), "left")
+    at, undated = F.col("_us"), -1 - F.pmod(F.xxhash64("TransactionID"), F.lit(SPREAD_BUCKETS))
+    own = F.coalesce(half_year(at), undated)
+    seen_by = F.when(at.isNull(), F.array(undated)).otherwise(F.sequence(half_year(at), half_year(at + hour)))
+    dealt = rows.select("*", F.explode(seen_by).alias("_bucket")).withColumn("_own", F.col("_bucket") == own)
+    of_account = Window.partitionBy("AccountOriginID", "_bucket")
+    in_order, first = of_account.orderBy("_us", "TransactionID"), Window.unboundedPreceding
+    dealt = dealt.withColumns({
+        "_so_far": F.count("_us").over(in_order.rowsBetween(first, Window.currentRow)),
+        "_previous": F.lag("_us").over(in_order),
+    }).withColumn("_left", F.count("_us").over(of_account.orderBy("_us").rangeBetween(first, -hour - 1)))
+
+    past = rows.where("AccountOriginID is not null").groupBy(F.col("AccountOriginID").alias("_aid"), own.alias("_ab")).agg(F.max("_us").alias("_last"))
+    earlier = Window.partitionBy("_aid").orderBy("_ab").rowsBetween(first, -1)
+    past = past.select("_aid", "_ab", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    stats = account_amount_stats(tx).select(F.col("AccountOriginID").alias("_sid"), "amount_mean", "amount_std")
+    past = past.join(stats, F.col("_aid") == F.col("_sid")).drop("_sid")
+
+    df = dealt.where("_own").join(past, (F.col("AccountOriginID") == F.col("_aid")) & (F.col("_bucket") == F.col("_ab")), "left")
     amount = F.col("Amount").cast("double")
+    minutes = (at - F.coalesce("_previous", "_before")) / F.lit(float(MICROS_PER_MINUTE))
     return df.select(
         "TransactionID",
         F.log1p(F.abs(amount)).alias("log_amount"),
         F.when(F.col("amount_std") > 0, (amount - F.col("amount_mean")) / F.col("amount_std")).otherwise(0.0).alias("amount_z"),
-        F.coalesce(F.hour("TransactionDate"), F.lit(0)).cast("double").alias("hour"),
+        F.coalesce("_hour", F.lit(0)).cast("double").alias("hour"),
         F.col("is_night").cast("double").alias("is_night_f"),
         F.col("is_weekend").cast("double").alias("is_weekend_f"),
-        F.coalesce(F.col("rows_in_hour"), F.lit(0)).cast("double").alias("rows_in_hour_f"),
-        F.log1p(F.greatest(F.col("minutes_since_prev"), F.lit(0.0))).alias("log_gap_minutes"),
+        F.when(at.isNull(), 0).otherwise(F.col("_so_far") - F.col("_left")).cast("double").alias("rows_in_hour_f"),
+        F.log1p(F.greatest(minutes, F.lit(0.0))).alias("log_gap_minutes"),
     )
 
 

@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,21 @@ from ledgerlens.sources.sinks import current_version, storage_root, table_sink,
 from ledgerlens.session import checkpoint_dir
 
 
+# Columns of transactions that neither a risk rule nor a learned score reads.
+UNSCORED = ("AccountDestinationID", "TransactionTypeID", "Description", "SourceLine", "is_future_date", "origin_orphan", "destination_orphan")
+
+
 class _Context:
-    """Raw, cleaned, scored and view DataFrames of one data set, built lazily."""
+    """Raw, cleaned, scored and view DataFrames of one data set, built lazily.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``unread`` names columns that the query does not use, so shared tables are neither shuffled nor stored with them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, unread: Sequence[str] = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
-        self.clean = CleanTables(self.raw, materialize=lambda df: materialize(spark, data_dir, df))
+        self.clean = CleanTables(self.raw, materialize=lambda df: materialize(spark, data_dir, df.drop(*unread)))
         self._cache: dict[str, DataFrame] = {}
 
     def lookup(self, name: str) -> DataFrame:
@@ -608,7 +616,7 @@ def transaction_anomaly_top_cases(spark: SparkSession, data_dir: str) -> DataFra
     def stored(df: DataFrame) -> DataFrame:
         return materialize(spark, data_dir, df)
 
-    c = _Context(spark, data_dir)
+    c = _Context(spark, data_dir, unread=UNSCORED)
     return models.transaction_anomaly_top_cases(c.flagged, models.fraud_anomaly_model(c.clean.shared_transactions, materialize=stored), stored)
 
 

@@ -1,17 +1,20 @@
 """Large tables are shuffled once where once is enough."""
 
 import datetime as dt
+import math
 import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import queries
 from ledgerlens.operators.bursts import completes_burst, rows_in_trailing_window
+from ledgerlens.operators.ranking import with_rank
 from ledgerlens.operators.risk import apply_rules
 from ledgerlens.plans import behavior
 from ledgerlens.plans.cleaning import clean_transactions
-from ledgerlens.plans.models import fraud_anomaly_model
+from ledgerlens.plans.models import fraud_anomaly_model, transaction_features
 from ledgerlens.sources.schemas import RAW_SCHEMAS
 
 
@@ -114,3 +117,38 @@ def test_reconciliation_stores_no_texts(spark, data_root, monkeypatch):
     assert queries.monthly_summary_reconciliation(spark, f"{data_root}/sf0.001").count()
     scored = [columns for columns in stored if "fraud_risk_score" in columns]
     assert len(scored) == 1 and "Description" not in scored[0]
+
+
+def test_anomaly_features_shuffle_whole_transactions_once(spark, no_broadcast):
+    end = dt.datetime(1970, 6, 30)  # made up: two sides of a half-year, then a year without transactions
+    times = [end - dt.timedelta(minutes=60), end - dt.timedelta(minutes=1), end, end + dt.timedelta(days=400), None]
+    rows = [(i, 1, 10.0, at, False, False) for i, at in enumerate(times)] + [(5, None, 10.0, end, False, False)]
+    tx = spark.createDataFrame(rows, "TransactionID long, AccountOriginID long, Amount double, TransactionDate timestamp_ntz, is_night boolean, is_weekend boolean")
+    features = transaction_features(tx)
+    # The transactions, the amounts of each account, and three for the table of accounts and half-years.
+    assert _shuffles(features) == 5
+    got = {r["TransactionID"]: (r["rows_in_hour_f"], round(math.expm1(r["log_gap_minutes"]))) for r in features.collect()}
+    assert got == {0: (1, 0), 1: (2, 59), 2: (3, 1), 3: (1, 400 * 24 * 60), 4: (0, 0), 5: (0, 0)}
+
+
+def test_stored_rows_are_ranked_without_another_shuffle(spark, tmp_path):
+    def keep(df):
+        df.write.parquet(str(tmp_path / "rows"))
+        return spark.read.parquet(str(tmp_path / "rows"))
+
+    rows = spark.range(1000).selectExpr("id", "pmod(xxhash64(id), 50) score")
+    ranked = with_rank(rows, [F.desc("score"), F.asc("id")], "place", keep)
+    assert _shuffles(ranked) == 1  # of the sizes of the ranges
+    want = sorted(rows.collect(), key=lambda r: (-r["score"], r["id"]))
+    assert [r["id"] for r in sorted(ranked.collect(), key=lambda r: r["place"])] == [r["id"] for r in want]
+    assert ranked.agg(F.min("place"), F.max("place")).first() == (1, 1000)
+
+
+@pytest.mark.parametrize("name", ["transaction_anomaly_top_cases"])
+def test_scores_by_model_and_by_state_store_no_texts(spark, data_root, monkeypatch, name):
+    stored = []
+    keep = queries.materialize
+    monkeypatch.setattr(queries, "materialize", lambda spark, data_dir, df: stored.append(df.columns) or keep(spark, data_dir, df))
+    assert getattr(queries, name)(spark, f"{data_root}/sf0.001").count()
+    assert stored and not any("Description" in columns for columns in stored)
+    assert any("valid_from" in columns for columns in stored) == (name == "score_transactions_at_time")
