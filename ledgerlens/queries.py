@@ -256,8 +256,10 @@ def account_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_transactions_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _Context(spark, data_dir)
-    return history.score_transactions_at_time(c.flagged, c.account_states, c.lookup("account_statuses"))
+    c = _Context(spark, data_dir, unread=(*UNSCORED, "BranchID"))
+    # Stored once, since the states are read both as rows and summed up by half-year.
+    states = materialize(spark, data_dir, c.account_states)
+    return history.score_transactions_at_time(c.flagged, states, c.lookup("account_statuses"))
 
 
 def portfolio_month_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,7 +144,7 @@ def test_stored_rows_are_ranked_without_another_shuffle(spark, tmp_path):
     assert ranked.agg(F.min("place"), F.max("place")).first() == (1, 1000)
 
 
-@pytest.mark.parametrize("name", ["transaction_anomaly_top_cases"])
+@pytest.mark.parametrize("name", ["transaction_anomaly_top_cases", "score_transactions_at_time"])
 def test_scores_by_model_and_by_state_store_no_texts(spark, data_root, monkeypatch, name):
     stored = []
     keep = queries.materialize
